@@ -3,12 +3,19 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
 from tests import marketplace
 from tests.helpers import settings
 from tillwise.runtime.session import build_session
 
+# Each example runs Spark jobs, so there are few of them, and each holds many values.
+hypothesis.settings.register_profile(
+    "spark", max_examples=12, deadline=None, derandomize=True, database=None
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -55,3 +62,11 @@ def odd_exports(tmp_path_factory):
 def empty_exports(tmp_path_factory):
     """A marketplace without a single record."""
     return marketplace.write_exports(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["exports", "odd_exports", "empty_exports"])
+def any_exports(request):
+    """Each of the three marketplaces in turn; the odd one is planned as if it were large."""
+    if request.param == "odd_exports":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(request.param)

@@ -1,12 +1,19 @@
 """Building small frames and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
+from pyspark.sql.types import StructType
 
 from tests.marketplace import EXPORT_SCHEMAS
+from tillwise.definitions import definition
+from tillwise.runtime.figures import small_frame
+from tillwise.schemas import POSITION, SOURCES
 
 _SPARK_TYPES = {
     "VARCHAR": "string",
@@ -70,3 +77,55 @@ def assert_matches_sql(df, folder, sql):
     columns, rows = run_sql(folder, sql)
     assert df.dtypes == columns, f"{df.dtypes} != {columns}"
     assert_rows(df, rows)
+
+
+def defined_rows(folder, name):
+    """The rows of a result by its SQL definition, as a pandas frame."""
+    columns, rows = run_sql(folder, definition(name))
+    return pd.DataFrame(rows, columns=[column for column, _ in columns])
+
+
+def evaluate(spark, expression, rows, schema):
+    """The expression's value for each of the rows, in their order."""
+    return [value for (value,) in small_frame(spark, rows, schema).select(expression).collect()]
+
+
+def pairwise_auc(labels, scores):
+    """The ROC area by comparing every positive with every negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    margins = scores[labels == 1][:, None] - scores[labels == 0][None, :]
+    return float(np.mean((margins > 0) + 0.5 * (margins == 0)))
+
+
+def physical_plan(df):
+    """The text of the frame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
+
+
+def raw_frame(spark, source, records):
+    """Raw records of a source from dicts, in that order; the fields they leave out are null."""
+    schema = StructType.fromDDL(SOURCES[source].schema)
+    numbered = ({POSITION: number, **record} for number, record in enumerate(records))
+    return small_frame(spark, [[record.get(name) for name in schema.names] for record in numbered], schema)
+
+
+def least_squares(features, target):
+    """Intercept and smallest best-fitting weights, by singular value decomposition."""
+    features, target = np.asarray(features, float), np.asarray(target, float)
+    weights, *_ = np.linalg.lstsq(features - features.mean(axis=0), target - target.mean())
+    return target.mean() - features.mean(axis=0) @ weights, weights
+
+
+def logistic_minimum(features, labels):
+    """Intercept and weights that minimise the penalised log loss, and that loss, by Newton steps."""
+    design, labels = np.c_[np.ones(len(labels)), features], np.asarray(labels)
+    penalty = np.diag([0.0] + [1.0] * (design.shape[1] - 1))
+    weights = np.zeros(design.shape[1])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-design @ weights))
+        curvature = design.T * (chance * (1 - chance)) @ design + penalty
+        weights -= np.linalg.solve(curvature, design.T @ (chance - labels) + penalty @ weights)
+    margins = design @ weights
+    return weights, np.sum(np.logaddexp(0, margins) - labels * margins) + weights @ penalty @ weights / 2

@@ -55,7 +55,16 @@ ODD_TEXTS = [
     "\U0001f4e6",
     "long, " * 4000,
 ]
-CITIES = [None, "", "vila d'éxo-RUTA 2a", "SÃO TEÇO", "são teço", " porto,  sul", "NA", "Ⅷ km"]
+CITIES = [
+    None,
+    "",
+    "NA",
+    "vila d'éxo-RUTA 2a",
+    "SÃO TEÇO",
+    "sa\N{COMBINING TILDE}o teço",
+    " porto,  sul",
+    "Ⅷ km",
+]
 STATES = ["aa", "AA", "AA", "Bb", "bb ", "cc", "NA", "", None]
 CATEGORIES = ["toys", "toys", "tools", "Tools", "lamps", "unknown", "", None]
 STATUSES = ["delivered"] * 24 + ["shipped", "processing", "canceled", "Delivered", "delivered ", None]

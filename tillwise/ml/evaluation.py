@@ -18,7 +18,7 @@ from tillwise.ml.fitting import feature_importance
 from tillwise.operators.combine import union_labelled
 from tillwise.runtime.figures import report, small_frame
 from tillwise.runtime.scratch import materialize
-from tillwise.runtime.threads import DEFAULT_PARALLELISM, for_each
+from tillwise.runtime.threads import for_each
 
 _FOLD_SCHEMA = (
     "model string, fold int, total_rows bigint, total_positives bigint, fold_rows bigint, "
@@ -87,7 +87,7 @@ def fit_holdout(examples: Examples, learners: Mapping[str, Learner]) -> Holdout:
 
 
 def cross_validate(
-    examples: Examples, learners: Mapping[str, Learner], parallelism: int = DEFAULT_PARALLELISM
+    examples: Examples, learners: Mapping[str, Learner], parallelism: int = 15
 ) -> DataFrame:
     """Per model and fold, the accuracy on that fold of a fit on all the others.
 

@@ -15,11 +15,14 @@ from tillwise.functions.arithmetic import nan_to_null
 from tillwise.functions.columns import ColumnOrName, as_column, label_at, quoted
 from tillwise.schemas import POSITION
 
-DIALECT = {
+_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# By default the parser takes NUL for a second escape character, and drops it from quoted fields.
+READ_OPTIONS = {**_DIALECT, "charToEscapeQuoteEscaping": '"'}
+WRITE_OPTIONS = {**_DIALECT, "lineSep": "\n"}
 
 # Field texts that stand for a missing value, quoted or not. Case and white space matter.
 MISSING_MARKERS = (
@@ -61,6 +64,17 @@ def text_schema(names: list[str]) -> str:
     return ", ".join(f"{quoted(name)} string" for name in names)
 
 
+def split_fields(record: ColumnOrName, names: list[str]) -> Column:
+    """The fields of one CSV record, as a struct of texts with these names."""
+    return F.from_csv(record, text_schema(names), READ_OPTIONS)
+
+
+def is_well_formed(record: Column, most_fields: int | None = None) -> Column:
+    """Whether the text is one record with proper quoting, and no more fields than allowed."""
+    further = "*+" if most_fields is None else f"{{0,{most_fields - 1}}}"
+    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}\z")
+
+
 def _present(name: str) -> Column:
     return F.expr(f"IF({quoted(name)} IN ({_MARKER_LIST}), NULL, {quoted(name)})")
 
@@ -83,16 +97,12 @@ def parse_records(df: DataFrame, text: ColumnOrName, columns: Mapping[str, str])
     never fails the job. Works on streams too.
     """
     text = as_column(text)
-    well_formed = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns) - 1}}}\z")
-    # The parser drops NUL characters from a quoted field that ends its input, hence the comma.
-    line = F.when(~F.col("is_malformed"), F.concat(text, F.lit(",")))
-    fields = F.from_csv(line, text_schema([*columns, "_end"]), DIALECT)
+    fields = split_fields(F.when(~F.col("is_malformed"), text), list(columns))
     return (
         df.where(text != "")
-        .withColumn("is_malformed", ~well_formed)
+        .withColumn("is_malformed", ~is_well_formed(text, len(columns)))
         .withColumn("_fields", fields)
         .select(*df.columns, "_fields.*", "is_malformed")
-        .drop("_end")
         .withColumns({name: typed_field(name, kind) for name, kind in columns.items()})
     )
 

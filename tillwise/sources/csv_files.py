@@ -12,45 +12,67 @@ from tillwise.functions.times import time_to_text
 from tillwise.operators.ranking import number_rows
 from tillwise.runtime import storage
 from tillwise.schemas import POSITION
-from tillwise.sources.csv_fields import DIALECT, infer_types, text_schema, typed_field
-
-# Spark does not split anything smaller than this.
-_SPLIT_FROM_BYTES = 4 * 1024 * 1024
+from tillwise.sources import csv_lines
+from tillwise.sources.csv_fields import (
+    READ_OPTIONS,
+    WRITE_OPTIONS,
+    infer_types,
+    split_fields,
+    text_schema,
+    typed_field,
+)
+
+# Spark does not split a source that is smaller than this.
+SPLIT_FROM_BYTES = 4 * 1024**2
+# From this file size on, rejoining broken records on many executors beats one task per file.
+REJOIN_FROM_BYTES = 1024**3
 
 
 class HeaderError(ValueError):
-    """A CSV source has no header, or one without the columns that it must have."""
+    """A CSV source has no header, or one that lacks or repeats a column."""
 
 
-def read_fields(spark: SparkSession, path: str) -> DataFrame:
-    """Every field as text, under the names in the header.
+def read_fields(spark: SparkSession, path: str, number_from: int | None = None) -> DataFrame:
+    """Every field as text, under the names in the header. Large files are read by many tasks.
 
-    A file with line breaks inside quotes must be read from its start, by one task. A large source
-    is first searched for such breaks, and if it has none its files are split over the cluster.
+    With ``number_from``, records get rising positions in file order, unless they carry their own.
     """
     header = _header_line(spark, path)
     names = next(csv.reader([header]))
-    multiline = storage.size(spark, path) < _SPLIT_FROM_BYTES or _has_open_quotes(spark, path)
-    reader = spark.read.options(**DIALECT, header=True, enforceSchema=False, multiLine=multiline)
+    if len({name.lower() for name in names}) < len(names):
+        raise HeaderError(f"{path} repeats a column name")
+    numbered = number_from is not None and POSITION not in names
+
+    large = storage.size(spark, path) >= SPLIT_FROM_BYTES
+    multiline = not large or csv_lines.has_broken_records(spark, path)
+    if large and multiline and _largest_file(spark, path) >= REJOIN_FROM_BYTES:
+        records = csv_lines.whole_records(spark, path, header)
+        if records is not None:
+            # The first record is on the second line.
+            position = [(F.col("line") - 2 + number_from).alias(POSITION)] if numbered else []
+            records = records.withColumn("fields", split_fields("value", names))
+            return records.select("fields.*", *position)
+
+    reader = spark.read.options(**READ_OPTIONS, header=True, enforceSchema=False, multiLine=multiline)
     if multiline and header.endswith("\r"):
         # Left to detect this line end, the parser would also rewrite it inside quoted fields.
         reader = reader.option("lineSep", "\r\n")
-    return reader.schema(text_schema(names)).csv(path)
+    fields = reader.schema(text_schema(names)).csv(path)
+    return number_rows(fields, csv_lines.file_block(), POSITION, number_from) if numbered else fields
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
     columns: Mapping[str, str] | None = None,
-    positions: bool = False,
+    number_from: int | None = None,
 ) -> DataFrame:
     """A CSV source with typed columns. No record is rejected; a value that does not fit is null.
 
     ``columns`` maps the required columns to their types, and other columns pass through as text.
-    Without it the types are inferred from all values, which costs another scan. With
-    ``positions``, records are numbered in file order unless the source carries its own numbers.
+    Without it the types are inferred from all values, which costs another scan.
     """
-    fields = read_fields(spark, path)
+    fields = read_fields(spark, path, number_from)
     if columns is None:
         columns = dict(infer_types(fields).select("column_name", "inferred_type").collect())
     lacking = [name for name in columns if name not in fields.columns]
@@ -58,20 +80,14 @@ def read_csv(
         raise HeaderError(f"{path} lacks the columns {', '.join(lacking)}")
 
     kinds = {**columns, POSITION: "bigint"}
-    typed = fields.select(
-        *(typed_field(name, kinds.get(name, "string")).alias(name) for name in fields.columns)
-    )
-    if positions and POSITION not in typed.columns:
-        block = F.struct("_metadata.file_path", "_metadata.file_block_start")
-        return number_rows(typed, block, POSITION)
-    return typed
+    texts = [name for name, kind in fields.dtypes if kind == "string"]
+    return fields.withColumns({name: typed_field(name, kinds.get(name, "string")) for name in texts})
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a folder of headed CSV files; null becomes an empty field."""
     times = {name: time_to_text(name) for name, kind in df.dtypes if kind == "timestamp_ntz"}
-    writer = df.withColumns(times).write.options(**DIALECT, header=True, lineSep="\n")
-    writer.csv(path, mode="overwrite")
+    df.withColumns(times).write.options(**WRITE_OPTIONS).csv(path, mode="overwrite", header=True)
 
 
 def _header_line(spark: SparkSession, path: str) -> str:
@@ -83,6 +99,5 @@ def _header_line(spark: SparkSession, path: str) -> str:
     return first.value
 
 
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _largest_file(spark: SparkSession, path: str) -> int:
+    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
