@@ -7,8 +7,7 @@ import hypothesis
 import pytest
 
 from tests import marketplace
-from tests.helpers import settings
-from tillwise.runtime.session import build_session
+from tillwise.runtime.session import build_session, settings
 
 # Each example runs Spark jobs, so there are few of them, and each holds many values.
 hypothesis.settings.register_profile(

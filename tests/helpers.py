@@ -2,7 +2,7 @@
 
 import io
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,19 +27,6 @@ _SPARK_TYPES = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    """Apply session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def _sort_key(row):
     exact = [(v is None, v) for v in row if not isinstance(v, float)]
     return repr(exact), [v for v in row if isinstance(v, float)]
@@ -108,7 +95,8 @@ def raw_frame(spark, source, records):
     """Raw records of a source from dicts, in that order; the fields they leave out are null."""
     schema = StructType.fromDDL(SOURCES[source].schema)
     numbered = ({POSITION: number, **record} for number, record in enumerate(records))
-    return small_frame(spark, [[record.get(name) for name in schema.names] for record in numbered], schema)
+    rows = [[record.get(name) for name in schema.names] for record in numbered]
+    return small_frame(spark, rows, schema)
 
 
 def least_squares(features, target):
@@ -119,7 +107,7 @@ def least_squares(features, target):
 
 
 def logistic_minimum(features, labels):
-    """Intercept and weights that minimise the penalised log loss, and that loss, by Newton steps."""
+    """The weights, intercept first, that minimise the penalised log loss, and that loss."""
     design, labels = np.c_[np.ones(len(labels)), features], np.asarray(labels)
     penalty = np.diag([0.0] + [1.0] * (design.shape[1] - 1))
     weights = np.zeros(design.shape[1])
@@ -128,4 +116,5 @@ def logistic_minimum(features, labels):
         curvature = design.T * (chance * (1 - chance)) @ design + penalty
         weights -= np.linalg.solve(curvature, design.T @ (chance - labels) + penalty @ weights)
     margins = design @ weights
-    return weights, np.sum(np.logaddexp(0, margins) - labels * margins) + weights @ penalty @ weights / 2
+    loss = np.sum(np.logaddexp(0, margins) - labels * margins)
+    return weights, loss + weights @ penalty @ weights / 2

@@ -67,8 +67,17 @@ CITIES = [
 ]
 STATES = ["aa", "AA", "AA", "Bb", "bb ", "cc", "NA", "", None]
 CATEGORIES = ["toys", "toys", "tools", "Tools", "lamps", "unknown", "", None]
-STATUSES = ["delivered"] * 24 + ["shipped", "processing", "canceled", "Delivered", "delivered ", None]
-BROKEN_RECORDS = [None, "", 'r1,o1,5,"cut off', "r2,o2,5,a,b,c,d", 'r3,o3,4,15" tv', 'r4,"a"b', "r5"]
+OTHER_STATUSES = ["shipped", "processing", "canceled", "Delivered", "delivered ", None]
+STATUSES = ["delivered"] * 24 + OTHER_STATUSES
+BROKEN_RECORDS = [
+    None,
+    "",
+    'r1,o1,5,"cut off',
+    "r2,o2,5,a,b,c,d",
+    'r3,o3,4,15" tv',
+    'r4,"a"b',
+    "r5",
+]
 
 
 def odd_records(seed=7):

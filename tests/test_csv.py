@@ -10,9 +10,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, settings
+from tests.helpers import assert_rows
 from tests.marketplace import ODD_TEXTS
 from tillwise.runtime.figures import small_frame
+from tillwise.runtime.session import settings
 from tillwise.sources import csv_files
 from tillwise.sources.csv_fields import MISSING_MARKERS, infer_types, parse_records
 from tillwise.sources.csv_files import HeaderError, read_csv, write_csv
@@ -107,7 +108,8 @@ def test_records_broken_over_the_blocks_of_a_huge_file_are_rejoined(spark, tmp_p
         write_file(tmp_path / name, [COLUMNS, *part], lineterminator=line_end)
     assert whole_records(spark, str(tmp_path), f"id,text{line_end[:-1]}") is not None
 
-    numbered = read_csv(spark, str(tmp_path), COLUMNS, number_from=1).orderBy("source_row").collect()
+    records = read_csv(spark, str(tmp_path), COLUMNS, number_from=1)
+    numbered = records.orderBy("source_row").collect()
     assert [row[:2] for row in numbered] == list(enumerate(map(as_read, texts)))
     assert numbered[0].source_row == 1
 

@@ -11,10 +11,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import evaluate, settings
+from tests.helpers import evaluate
 from tests.marketplace import ODD_TIMES
 from tillwise.functions import arithmetic, columns, times
 from tillwise.functions.text import title_case
+from tillwise.runtime.session import settings
 
 moments = st.datetimes(datetime(1, 1, 1), datetime(9999, 12, 31)).map(
     lambda moment: moment.replace(microsecond=0)
@@ -109,6 +110,11 @@ def test_ratios_are_rounded_once_with_halves_away_from_zero(spark, pairs):
     assert found[:4] == [1.01, -1.01, 0.0, None]
 
 
+def test_ratios_of_whole_numbers_are_exact_too(spark):
+    rounded = spark.range(2000).select("id", arithmetic.rounded_ratio("id", F.lit(200)))
+    assert dict(rounded.collect()) == {n: exactly_rounded(100 * n, 200) for n in range(2000)}
+
+
 def test_null_stays_null_except_in_a_flag(spark):
     figures = F.struct(
         arithmetic.clip_lower("n", 1),

@@ -44,9 +44,10 @@ def test_batches_merge_in_any_order_and_after_a_stop(spark, warehouse, odd_expor
 
 def test_a_delivery_without_positions_comes_after_the_stored_orders(warehouse, tmp_path):
     header = ",".join(SOURCES["orders"].columns)
-    for name, lines in {"first": "a,,created\nb,,created", "second": "b,,shipped\nc,,shipped"}.items():
-        (tmp_path / name).write_text(f"{header}\n{lines}\n")
-        cli.main(["merge-orders", "--warehouse", warehouse.folder, "--orders", str(tmp_path / name)])
+    for number, lines in enumerate(["a,,created\nb,,created", "b,,shipped\nc,,shipped"]):
+        path = tmp_path / f"{number}.csv"
+        path.write_text(f"{header}\n{lines}\n")
+        cli.main(["merge-orders", "--warehouse", warehouse.folder, "--orders", str(path)])
     stored = warehouse.read("dim_orders").select("order_id", "order_status", POSITION)
     assert_rows(stored, [("a", "created", 1), ("b", "created", 2), ("c", "shipped", 4)])
 
@@ -63,7 +64,10 @@ def test_a_refresh_rewrites_only_affected_orders_even_after_a_stop(
     payments, reviews = cleaned(spark, odd_exports, "payments", "reviews")
     late_payments = payments.where("payment_type = 'voucher'")
     late_reviews = reviews.where("review_score < 3")
-    early = {"payments": payments.exceptAll(late_payments), "reviews": reviews.exceptAll(late_reviews)}
+    early = {
+        "payments": payments.exceptAll(late_payments),
+        "reviews": reviews.exceptAll(late_reviews),
+    }
     load_sources(warehouse, read_exports(spark, odd_exports, ["orders", "customers"]) | early)
     build_master_dataset(spark, warehouse.folder)
 
@@ -72,8 +76,8 @@ def test_a_refresh_rewrites_only_affected_orders_even_after_a_stop(
         refresh_master_dataset(stopping, late_payments, late_reviews)
     refresh_master_dataset(warehouse, late_payments.union(late_payments), late_reviews)
 
-    tables = {MASTER_TABLE: MASTER_TABLE, "fact_payments": "clean_payments", "fact_reviews": "clean_reviews"}
-    for table, name in tables.items():
+    facts = {"fact_payments": "clean_payments", "fact_reviews": "clean_reviews"}
+    for table, name in {MASTER_TABLE: "master_dataset", **facts}.items():
         assert_matches_sql(warehouse.read(table).drop(POSITION), odd_exports, definition(name))
     rewritten = spark.read.parquet(str(last_write(tmp_path, MASTER_TABLE))).select("order_id")
     named = late_payments.select("order_id").union(late_reviews.select("order_id"))

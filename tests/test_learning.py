@@ -26,7 +26,8 @@ def rows(spark):
         (f"r{number}" if number else None, int(signal > 0.5), signal, noise * 1e6, 0.1)
         for number, (signal, noise) in enumerate(rng.normal(size=(603, 2)).tolist())
     ]
-    return small_frame(spark, values, "id string, y int, signal double, noise double, constant double")
+    schema = "id string, y int, signal double, noise double, constant double"
+    return small_frame(spark, values, schema)
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,8 @@ def test_every_learner_finds_the_signal(examples):
     assert (figures[["accuracy", "auc"]] > 0.95).all(axis=None) and len(figures) == 3
     assert figures.is_best.sum() == 1
     assert holdout.importance("forest").first().feature == "signal"
-    assert_rows(holdout.roc_curves().groupBy("model").agg(F.max("tpr")), [(n, 1.0) for n in LEARNERS])
+    curve_ends = holdout.roc_curves().groupBy("model").agg(F.max("tpr"))
+    assert_rows(curve_ends, [(name, 1.0) for name in LEARNERS])
 
 
 def test_no_model_sees_the_rows_it_is_judged_on(examples):
@@ -80,7 +82,8 @@ def test_no_model_sees_the_rows_it_is_judged_on(examples):
     folds = cross_validate(examples, learners).toPandas()
     assert sorted(tuple({1, 2, 3, 4, 5} - set(part.fold)) for part in seen) == list(zip(folds.fold))
     assert (folds.fold_rows.sum(), folds.fold_positives.sum()) == (603, examples.class_sizes[1])
-    assert np.allclose(folds[["cv_mean", "cv_std"]], [folds.accuracy.mean(), np.std(folds.accuracy)])
+    assert np.allclose(folds.cv_mean, folds.accuracy.mean())
+    assert np.allclose(folds.cv_std, folds.accuracy.std(ddof=0))
 
 
 def test_too_small_a_class_gives_no_model_and_no_rows(rows):
@@ -113,7 +116,8 @@ def test_a_forest_does_not_depend_on_the_order_of_its_rows(rows):
 def test_a_saved_model_scores_like_the_fitted_one(rows, tmp_path):
     model = Logistic().fit(rows, TASK)
     model.save(str(tmp_path / "model"))
-    assert_rows(score(PipelineModel.load(str(tmp_path / "model")), rows), score(model, rows).collect())
+    loaded = PipelineModel.load(str(tmp_path / "model"))
+    assert_rows(score(loaded, rows), score(model, rows).collect())
 
 
 def test_logistic_weights_reach_the_minimum_that_newtons_method_finds(rows):
@@ -145,7 +149,8 @@ def test_least_squares_gives_the_best_fit_with_the_smallest_weights(spark, case)
     df = small_frame(spark, table.tolist(), "a double, b double, c double, y double").repartition(3)
     model = fit_least_squares(df, ["a", "b", "c"], "y")
     intercept, weights = least_squares(table[:, :3], table[:, 3])
-    assert np.allclose([model.intercept, *model.weights.values()], [intercept, *weights], atol=1e-12)
+    found = [model.intercept, *model.weights.values()]
+    assert np.allclose(found, [intercept, *weights], atol=1e-12)
 
 
 @pytest.mark.parametrize("size", [1, 3, 12])

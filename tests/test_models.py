@@ -75,10 +75,12 @@ def test_the_delay_forest_beats_ranking_by_the_shortest_promise(stored, exports)
 def test_the_marketplace_forecasts_cover_only_the_last_three_months(stored):
     months, errors = stored("demand_forecasts"), stored("demand_models").set_index("model")
     tested, trained = held_out(months), months[months.split == "train"]
-    assert len(tested) == 3 and trained[["linear_forecast", "forest_forecast"]].isna().all(axis=None)
+    assert len(tested) == 3
+    assert trained[["linear_forecast", "forest_forecast"]].isna().all(axis=None)
     assert np.allclose(tested.linear_forecast, tested.total_orders)
-    assert tested.forest_forecast.between(trained.total_orders.min(), trained.total_orders.max()).all()
-    assert errors.rmse[demand.FOREST] == pytest.approx(rmse(tested.total_orders, tested.forest_forecast))
+    forest = tested.forest_forecast
+    assert forest.between(trained.total_orders.min(), trained.total_orders.max()).all()
+    assert errors.rmse[demand.FOREST] == pytest.approx(rmse(tested.total_orders, forest))
     assert list(errors.index[errors.is_best]) == [demand.LINEAR]
 
 
@@ -86,7 +88,8 @@ def test_the_summary_repeats_the_figures_of_this_run(stored, exports):
     best = stored("churn_models").query("is_best").iloc[0]
     forest = stored("demand_models").set_index("model").loc[demand.FOREST]
     delay = stored("delay_models").iloc[0]
-    sizes = {name: len(defined_rows(exports, f"{name}_features")) for name in ("churn", "demand", "delay")}
+    analyses = "churn", "demand", "delay"
+    sizes = {name: len(defined_rows(exports, f"{name}_features")) for name in analyses}
     assert list(stored("model_summary").iloc[0]) == [
         *(sizes["churn"], best.model, best.accuracy, best.auc, "recency_days"),
         *(sizes["demand"], forest.mae, forest.r2),
@@ -129,12 +132,23 @@ def test_without_recency_equal_customers_get_equal_scores(spark, exports):
 
 def test_open_orders_with_short_promises_are_the_risky_ones(spark, exports):
     risks = queries.delay_risk_open_orders(spark, exports).toPandas()
-    orders = defined_rows(exports, "clean_orders").query("order_status in ('processing', 'invoiced', 'shipped')")
+    is_open = "order_status in ('processing', 'invoiced', 'shipped')"
+    orders = defined_rows(exports, "clean_orders").query(is_open)
     needed = ["order_purchase_timestamp", "order_approved_at", "order_estimated_delivery_date"]
     assert set(risks.order_id) == set(orders.dropna(subset=needed).order_id)
     assert risks.probability.corr(risks.estimated_days) < -0.3
 
 
+def test_without_leakage_the_linear_forecast_has_only_the_past_to_go_by(spark, exports):
+    table = defined_rows(exports, "demand_features")
+    trained, tested = table[table.split == "train"], held_out(table)
+    intercept, weights = least_squares(trained[PAST_FEATURES], trained.total_orders)
+    expected = rmse(tested.total_orders, intercept + tested[PAST_FEATURES] @ weights)
+    found = queries.demand_metrics_without_leakage(spark, exports).toPandas().set_index("model")
+    assert expected > 1 and found.rmse[demand.LINEAR] == pytest.approx(expected)
+    assert list(found.train_months) == [len(trained)] * 2
+
+
 def test_the_linear_series_forecast_equals_that_of_numpy(spark, odd_exports):
     table = defined_rows(odd_exports, "series_demand_features")
     trained, tested = table[table.split == "train"], held_out(table)
@@ -142,7 +156,8 @@ def test_the_linear_series_forecast_equals_that_of_numpy(spark, odd_exports):
     expected = tested[[*SERIES, "month_num", "total_orders"]].assign(
         forecast=intercept + tested[PAST_FEATURES] @ weights
     )
-    assert_rows(queries.series_linear_forecast(spark, odd_exports), expected.itertuples(index=False))
+    found = queries.series_linear_forecast(spark, odd_exports)
+    assert_rows(found, expected.itertuples(index=False))
 
 
 def test_each_forecast_ahead_feeds_the_next(spark, odd_exports):

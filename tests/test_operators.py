@@ -11,7 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, physical_plan
-from tillwise.operators import combine, dedup, frequencies, profiling, quantiles, ranking, series
+from tillwise.operators import (
+    combine,
+    dedup,
+    frequencies,
+    joins,
+    profiling,
+    quantiles,
+    ranking,
+    series,
+)
 from tillwise.operators.joins import join_null_safe, join_to_one
 from tillwise.runtime.figures import small_frame
 
@@ -48,20 +57,24 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "right"])
 def test_a_salted_join_gives_the_plain_rows_in_even_tasks(skewed, how):
     many, one = skewed
-    salted, plain = join_to_one(many, one, "key", how), many.join(one, "key", how)
+    salted, plain = join_to_one(many, one, "key", ["id"], how), many.join(one, "key", how)
     assert salted.columns == plain.columns
     assert_rows(salted, plain.collect())
     assert largest_task_share(salted) < 0.3 < largest_task_share(plain)
 
 
-def test_a_hot_key_of_identical_rows_adds_no_unmatched_rows(spark):
+def test_a_hot_key_of_identical_rows_adds_no_unmatched_rows(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PROBE", 1)
     many = spark.range(3000).selectExpr("7 AS key", "'same' AS text")
     one = small_frame(spark, [(7,), (8,)], "key int")
-    assert_rows(join_to_one(many, one, "key", "right"), [(7, "same")] * 3000 + [(8, None)])
+    joined = join_to_one(many, one, "key", ["text"], "right")
+    assert "_salt" in physical_plan(joined)
+    assert_rows(joined, [(7, "same")] * 3000 + [(8, None)])
 
 
 def test_a_join_without_hot_keys_is_not_salted(spark):
-    assert "_salt" not in physical_plan(join_to_one(spark.range(5000), spark.range(9), "id"))
+    joined = join_to_one(spark.range(5000), spark.range(9), "id", ["id"])
+    assert "_salt" not in physical_plan(joined)
 
 
 def test_null_keys_match_in_a_null_safe_join(spark):
@@ -101,7 +114,8 @@ def test_top_k_settles_ties_and_puts_null_last(spark):
 
 def test_quantiles_equal_those_of_numpy_in_groups_of_every_size(spark):
     rng = np.random.default_rng(3)
-    samples = {size: rng.normal(size=size).round(size % 3).tolist() for size in (*range(1, 30), 2000)}
+    sizes = *range(1, 30), 2000
+    samples = {size: rng.normal(size=size).round(size % 3).tolist() for size in sizes}
     rows = [(size, value) for size, values in samples.items() for value in (*values, None)]
     spread = quantiles.distribution(small_frame(spark, rows, "size int, x double"), "x", ["size"])
     shares = (0, 0.1, 0.25, 0.5, 0.99, 1)

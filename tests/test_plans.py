@@ -121,7 +121,10 @@ def test_churn_features_with_and_without_fanout(clean, options, monetary, filled
     )
     reviews = clean("reviews", review("r1", 5), review("r2", 2))
     items = clean("order_items", *map(item, [1, 2, 3]))
-    expected = [("c", 0, 1, monetary, 50.0, 3.5, 1, 0), ("quiet", 0, 1, 5.0, 5.0, filled_score, 0, 0)]
+    expected = [
+        ("c", 0, 1, monetary, 50.0, 3.5, 1, 0),
+        ("quiet", 0, 1, 5.0, 5.0, filled_score, 0, 0),
+    ]
     assert_rows(churn.churn_features(paid, reviews, items, **options), expected)
 
 
@@ -169,7 +172,8 @@ def test_sketched_fences_have_near_quartiles_and_exact_counts(spark, any_exports
 def test_sketched_value_segments_follow_from_their_cuts(spark, any_exports):
     exact = defined_rows(any_exports, "customer_lifetime_value").dropna(subset="predicted_clv")
     found = queries.approx_clv_segments(spark, any_exports)
-    assert_rows(found.select("customer_id", "predicted_clv"), zip(exact.customer_id, exact.predicted_clv))
+    values = zip(exact.customer_id, exact.predicted_clv)
+    assert_rows(found.select("customer_id", "predicted_clv"), values)
     rows = found.collect()
     for _, value, *cuts, segment in rows:
         assert segment == customers.CLV_SEGMENTS[sum(value > cut for cut in cuts)]
@@ -181,7 +185,8 @@ def test_sketched_value_segments_follow_from_their_cuts(spark, any_exports):
 
 def test_sketched_buyer_counts_are_near_the_exact_ones(spark, any_exports):
     exact = defined_rows(any_exports, "state_month_customers")
-    found = {row[:2]: row[2:] for row in queries.approx_state_month_customers(spark, any_exports).collect()}
+    estimates = queries.approx_state_month_customers(spark, any_exports)
+    found = {row[:2]: row[2:] for row in estimates.collect()}
     assert len(found) == len(exact)
     for state, month, orders, buyers in exact.itertuples(index=False):
         assert found[state, month] == (orders, pytest.approx(buyers, rel=0.05, abs=3))

@@ -40,14 +40,15 @@ def job_in(spark, folder, kind=Warehouse, **options):
     return StreamJob(kind(spark, str(folder / "warehouse")), str(folder / "checkpoint"), **options)
 
 
+def third(rows, part):
+    return rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]
+
+
 def stream_in_thirds(spark, folder, start, *exports):
     """Deliver the odd marketplace in three parts, with a restart after each and one crash."""
     job = job_in(spark, folder)
     for part in range(3):
-        inboxes = []
-        for export in exports:
-            rows = RECORDS[export]
-            inboxes.append(deliver(folder, export, rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]))
+        inboxes = [deliver(folder, export, third(RECORDS[export], part)) for export in exports]
         if part == 1:
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
                 start(job_in(spark, folder, CrashesAfterWriting), *inboxes).awaitTermination()

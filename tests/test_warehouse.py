@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, physical_plan
 from tillwise.runtime.figures import small_frame
+from tillwise.sources.parquet_folders import Buckets
 from tillwise.sources.warehouse import MissingTableError, Warehouse
 
 
@@ -67,6 +68,16 @@ def test_many_changes_are_compacted_and_keep_their_tag(spark, rows, tmp_path):
     assert warehouse.last_tag("t") == "b-2"
 
 
+def test_buckets_outlast_changes_and_leave_nothing_in_the_catalog(spark, warehouse, rows):
+    warehouse.replace("t", rows(("a", 1), ("b", 2), (None, 3)), buckets=Buckets(4, "id"))
+    warehouse.upsert("t", rows(("a", 4)), "id")
+    warehouse.compact("t")
+    sums = warehouse.read("t").groupBy("id").sum("n")
+    assert "Exchange" not in physical_plan(sums)
+    assert_rows(sums, [("a", 4), ("b", 2), (None, 3)])
+    assert all(table.isTemporary for table in spark.catalog.listTables())
+
+
 def test_a_change_must_have_the_columns_of_its_table(warehouse, rows):
     warehouse.replace("t", rows())
     with pytest.raises(ValueError, match="extra"):
@@ -81,7 +92,7 @@ def test_a_tag_cannot_lead_out_of_the_table(warehouse, rows):
 def test_tables_can_be_listed_and_queried_by_name(spark, warehouse, rows, tmp_path):
     assert_rows(warehouse.inventory(), [])
     with pytest.raises(MissingTableError):
-        warehouse.read("full")
+        warehouse.read("filled")
     (tmp_path / "not_a_table").mkdir()
     warehouse.replace("filled", rows(("a", 1), ("b", 2)))
     warehouse.replace("bare", rows())

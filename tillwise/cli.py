@@ -48,7 +48,8 @@ def _infer_types(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Clean the CSV sources, stage them and replace the star schema."""
-    return load.load_warehouse(spark, args.manifest, args.raw, args.staging, args.warehouse)
+    folders = args.raw, args.staging, args.warehouse
+    return load.load_warehouse(spark, args.manifest, *folders, args.buckets)
 
 
 def _master(spark: SparkSession, args: Arguments) -> None:
@@ -59,7 +60,7 @@ def _master(spark: SparkSession, args: Arguments) -> None:
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run load and master as one job that resumes after a stop."""
     folders = args.raw, args.staging, args.warehouse
-    return build.build_warehouse(spark, args.manifest, *folders, args.run_id)
+    return build.build_warehouse(spark, args.manifest, *folders, args.buckets, args.run_id)
 
 
 def _report(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -141,9 +142,9 @@ _STREAM = "--warehouse --checkpoint --interval --files-per-batch"
 _COMMANDS = {
     "ingest": (_ingest, "--raw --manifest"),
     "infer-types": (_infer_types, "--raw --manifest --output"),
-    "load": (_load, "--raw --manifest --staging --warehouse"),
+    "load": (_load, "--raw --manifest --staging --warehouse --buckets"),
     "master": (_master, "--warehouse"),
-    "build": (_build, "--raw --manifest --staging --warehouse --run-id"),
+    "build": (_build, "--raw --manifest --staging --warehouse --buckets --run-id"),
     "report": (_report, "--warehouse --reports"),
     "models": (_models, "--warehouse --reports --cross-validate"),
     "merge-orders": (_merge_orders, "--warehouse --orders"),
@@ -172,6 +173,7 @@ _OPTIONS = {
         "default": ingest.DEFAULT_MANIFEST,
         "help": "JSON file that maps source names to file names (default: <source>.csv)",
     },
+    "--buckets": {"type": int, "help": "store orders and their facts in this many buckets"},
     "--run-id": {"default": "build", "help": "change it to rebuild from unchanged sources"},
     "--cross-validate": {"action": "store_true", "help": "also cross-validate the churn models"},
     "--interval": {"help": "such as '1 minute'; without it, stop once caught up"},

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import ColumnOrName, as_column
 
-_THOUSANDTH = Decimal("0.001")
+_HUNDREDTH = Decimal("0.01")
 
 
 def round_money(amount: ColumnOrName) -> Column:
@@ -22,18 +22,20 @@ def round_money(amount: ColumnOrName) -> Column:
 
 
 def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient of two decimals or integers to two places; null if the divisor is 0.
+    """The quotient of two amounts or whole numbers, to two places; null if the divisor is 0.
 
-    Decimal division rounds at its own last digit, which can lift 0.00499... to a half. Cutting
-    the quotient after the third place first leaves a division without remainder.
+    Decimal division rounds at its own last digit, which can lift 0.00499... to a half that is then
+    rounded up again. Multiplying back shows when that has happened.
     """
-    numerator, denominator = as_column(numerator), as_column(denominator)
-    excess = F.try_mod(numerator, denominator * F.lit(_THOUSANDTH))
-    return round_money(F.try_divide(numerator - excess, denominator))
+    numerator, denominator = as_column(numerator).cast("decimal(38,2)"), as_column(denominator)
+    rounded = F.round(F.try_divide(numerator, denominator), 2)
+    lifted = (F.abs(rounded) - _HUNDREDTH / 2) * F.abs(denominator) > F.abs(numerator)
+    step = F.when(~lifted, 0).when(rounded > 0, _HUNDREDTH).otherwise(-_HUNDREDTH)
+    return (rounded - step).cast("double")
 
 
 def rounded_mean(value: ColumnOrName) -> Column:
-    """Aggregate: the mean of the non-null decimals or integers, to two places."""
+    """Aggregate: the mean of the non-null amounts or whole numbers, to two places."""
     return rounded_ratio(F.sum(value), F.count(value))
 
 
@@ -47,6 +49,16 @@ def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(as_column(part) * 100.0, whole)
 
 
+def widened(count: ColumnOrName) -> Column:
+    """A whole number as a decimal, whose sums and products stay exact beyond 64 bits."""
+    return as_column(count).cast("decimal(19,0)")
+
+
+def weighted_sum(amount: ColumnOrName, weight: ColumnOrName) -> Column:
+    """Aggregate: the exact sum that ``weight`` copies of each row would give."""
+    return F.sum(as_column(amount) * as_column(weight).cast("decimal(38,0)"))
+
+
 def clip_lower(value: ColumnOrName, floor: float) -> Column:
     """The value, raised to ``floor`` where it is lower. Unlike ``greatest``, null stays null."""
     value = as_column(value)

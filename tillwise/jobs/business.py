@@ -44,7 +44,8 @@ def _measures(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per report row and numeric column outside its key."""
     numbers = [f.name for f in rows.drop(*keys).schema if isinstance(f.dataType, NumericType)]
     row_key = " || ':' || ".join(f"string(`{key}`)" for key in keys) or "string(NULL)"
-    wide = rows.select(F.expr(row_key).alias("row_key"), *(F.col(n).cast("double") for n in numbers))
+    values = [F.col(name).cast("double") for name in numbers]
+    wide = rows.select(F.expr(row_key).alias("row_key"), *values)
     return wide.unpivot("row_key", numbers, "measure", "value")
 
 
@@ -55,8 +56,9 @@ def business_report(spark: SparkSession, warehouse_folder: str, reports_folder:
     payments, with which four of the reports begin, is run once.
     """
     warehouse = Warehouse(spark, warehouse_folder)
-    orders, customers, products, items, payments, reviews, sellers = read_star(
-        warehouse, "orders", "customers", "products", "order_items", "payments", "reviews", "sellers"
+    customers, products, sellers = read_star(warehouse, "customers", "products", "sellers")
+    orders, items, payments, reviews = read_star(
+        warehouse, "orders", "order_items", "payments", "reviews"
     )
     master, paid, _ = together(
         spark,

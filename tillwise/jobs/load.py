@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.jobs.ingest import Ingestion, Manifest, ingest_sources
 from tillwise.jobs.steps import Steps
+from tillwise.operators.joins import largest_key_share
 from tillwise.operators.profiling import table_shape
 from tillwise.plans.cleaning import CLEANERS
 from tillwise.runtime import storage
@@ -15,6 +16,7 @@ from tillwise.runtime.figures import report, small_frame
 from tillwise.runtime.threads import for_each
 from tillwise.schemas import SOURCES, STAR_TABLES
 from tillwise.sources.csv_files import read_csv
+from tillwise.sources.parquet_folders import Buckets
 from tillwise.sources.warehouse import Warehouse
 
 _REPORT_SCHEMA = (
@@ -59,20 +61,35 @@ def read_staged(spark: SparkSession, staging_folder: str, source: str) -> DataFr
     return read_csv(spark, staged_path(staging_folder, source), SOURCES[source].columns)
 
 
+def _order_buckets(source: str, raw: DataFrame, number: int | None) -> Buckets | None:
+    """Buckets by order, unless the source has no orders or one order would overfill a bucket."""
+    columns, key = SOURCES[source].columns, SOURCES[source].key
+    if not number or "order_id" not in columns:
+        return None
+    share = largest_key_share(raw, "order_id", [key] if key else list(columns))
+    return Buckets(number, "order_id") if share <= 1 / number else None
+
+
 def load_sources(
     warehouse: Warehouse,
     raw: Mapping[str, DataFrame | None],
     staging_folder: str | None = None,
     steps: Steps = Steps(),
+    buckets: int | None = None,
 ) -> dict[str, DataFrame]:
     """Clean each source into its table, side by side, and return the stored rows by source.
 
     Staging files are written from the stored table, so a source is cleaned only once. A source
-    whose table ``steps`` has written already needs no records.
+    whose table ``steps`` has written already needs no records. With ``buckets``, orders and their
+    facts are stored in that many buckets, which spares later jobs their shuffles by order.
     """
 
     def load(source: str) -> DataFrame:
-        stored = steps.table(warehouse, STAR_TABLES[source], lambda: CLEANERS[source](raw[source]))
+        table = STAR_TABLES[source]
+        if not steps.has_table(warehouse, table):
+            layout = _order_buckets(source, raw[source], buckets)
+            steps.table(warehouse, table, CLEANERS[source](raw[source]), layout)
+        stored = warehouse.read(table)
         if staging_folder:
             steps.csv(stored, staged_path(staging_folder, source))
         return stored
@@ -92,6 +109,7 @@ def load_warehouse(
     raw_folder: str,
     staging_folder: str,
     warehouse_folder: str,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Replace the staging files and the star schema from the CSV sources.
 
@@ -99,7 +117,8 @@ def load_warehouse(
     """
     star_source_paths(spark, raw_folder, manifest)
     ingestion = ingest_required(spark, raw_folder, manifest)
-    stored = load_sources(Warehouse(spark, warehouse_folder), ingestion.sources, staging_folder)
+    warehouse = Warehouse(spark, warehouse_folder)
+    stored = load_sources(warehouse, ingestion.sources, staging_folder, buckets=buckets)
     raw_rows = dict(ingestion.report.select("source", "row_count").collect())
 
     def verify(source: str) -> tuple:
@@ -107,4 +126,5 @@ def load_warehouse(
         shape = table_shape(stored[source]).first()
         return source, STAR_TABLES[source], raw_rows[source], staged_rows, *shape
 
-    return report("table", small_frame(spark, for_each(spark, stored, verify).values(), _REPORT_SCHEMA))
+    findings = for_each(spark, stored, verify).values()
+    return report("table", small_frame(spark, findings, _REPORT_SCHEMA))

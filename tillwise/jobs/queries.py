@@ -81,4 +81,5 @@ def delay_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures of the churn, demand, delay and lifetime-value analyses."""
-    return models.model_summary(spark, _warehouse_of(spark, folder, *_MODEL_SOURCES), _reports(spark))
+    warehouse = _warehouse_of(spark, folder, *_MODEL_SOURCES)
+    return models.model_summary(spark, warehouse, _reports(spark))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tillwise.runtime import storage
 from tillwise.schemas import POSITION
 from tillwise.sources.csv_files import write_csv
+from tillwise.sources.parquet_folders import Buckets
 from tillwise.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,7 +24,7 @@ def log_step(output: str) -> None:
 
 @dataclass(frozen=True)
 class Steps:
-    """Writes outputs and labels them with ``tag``, skipping any that carries it already.
+    """Writes outputs and labels them with ``tag``, so that those which carry it can be skipped.
 
     Without a tag nothing is skipped. ``before_step`` is told each output before it is written.
     """
@@ -35,15 +36,15 @@ class Steps:
         """Whether the table was last written under this tag."""
         return self.tag is not None and warehouse.last_tag(table) == self.tag
 
-    def table(self, warehouse: Warehouse, table: str, rows: Callable[[], DataFrame]) -> DataFrame:
-        """Replace the table by ``rows()``, and return it as stored."""
-        if not self.has_table(warehouse, table):
-            self.before_step(table)
-            warehouse.replace(table, rows(), self.tag)
-        return warehouse.read(table)
+    def table(
+        self, warehouse: Warehouse, table: str, rows: DataFrame, buckets: Buckets | None = None
+    ) -> None:
+        """Replace the table. Callers ask ``has_table`` first, to spare preparing the rows."""
+        self.before_step(table)
+        warehouse.replace(table, rows, self.tag, buckets)
 
     def csv(self, rows: DataFrame, path: str) -> None:
-        """Overwrite ``path`` with the rows' data columns as headed CSV."""
+        """Overwrite ``path`` with the rows' data columns as headed CSV, unless it has the tag."""
         spark, marker = rows.sparkSession, f"{path}/_TAG_{self.tag}"
         if self.tag and storage.exists(spark, marker):
             return

@@ -10,10 +10,16 @@ from collections.abc import Mapping
 from dataclasses import replace
 from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import percentage, round_money, rounded_ratio
+from tillwise.functions.arithmetic import (
+    percentage,
+    round_money,
+    rounded_ratio,
+    weighted_sum,
+    widened,
+)
 from tillwise.ml.classifiers import Boosting, Forest, Learner, Logistic
 from tillwise.ml.evaluation import Holdout, cross_validate, fit_holdout
 from tillwise.ml.examples import Examples, Task
@@ -64,53 +70,55 @@ def churn_summary(labels: DataFrame) -> DataFrame:
     )
 
 
-def churn_features(
-    paid: DataFrame,
-    reviews: DataFrame,
-    items: DataFrame,
-    *,
-    fanout: bool = True,
-    days: int = CHURN_DAYS,
-    review_fill: Literal["median", "zero"] = "median",
-) -> DataFrame:
-    """The six features and the label of every customer in ``paid_orders``.
-
-    With ``fanout``, sums and means run over every combination of an order's payments, reviews and
-    items, so large baskets inflate spending; without it each payment and review counts once. The
-    combinations are never built: each order's sums are weighted by the other tables' row counts.
-    A customer without review scores gets the others' median, or 0.
-    """
+def _customer_totals(orders: DataFrame, items: DataFrame, fanout: bool) -> DataFrame:
     bought = items.select("order_id", "order_item_id", "product_id")
-    orders = materialize(with_review_totals(paid, reviews).drop("smallest_payment", "largest_payment"))
     products = (
-        join_to_one(bought, orders.select("order_id", "customer_id"), "order_id")
+        join_to_one(bought, orders.select("order_id", "customer_id"), "order_id", bought.columns)
         .groupBy("customer_id")
         .agg(F.count_distinct("product_id").alias("products"))
     )
 
-    payment_weight = review_weight = F.lit(1)
+    per_payment = per_review = F.lit(1)
     if fanout:
         orders = orders.join(bought.groupBy("order_id").count(), "order_id", "left")
-        basket = F.coalesce("count", F.lit(1)).cast("decimal(19,0)")
-        payment_weight, review_weight = basket * F.col("review_rows"), basket * F.col("payments")
+        basket = widened(F.coalesce("count", F.lit(1)))
+        per_payment, per_review = basket * F.col("review_rows"), basket * F.col("payments")
 
-    def total(amount: str, weight: Column) -> Column:
-        return F.sum(F.col(amount) * weight)
-
-    spent = total("paid", payment_weight)
-    score = rounded_ratio(total("score_sum", review_weight), total("scores", review_weight))
-    customers = materialize(
+    spent, payments = weighted_sum("paid", per_payment), weighted_sum("payments", per_payment)
+    points, scores = weighted_sum("score_sum", per_review), weighted_sum("scores", per_review)
+    return (
         union_all([orders, products])
         .groupBy("customer_id")
         .agg(
             F.max(PURCHASED_AT).alias("last_purchase"),
             F.count("order_id").alias("frequency"),
             round_money(spent).alias("monetary"),
-            rounded_ratio(spent, total("payments", payment_weight)).alias("avg_order_value"),
-            score.alias("avg_review_score"),
+            rounded_ratio(spent, payments).alias("avg_order_value"),
+            rounded_ratio(points, scores).alias("avg_review_score"),
             F.max("products").alias("unique_products"),
         )
     )
+
+
+def churn_features(
+    paid: DataFrame,
+    reviews: DataFrame,
+    items: DataFrame,
+    *,
+    fanout: bool = True,
+    days: int = CHURN_DAYS,
+    review_fill: Literal["median", "zero"] = "median",
+) -> DataFrame:
+    """The six features and the label of every customer in ``paid_orders``.
+
+    With ``fanout``, sums and means run over every combination of an order's payments, reviews and
+    items, so large baskets inflate spending; without it each payment and review counts once. The
+    combinations are never built: each order's sums are weighted by the other tables' row counts.
+    A customer without review scores gets the others' median, or 0.
+    """
+    sums = paid.select("order_id", "customer_id", PURCHASED_AT, "payments", "paid")
+    orders = materialize(with_review_totals(sums, reviews))
+    customers = materialize(_customer_totals(orders, items, fanout))
     filled = fill_median(customers, ["avg_review_score"]) if review_fill == "median" else customers
     return (
         filled.withColumn("recency_days", recency(customers))
@@ -139,7 +147,9 @@ class Comparison(NamedTuple):
     figures: DataFrame
 
 
-def compare_churn_models(examples: Examples, learners: Mapping[str, Learner] = LEARNERS) -> Comparison:
+def compare_churn_models(
+    examples: Examples, learners: Mapping[str, Learner] = LEARNERS
+) -> Comparison:
     """Test and cross-validate the models on one shared split, and pick the best by ROC area."""
     holdout, folds = together(
         examples.rows.sparkSession,

@@ -102,11 +102,12 @@ def short_promise_rule(features: DataFrame, days: int = SHORT_PROMISE_DAYS) -> D
 def delivery_estimate_errors(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer state, how far the promised delivery days were from the actual ones."""
     spans = orders.where(is_delivered()).select(
+        "order_id",
         "customer_id",
         fractional_days(PURCHASED_AT, DELIVERED_AT).alias("actual"),
         fractional_days(PURCHASED_AT, PROMISED_AT).alias("promised"),
     )
     states = customers.select("customer_id", "customer_state")
-    placed = join_to_one(spans.dropna(), states, "customer_id")
+    placed = join_to_one(spans, states, "customer_id", ["order_id"])
     errors = metrics.regression_metrics(placed, "actual", "promised", ["customer_state"])
     return errors.select("customer_state", F.col("rows").alias("total_orders"), "mae", "rmse", "r2")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import month_index
@@ -132,7 +132,7 @@ def series_demand_features(
 ) -> DataFrame:
     """Monthly orders of every state and category, with lags, their mean and a holdout."""
     states = customers.select("customer_id", "customer_state").dropna()
-    placed = join_to_one(_order_months(orders), states, "customer_id")
+    placed = join_to_one(_order_months(orders), states, "customer_id", ["order_id"])
     counts = materialize(
         order_categories(items, products)
         .join(placed, "order_id")

@@ -81,9 +81,9 @@ def fit_holdout(examples: Examples, learners: Mapping[str, Learner]) -> Holdout:
         return learners[name].fit(examples.training, task) if examples.learnable else None
 
     models = for_each(examples.rows.sparkSession, learners, fit)
-    scored = union_labelled({n: score(model, examples.rows) for n, model in models.items()}, "model")
+    scores = {name: score(model, examples.rows) for name, model in models.items()}
     columns = ("model", task.key, task.label, "split", "probability", "prediction")
-    return Holdout(examples, models, materialize(scored.select(*columns)))
+    return Holdout(examples, models, materialize(union_labelled(scores, "model").select(*columns)))
 
 
 def cross_validate(

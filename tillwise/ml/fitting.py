@@ -14,9 +14,11 @@ from tillwise.runtime.scratch import checkpoint
 
 IMPORTANCE_SCHEMA = "feature string, importance double, importance_rank int"
 
-# A fit passes over its rows hundreds of times. With fewer rows per task than the first number it
-# mostly waits for scheduling; with more than the second, a task's cached rows crowd its executor.
-FEWEST_TASK_ROWS = 5_000
+# A fit passes over its rows many times. With fewer rows per task it mostly waits for scheduling,
+# unless it is a forest, which takes every row through all its trees in each pass.
+FEWEST_TASK_ROWS = 50_000
+FEWEST_FOREST_TASK_ROWS = 6_000
+# With more, a task's cached rows crowd its executor.
 MOST_TASK_ROWS = 500_000
 
 
@@ -30,7 +32,8 @@ def fit_stages(
     The checkpoint lets a fit that loses an executor continue without redoing that.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, size // FEWEST_TASK_ROWS), math.ceil(size / MOST_TASK_ROWS))
+    fewest = FEWEST_FOREST_TASK_ROWS if estimator.hasParam("numTrees") else FEWEST_TASK_ROWS
+    tasks = max(1, min(cores, size // fewest), math.ceil(size / MOST_TASK_ROWS))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     placed = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
     return [assembler, estimator.fit(checkpoint(assembler.transform(placed).drop(*features)))]

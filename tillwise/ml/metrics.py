@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.arithmetic import widened
 from tillwise.operators.ranking import running_totals
 
 # The four outcomes of a prediction, as (actual, predicted).
@@ -100,7 +101,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
 
     Ties count half. The pairs are counted, never formed, and ``auc`` is null if there are none.
     """
-    negatives = F.col("negatives").cast("decimal(19,0)")
+    negatives = widened("negatives")
     half_wins = F.sum(negatives * (2 * F.col("positives_through") - F.col("positives")))
     half_pairs = F.sum(negatives * (2 * F.col("positives_total")))
     return (

@@ -15,13 +15,16 @@ from tillwise.plans.orders import paid_orders
 from tillwise.sources.exports import read_export
 
 
+def _paid_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return paid_orders(*cleaned(spark, folder, "orders", "payments"))
+
+
 def _churn_inputs(spark: SparkSession, folder: str) -> list[DataFrame]:
-    orders, payments, *others = cleaned(spark, folder, "orders", "payments", "reviews", "order_items")
-    return [paid_orders(orders, payments), *others]
+    return [_paid_orders(spark, folder), *cleaned(spark, folder, "reviews", "order_items")]
 
 
 def _churn_labels(spark: SparkSession, folder: str) -> DataFrame:
-    return churn.churn_labels(paid_orders(*cleaned(spark, folder, "orders", "payments")))
+    return churn.churn_labels(_paid_orders(spark, folder))
 
 
 def _churn_examples(spark: SparkSession, folder: str) -> Examples:
@@ -159,6 +162,12 @@ def demand_forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return demand.demand_forecast_metrics(demand.forecast_vs_actual(demand_features(spark, folder)))
 
 
+def demand_metrics_without_leakage(spark: SparkSession, folder: str) -> DataFrame:
+    """The errors of both forecasts when their features do not include the month being forecast."""
+    features = demand.demand_features(monthly_demand(spark, folder), leakage=False)
+    return demand.demand_forecast_metrics(demand.forecast_vs_actual(features))
+
+
 def series_demand_features(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly demand with lags and a holdout, for every state and category."""
     tables = cleaned(spark, folder, "orders", "customers", "order_items")

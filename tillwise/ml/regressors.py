@@ -45,28 +45,24 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], target: str) ->
     """
     names = [*features, target]
     pairs = list(combinations_with_replacement(range(len(names)), 2))
-    size, means, covariances = rows.agg(
+    size, means, varies, covariances = rows.agg(
         F.count("*"),
-        F.array(*(F.avg(F.col(name).cast("double")) for name in names)),
-        F.array(*(_covariance(names[i], names[j]) for i, j in pairs)),
+        F.array(*map(F.avg, names)).cast("array<double>"),
+        F.array(*(F.min(name) < F.max(name) for name in names)),
+        F.array(*(F.covar_pop(names[i], names[j]) for i, j in pairs)),
     ).first()
     if not size:
         return None
 
     matrix = np.empty((len(names), len(names)))
     for (i, j), covariance in zip(pairs, covariances):
-        matrix[i, j] = matrix[j, i] = covariance
+        # Merging partitions can leave a trace of covariance where a column is constant.
+        matrix[i, j] = matrix[j, i] = covariance if varies[i] and varies[j] else 0.0
     weights = _smallest_solution(matrix[:-1, :-1], matrix[:-1, -1])
     intercept = float(means[-1] - weights @ means[:-1])
     return LinearModel(intercept, dict(zip(features, weights.tolist())))
 
 
-def _covariance(left: str, right: str) -> Column:
-    """The population covariance, which is exactly 0 if either column is constant."""
-    varies = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
-    return F.when(varies, F.covar_pop(left, right)).otherwise(0.0)
-
-
 def _smallest_solution(covariance: np.ndarray, with_target: np.ndarray) -> np.ndarray:
     """The shortest ``w`` with ``covariance @ w == with_target``.
 

@@ -25,6 +25,12 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 
 
+def aggregate_to_rows(df: DataFrame, rows: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """One row for each mapping of column names to aggregates, all computed in a single pass."""
+    packed = [F.struct(*(value.alias(name) for name, value in row.items())) for row in rows]
+    return df.agg(F.array(*packed).alias("rows")).select(F.inline("rows"))
+
+
 def attach_scalar(df: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row, as a scalar subquery."""
     packed = df.withColumn("_summary", summary.select(F.struct("*")).scalar())

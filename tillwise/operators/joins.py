@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import as_column, quoted
@@ -17,30 +17,34 @@ from tillwise.runtime.figures import small_frame
 
 # A key is hot once it fills more than one slice, which is this part of an average join task.
 SLICES_PER_TASK = 8
-MIN_SLICE_ROWS = 100
+# Key sizes are estimated from one row in this many. An estimate affects balance, never results.
+ROWS_PER_PROBE = 64
+_FEWEST_SLICE_PROBES = 2
 
 
 def join_to_one(
-    many: DataFrame, one: DataFrame, key: str, how: Literal["inner", "left", "right"] = "inner"
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: Literal["inner", "left", "right"] = "inner",
 ) -> DataFrame:
     """The rows of ``many.join(one, key, how)``, where ``one`` has at most one row per key.
 
-    If a side is within Spark's broadcast limit, this is the plain join. Otherwise one pass over
-    the key column finds the hot keys. Their rows are spread by a hash of all of ``many``'s
-    columns, so these should tell its rows apart, and their partner is repeated to meet them.
-    The hash gives a recomputed task the same salts, which random numbers would not.
+    If a side is within Spark's broadcast limit, or no key is hot, this is the plain join.
+    Otherwise a hot key's rows are spread over tasks by a hash of ``spread_by``, which should tell
+    them apart, and their partner is repeated to meet them. Unlike a random number, the hash gives
+    a recomputed task the same salts.
     """
-    if _is_small(many) or (how != "right" and _is_small(one)):
-        return many.join(one, key, how)
-    hot = _hot_keys(many, key)
+    broadcastable = _is_small(many) or (how != "right" and _is_small(one))
+    hot = None if broadcastable else _hot_keys(many, key, spread_by)
     if hot is None:
         return many.join(one, key, how)
 
     slices = F.coalesce("_slices", F.lit(1))
     spread = (
         many.join(hot, as_column(key).eqNullSafe(F.col("_hot_key")), "left")
-        .withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, many.columns)), slices))
-        .withColumn("_present", F.lit(True))
+        .withColumns({"_salt": F.pmod(_row_hash(spread_by), slices), "_present": F.lit(True)})
         .drop("_hot_key", "_slices")
     )
     repeated = one.join(hot, as_column(key) == F.col("_hot_key"), "left").withColumn(
@@ -54,6 +58,13 @@ def join_to_one(
     )
 
 
+def largest_key_share(df: DataFrame, key: str, spread_by: Sequence[str]) -> float:
+    """An estimate of the share of the rows that the commonest key holds."""
+    counts = _probe_counts(df, key, spread_by)
+    (share,) = counts.agg((F.max("count") - 1) / F.sum("count")).first()
+    return share or 0.0
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -68,17 +79,25 @@ def _is_small(df: DataFrame) -> bool:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _hot_keys(df: DataFrame, key: str) -> DataFrame | None:
+def _row_hash(columns: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, columns))
+
+
+def _probe_counts(df: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Probes per key. Spark pushes their hash below a deduplication, which is so not run twice."""
+    probes = df.where(F.pmod(_row_hash(spread_by), F.lit(ROWS_PER_PROBE)) == 0)
+    return probes.groupBy(as_column(key).alias("_hot_key")).count()
+
+
+def _hot_keys(df: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame | None:
     """The hot keys and the slices that each fills, ready to broadcast; None if there are none.
 
     Fewer keys than there are slices can exceed one, whatever the size of the data.
     """
     spark = df.sparkSession
     all_slices = SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = df.groupBy(as_column(key).alias("_hot_key")).count()
-    slice_rows = counts.agg(F.greatest(F.sum("count") / all_slices, F.lit(MIN_SLICE_ROWS)))
-    sliced = counts.select(
-        "_hot_key", F.ceil(F.col("count") / slice_rows.scalar()).alias("_slices")
-    )
+    counts = _probe_counts(df, key, spread_by)
+    per_slice = counts.agg(F.greatest(F.sum("count") / all_slices, F.lit(_FEWEST_SLICE_PROBES)))
+    sliced = counts.select("_hot_key", F.ceil(F.col("count") / per_slice.scalar()).alias("_slices"))
     hot = sliced.where("_slices > 1").collect()
     return F.broadcast(small_frame(spark, hot, sliced.schema)) if hot else None

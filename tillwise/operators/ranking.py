@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,16 @@ def number_rows(df: DataFrame, run: Column, name: str, first: int = 1) -> DataFr
 
 def ordinal_rank(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Add each row's position in ``order``, from 1. End ``order`` with a key to settle ties."""
-    return number_rows(df.orderBy(*order), F.spark_partition_id(), name)
+    marks = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    ranged = materialize(df.orderBy(*order).withColumns(marks))
+    # One row per shuffle partition, however many rows each holds.
+    ranges = sorted(ranged.groupBy("_range").agg(F.count("*"), F.max("_serial")).collect())
+
+    shifts, through = np.zeros(ranges[-1][0] + 1 if ranges else 1, np.int64), 0
+    for number, rows, last_serial in ranges:
+        through += rows
+        shifts[number] = through - last_serial
+    return ranged.withColumn(name, F.col("_serial") + F.get(F.lit(shifts), "_range")).drop(*marks)
 
 
 def running_totals(

@@ -1,7 +1,7 @@
 """Windows over series that have been aggregated to one row per period.
 
 A series is no longer than the calendar, so each fits a task; ``by`` names the columns that tell
-series apart. Distances count rows, so they pass over periods that have no row.
+series apart. Lags and means count rows, so they pass over periods that have no row.
 """
 
 from __future__ import annotations
@@ -29,6 +29,13 @@ def rolling_mean(
     return F.when(F.count(column).over(frame) == width, F.avg(column).over(frame))
 
 
+def month_before(column: str, month: str, by: Sequence[str] = ()) -> Column:
+    """The column's value one calendar month earlier, or null; ``month`` is a month's first day."""
+    series = Window.partitionBy(*by).orderBy(month)
+    follows = F.lag(month).over(series) == F.add_months(month, -1)
+    return F.when(follows, F.lag(column).over(series))
+
+
 def time_holdout(order: str, periods: int, by: Sequence[str] = ()) -> Column:
     """``test`` for the last ``periods`` rows of each series and ``train`` for those before."""
     later = F.lead(order, periods).over(Window.partitionBy(*by).orderBy(order))

@@ -70,7 +70,7 @@ def positive_payments(raw: DataFrame) -> DataFrame:
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:
-    """Each payment record with a positive value, once. Works on streams too."""
+    """Each payment record with a positive value, once."""
     return dedup_rows(positive_payments(raw))
 
 

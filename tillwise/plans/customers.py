@@ -5,12 +5,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import clip_lower, round_money, rounded_ratio
+from tillwise.functions.arithmetic import clip_lower, round_money, rounded_percentage, rounded_ratio
 from tillwise.functions.columns import ColumnOrName, as_column, flag, label_at, label_by_floor
-from tillwise.functions.times import elapsed_days
+from tillwise.functions.times import elapsed_days, month_start, year_month
 from tillwise.operators.combine import attach_scalar
 from tillwise.operators.quantiles import SKETCH_ACCURACY, bin_by_cuts, bin_by_rank, quantile_bins
 from tillwise.operators.ranking import ordinal_rank
@@ -70,6 +70,22 @@ def customer_frequency_rank(paid: DataFrame) -> DataFrame:
     return _by_frequency(counts).withColumnRenamed("total_orders", "frequency")
 
 
+def cohort_retention(paid: DataFrame) -> DataFrame:
+    """Of the customers who first bought in each month, how many bought again so many months on."""
+    visits = paid.select("customer_id", month_start(PURCHASED_AT).alias("month")).dropna()
+    counts = (
+        visits.distinct()
+        .withColumn("first", F.min("month").over(Window.partitionBy("customer_id")))
+        .groupBy(
+            year_month("first").alias("cohort"),
+            F.months_between("month", "first").cast("int").alias("months_since"),
+        )
+        .agg(F.count("*").alias("customers"))
+        .withColumn("size", F.max("customers").over(Window.partitionBy("cohort")))
+    )
+    return counts.withColumn("retention_pct", rounded_percentage("customers", "size")).drop("size")
+
+
 def _with_rfm(activity: DataFrame) -> DataFrame:
     ranked = _by_frequency(activity.where(F.isnotnull("last_purchase")))
     dated = ranked.withColumn("recency", recency(ranked))

@@ -5,14 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import percentage
-from tillwise.functions.times import SECONDS_PER_DAY, elapsed_seconds
+from tillwise.functions.arithmetic import percentage, widened
+from tillwise.functions.times import SECONDS_PER_DAY, elapsed_hours, elapsed_seconds
 from tillwise.operators.frequencies import histogram, share_of_total
 from tillwise.operators.joins import join_to_one
+from tillwise.operators.quantiles import distribution, quantile
 from tillwise.plans.orders import is_delivered, is_late
-from tillwise.schemas import DELIVERED_AT, PURCHASED_AT
+from tillwise.schemas import APPROVED_AT, DELIVERED_AT, HANDED_OVER_AT, PURCHASED_AT
 
-_WHOLE = "decimal(19,0)"
+# The stages of a delivery, each with the times at which it starts and ends.
+STAGES = {
+    "approval": (PURCHASED_AT, APPROVED_AT),
+    "handover": (APPROVED_AT, HANDED_OVER_AT),
+    "transit": (HANDED_OVER_AT, DELIVERED_AT),
+}
 
 
 def order_status_mix(orders: DataFrame) -> DataFrame:
@@ -44,10 +50,29 @@ def delivery_time_distribution(master: DataFrame, bins: int = 30, max_days: int
     return histogram(plausible, "delivery_time_days", bins).withColumnRenamed("mean", "mean_days")
 
 
+def delivery_stage_times(orders: DataFrame) -> DataFrame:
+    """Where late orders lose their time: exact median and 90th percentile hours of each stage.
+
+    One row per stage and late flag, over the delivered orders that have both of the stage's times.
+    """
+    hours = [elapsed_hours(start, end).alias(stage) for stage, (start, end) in STAGES.items()]
+    timed = orders.where(is_delivered()).select(is_late().alias("is_late"), *hours)
+    stages = timed.unpivot("is_late", None, "stage", "hours")
+    return (
+        distribution(stages, "hours", ["stage", "is_late"])
+        .groupBy("stage", "is_late")
+        .agg(
+            F.sum("rows").alias("total_orders"),
+            quantile(0.5).alias("median_hours"),
+            quantile(0.9).alias("p90_hours"),
+        )
+    )
+
+
 def _delivered_reviews(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     delivered = orders.where(is_delivered()).select("order_id", PURCHASED_AT, DELIVERED_AT)
     scores = reviews.select("order_id", "review_id", "review_score")
-    return join_to_one(scores, delivered, "order_id")
+    return join_to_one(scores, delivered, "order_id", ["review_id"])
 
 
 def review_distribution(reviews: DataFrame, orders: DataFrame) -> DataFrame:
@@ -58,7 +83,7 @@ def review_distribution(reviews: DataFrame, orders: DataFrame) -> DataFrame:
 
 def review_vs_delivery(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Mean delivery time in fractional days per review score, the worst first."""
-    seconds = elapsed_seconds(PURCHASED_AT, DELIVERED_AT).cast(_WHOLE)
+    seconds = widened(elapsed_seconds(PURCHASED_AT, DELIVERED_AT))
     days = F.try_divide(F.sum(seconds).cast("double"), F.count(seconds) * SECONDS_PER_DAY)
     return (
         _delivered_reviews(reviews, orders)
@@ -84,7 +109,7 @@ def lateness_review_impact(
         .agg(
             F.count("*").alias("scores"),
             F.sum(score).alias("points"),
-            F.sum((score * score).cast(_WHOLE)).alias("squares"),
+            F.sum(widened(score * score)).alias("squares"),
         )
         .join(orders.where(is_delivered()), "order_id")
         .withColumns({f"late_{name}": F.col(name) * is_late() for name in ("scores", "points")})
@@ -102,7 +127,7 @@ def lateness_review_impact(
     scores, points, squares, late_scores, late_points = map(F.col, names)
 
     def co_moment(products: Column, left: Column, right: Column) -> Column:
-        return (scores.cast(_WHOLE) * products - left.cast(_WHOLE) * right).cast("double")
+        return (widened(scores) * products - widened(left) * right).cast("double")
 
     spread = co_moment(late_scores, late_scores, late_scores) * co_moment(squares, points, points)
     correlation = F.try_divide(co_moment(late_points, late_scores, points), F.sqrt(spread))

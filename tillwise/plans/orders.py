@@ -72,7 +72,7 @@ def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:
     sold = items.select("order_id", "order_item_id", "product_id", "price", "freight_value")
     categories = products.select("product_id", "product_category_name")
     return (
-        join_to_one(sold, categories, "product_id")
+        join_to_one(sold, categories, "product_id", sold.columns)
         .groupBy("order_id", "product_category_name")
         .agg(
             F.count("*").alias("items"),

@@ -9,52 +9,47 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.times import parse_time
 from tillwise.operators.combine import union_all, union_labelled
-from tillwise.operators.profiling import join_coverage, repeated_keys
+from tillwise.operators.profiling import Link, join_coverage, repeated_keys
 from tillwise.schemas import ITEM_TIMES, ORDER_TIMES, SOURCES
 
-# The links of the star schema, as (child, parent); each joins on the parent's id.
 LINKS = (
-    ("orders", "customers"),
-    ("order_items", "orders"),
-    ("order_items", "products"),
-    ("order_items", "sellers"),
-    ("payments", "orders"),
-    ("reviews", "orders"),
+    Link("orders", "customers", "customer_id"),
+    Link("order_items", "orders", "order_id"),
+    Link("order_items", "products", "product_id"),
+    Link("order_items", "sellers", "seller_id"),
+    Link("payments", "orders", "order_id"),
+    Link("reviews", "orders", "order_id"),
 )
 
 
 def timestamp_parse_report(raw_orders: DataFrame, raw_items: DataFrame) -> DataFrame:
-    """Per raw time column: its missing, invalid and valid values, and the span of the valid ones."""
+    """Per raw time column: its missing, invalid and valid values, and the valid ones' span."""
     return union_all([_parse_counts(raw_orders, ORDER_TIMES), _parse_counts(raw_items, ITEM_TIMES)])
 
 
 def _parse_counts(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     parsed = raw.withColumns({f"{name}_parsed": parse_time(name) for name in columns})
-    counts = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            (F.count("*") - F.count(name)).alias("missing_values"),
-            (F.count(name) - F.count(f"{name}_parsed")).alias("invalid_values"),
-            F.count(f"{name}_parsed").alias("valid_values"),
-            F.min(f"{name}_parsed").alias("earliest"),
-            F.max(f"{name}_parsed").alias("latest"),
-        )
+    counts = (
+        {
+            "column_name": F.lit(name),
+            "missing_values": F.count("*") - F.count(name),
+            "invalid_values": F.count(name) - F.count(f"{name}_parsed"),
+            "valid_values": F.count(f"{name}_parsed"),
+            "earliest": F.min(f"{name}_parsed"),
+            "latest": F.max(f"{name}_parsed"),
+        }
         for name in columns
-    ]
-    return parsed.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    )
+    return aggregate_to_rows(parsed, counts)
 
 
 def repeated_key_report(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The ids for which cleaning drops records, per keyed source, and whether those disagree."""
-    keys = {name: SOURCES[name].key for name in raw}
-    return union_labelled({n: repeated_keys(raw[n], key) for n, key in keys.items() if key}, "source")
+    keys = {name: SOURCES[name].key for name in raw if SOURCES[name].key}
+    repeats = {name: repeated_keys(raw[name], key) for name, key in keys.items()}
+    return union_labelled(repeats, "source")
 
 
 def join_coverage_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For each link between the cleaned sources, how many rows its join loses or multiplies."""
-    return union_all(
-        join_coverage(tables[child], tables[parent], SOURCES[parent].key).select(
-            F.lit(child).alias("child"), F.lit(parent).alias("parent"), "*"
-        )
-        for child, parent in LINKS
-    )
+    return join_coverage(tables, LINKS)

@@ -129,6 +129,11 @@ def payment_summary(spark: SparkSession, folder: str) -> DataFrame:
     return payments.payment_summary(*cleaned(spark, folder, "payments"))
 
 
+def payment_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders whose payments do not add up to their prices and freight."""
+    return payments.payment_mismatches(*cleaned(spark, folder, "order_items", "payments"))
+
+
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Use, value and installments of each payment type."""
     return payments.payment_mix(*cleaned(spark, folder, "payments"))
@@ -164,6 +169,11 @@ def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return sales.monthly_revenue(_paid_orders(spark, folder))
 
 
+def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """How revenue grew from month to month, and in total."""
+    return sales.monthly_revenue_growth(_paid_orders(spark, folder))
+
+
 def top_states(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customer states with the most revenue."""
     return sales.top_states(_paid_orders(spark, folder), *cleaned(spark, folder, "customers"))
@@ -213,6 +223,11 @@ def delivery_time_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delivery_time_distribution(_reviewed_orders(spark, folder))
 
 
+def delivery_stage_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and long durations of approval, handover and transit, for on-time and late orders."""
+    return delivery.delivery_stage_times(*cleaned(spark, folder, "orders"))
+
+
 def review_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Number and share of delivered orders' reviews per score."""
     return delivery.review_distribution(*cleaned(spark, folder, "reviews", "orders"))
@@ -250,6 +265,11 @@ def customer_frequency_rank(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_frequency_rank(_paid_orders(spark, folder))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new customers buy again in the months after."""
+    return customers.cohort_retention(_paid_orders(spark, folder))
+
+
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's recency, frequency and spending scores, and their segment."""
     return customers.rfm_scores(_paid_orders(spark, folder))

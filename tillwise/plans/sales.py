@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.arithmetic import round_money, rounded_percentage, rounded_ratio
 from tillwise.functions.times import month_start, year_month
 from tillwise.operators.ranking import top_k
+from tillwise.operators.series import month_before
 from tillwise.plans.cleaning import UNKNOWN_CATEGORY
 from tillwise.plans.orders import is_delivered, order_categories
 from tillwise.schemas import PURCHASED_AT
@@ -56,6 +57,22 @@ def monthly_revenue(paid: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revenue_growth(paid: DataFrame) -> DataFrame:
+    """Revenue per purchase month, its growth over the calendar month before and its sum so far."""
+    months = (
+        paid.where(F.isnotnull(PURCHASED_AT))
+        .groupBy(month_start(PURCHASED_AT).alias("start"))
+        .agg(F.sum("paid").alias("amount"))
+        .withColumn("previous", month_before("amount", "start"))
+    )
+    return months.select(
+        year_month("start").alias("month"),
+        round_money("amount").alias("monthly_revenue"),
+        rounded_percentage(F.col("amount") - F.col("previous"), "previous").alias("growth_pct"),
+        round_money(F.sum("amount").over(Window.orderBy("start"))).alias("cumulative_revenue"),
+    )
+
+
 def top_states(paid: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customer states with the most revenue. Orders of unknown customers drop out."""
     per_customer = paid.groupBy("customer_id").agg(
@@ -144,11 +161,10 @@ def category_monthly_growth(orders: DataFrame, items: DataFrame, products: DataF
             F.zeroifnull(F.sum("revenue")).alias("amount"),
         )
     )
-    amount, history = F.col("amount"), Window.partitionBy(CATEGORY).orderBy("start")
-    follows = F.lag("start").over(history) == F.add_months("start", -1)
+    amount = F.col("amount")
     compared = monthly.withColumns(
         {
-            "previous": F.when(follows, F.lag(amount).over(history)),
+            "previous": month_before("amount", "start", [CATEGORY]),
             "whole_month": F.sum(amount).over(Window.partitionBy("start")),
         }
     )

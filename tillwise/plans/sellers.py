@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import round_money, rounded_ratio
+from tillwise.functions.arithmetic import round_money, rounded_ratio, weighted_sum
 from tillwise.operators.joins import join_to_one
 from tillwise.operators.ranking import ordinal_rank
 from tillwise.plans.orders import is_delivered, is_late, with_review_totals
@@ -18,7 +18,7 @@ def _seller_orders(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> D
     outcomes = with_review_totals(delivered, reviews)
     sold = items.select("order_id", "order_item_id", "seller_id", "price")
     return (
-        join_to_one(sold, outcomes, "order_id")
+        join_to_one(sold, outcomes, "order_id", sold.columns)
         .groupBy("seller_id", *outcomes.columns)
         .agg(
             F.count("*").alias("items"),
@@ -28,10 +28,6 @@ def _seller_orders(items: DataFrame, orders: DataFrame, reviews: DataFrame) -> D
     )
 
 
-def _weighted_sum(amount: str, weight: str) -> Column:
-    return F.sum(F.col(amount) * F.col(weight).cast("decimal(19,0)"))
-
-
 def top_sellers(
     sellers: DataFrame,
     items: DataFrame,
@@ -45,15 +41,15 @@ def top_sellers(
     Figures are taken over every pairing of an item with a review of its order, so a second review
     doubles an order's revenue. ``seller_scorecard`` counts each item and review once.
     """
-    revenue = _weighted_sum("revenue", "review_rows")
-    score = rounded_ratio(_weighted_sum("score_sum", "items"), _weighted_sum("scores", "items"))
+    revenue = weighted_sum("revenue", "review_rows")
+    score = rounded_ratio(weighted_sum("score_sum", "items"), weighted_sum("scores", "items"))
     established = (
         _seller_orders(items, orders, reviews)
         .groupBy("seller_id")
         .agg(
             F.count("*").alias("total_orders"),
             round_money(revenue).alias("total_revenue"),
-            rounded_ratio(revenue, _weighted_sum("prices", "review_rows")).alias("avg_price"),
+            rounded_ratio(revenue, weighted_sum("prices", "review_rows")).alias("avg_price"),
             score.alias("avg_review_score"),
         )
         .where(F.col("total_orders") >= min_orders)

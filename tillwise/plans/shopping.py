@@ -30,7 +30,7 @@ def shopping_time_profile(orders: DataFrame) -> DataFrame:
 
 
 def peak_shopping_time(orders: DataFrame) -> DataFrame:
-    """One row: the busiest hour and the busiest weekday, the earliest on ties, with their orders."""
+    """One row: the busiest hour and weekday, the earliest on ties, with their orders."""
 
     def busiest(dimension: str, column: str) -> Column:
         merit = F.struct("total_orders", -F.col("position"))

@@ -14,6 +14,7 @@ WITH valued AS (
 )
 SELECT * EXCLUDE (smaller, others),
        CASE WHEN predicted_clv IS NOT NULL THEN
-           ['Bronze', 'Silver', 'Gold', 'Platinum'][greatest(1, ceil(4 * smaller / others))::INTEGER]
+           ['Bronze', 'Silver', 'Gold', 'Platinum']
+               [greatest(1, ceil(4 * smaller / others))::INTEGER]
        END AS clv_segment
 FROM placed

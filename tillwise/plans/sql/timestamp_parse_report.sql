@@ -1,7 +1,8 @@
 -- A time is valid if parsing and printing it gives the same text.
 WITH texts AS (
     SELECT column_name, text
-    FROM raw_orders UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS('_(timestamp|at|date)$')))
+    FROM raw_orders
+        UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS('_(timestamp|at|date)$')))
     UNION ALL SELECT 'shipping_limit_date', shipping_limit_date FROM raw_order_items
 ), parsed AS (
     SELECT *, text IS NULL AS missing, try_strptime(text, '%Y-%m-%d %H:%M:%S') AS time,

@@ -2,22 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Split an oversized join partition even when the following aggregate must shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Reports share most of their stages. These two let them share the compiled code as well.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
-    name: str = "tillwise", master: str | None = None, settings: Mapping[str, str] | None = None
+    name: str = "tillwise", master: str | None = None, extra: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(extra or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, and then put back what was there."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import nan_to_null
 from tillwise.functions.columns import ColumnOrName, as_column, label_at, quoted
+from tillwise.operators.combine import aggregate_to_rows
 from tillwise.schemas import POSITION
 
 _DIALECT = {
@@ -112,14 +113,14 @@ def infer_types(fields: DataFrame) -> DataFrame:
 
     Every value takes part, in one scan. A column without values is ``double``; times stay text.
     """
-    findings = []
-    for name in fields.drop(POSITION).columns:
-        text = _present(name)
-        width = F.when(text.rlike(_BIGINT), 1).when(text.rlike(_DOUBLE), 2).when(text.isNotNull(), 3)
-        widest = F.coalesce(label_at(F.max(width), _INFERRED_TYPES), F.lit("double"))
-        findings.append(F.struct(F.lit(name), widest, F.count_if(text.isNull())))
-    return (
-        fields.agg(F.array(*findings).alias("findings"))
-        .select(F.inline("findings"))
-        .toDF("column_name", "inferred_type", "missing_values")
-    )
+    return aggregate_to_rows(fields, map(_type_finding, fields.drop(POSITION).columns))
+
+
+def _type_finding(name: str) -> dict[str, Column]:
+    text = _present(name)
+    width = F.when(text.rlike(_BIGINT), 1).when(text.rlike(_DOUBLE), 2).when(text.isNotNull(), 3)
+    return {
+        "column_name": F.lit(name),
+        "inferred_type": F.coalesce(label_at(F.max(width), _INFERRED_TYPES), F.lit("double")),
+        "missing_values": F.count_if(text.isNull()),
+    }

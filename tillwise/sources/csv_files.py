@@ -53,12 +53,14 @@ def read_fields(spark: SparkSession, path: str, number_from: int | None = None)
             records = records.withColumn("fields", split_fields("value", names))
             return records.select("fields.*", *position)
 
-    reader = spark.read.options(**READ_OPTIONS, header=True, enforceSchema=False, multiLine=multiline)
+    reader = spark.read.options(**READ_OPTIONS, header=True, enforceSchema=False)
     if multiline and header.endswith("\r"):
         # Left to detect this line end, the parser would also rewrite it inside quoted fields.
         reader = reader.option("lineSep", "\r\n")
-    fields = reader.schema(text_schema(names)).csv(path)
-    return number_rows(fields, csv_lines.file_block(), POSITION, number_from) if numbered else fields
+    fields = reader.schema(text_schema(names)).csv(path, multiLine=multiline)
+    if numbered:
+        return number_rows(fields, csv_lines.file_block(), POSITION, number_from)
+    return fields
 
 
 def read_csv(
@@ -79,9 +81,9 @@ def read_csv(
     if lacking:
         raise HeaderError(f"{path} lacks the columns {', '.join(lacking)}")
 
-    kinds = {**columns, POSITION: "bigint"}
     texts = [name for name, kind in fields.dtypes if kind == "string"]
-    return fields.withColumns({name: typed_field(name, kinds.get(name, "string")) for name in texts})
+    kinds = {**dict.fromkeys(texts, "string"), **columns, POSITION: "bigint"}
+    return fields.withColumns({name: typed_field(name, kinds[name]) for name in texts})
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -15,30 +15,41 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.operators.combine import union_all, union_labelled
 from tillwise.runtime import storage
 from tillwise.runtime.figures import small_frame
 from tillwise.runtime.threads import for_each
+from tillwise.sources.parquet_folders import Buckets, read_folder, write_folder
 
-_FOLDER_NAME = re.compile(r"(\d+)\.(replace|append|upsert)(?:\.key-(\w+))?(?:\.tag-([\w-]+))?")
+_FOLDER_NAME = re.compile(
+    r"(\d+)\.(replace|append|upsert)(?:\.key-(\w+))?(?:\.buckets-(\d+)-(\w+))?(?:\.tag-([\w-]+))?"
+)
 
 
 class MissingTableError(LookupError):
     """The warehouse has no complete table of that name."""
 
 
-@dataclass(frozen=True)
-class _Write:
-    path: str
+class _Write(NamedTuple):
     number: int
+    path: str
     mode: str
     key: str | None
+    buckets: Buckets | None
     tag: str | None
 
+    @classmethod
+    def at(cls, home: str, name: re.Match) -> _Write:
+        number, mode, key, bucket_number, bucket_column, tag = name.groups()
+        buckets = Buckets(int(bucket_number), bucket_column) if bucket_number else None
+        return cls(int(number), f"{home}/{name[0]}", mode, key, buckets, tag)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -70,11 +81,9 @@ class Warehouse:
         writes = self._current(table)
         if not writes:
             raise MissingTableError(f"{self.folder} has no table {table}")
-        reader = self.spark.read.schema(self.spark.read.parquet(writes[0].path).schema)
-        parts = {
-            write: reader.parquet(write.path).withColumn("_write", F.lit(write.number))
-            for write in writes
-        }
+        schema = self.spark.read.parquet(writes[0].path).schema
+        scans = {w: read_folder(self.spark, w.path, schema, w.buckets) for w in writes}
+        parts = {w: scan.withColumn("_write", F.lit(w.number)) for w, scan in scans.items()}
         rows = union_all(parts.values())
         for key in sorted({write.key for write in writes if write.key}):
             upserted = union_all(part for write, part in parts.items() if write.key == key)
@@ -83,21 +92,28 @@ class Warehouse:
             rows = rows.join(latest, outdated, "left_anti")
         return rows.drop("_write")
 
-    def replace(self, table: str, rows: DataFrame, tag: str | None = None) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(table, rows, "replace", tag)
+    def create(self, table: str, schema: str | StructType) -> None:
+        """Create the table empty, unless it exists."""
+        if not self.has(table):
+            self.replace(table, small_frame(self.spark, [], schema))
+
+    def replace(
+        self, table: str, rows: DataFrame, tag: str | None = None, buckets: Buckets | None = None
+    ) -> None:
+        """Make ``rows`` the whole table. Later changes suspend its buckets until a compaction."""
+        self._write(table, rows, "replace", tag, buckets)
 
     def append(self, table: str, rows: DataFrame, tag: str | None = None) -> None:
         """Add ``rows`` to the table, creating it if need be."""
         self._change(table, rows, "append", tag)
 
     def upsert(self, table: str, rows: DataFrame, key: str, tag: str | None = None) -> None:
-        """Put ``rows`` in the place of all stored rows that share a key with them, null included."""
+        """Put ``rows`` in place of all stored rows that share a key with them, null included."""
         self._change(table, rows, f"upsert.key-{key}", tag)
 
     def compact(self, table: str) -> None:
         """Rewrite the table with its changes applied, so that reading it is a plain scan."""
-        self.replace(table, self.read(table), self.last_tag(table))
+        self.replace(table, self.read(table), self.last_tag(table), self._current(table)[0].buckets)
 
     def superseded(self, table: str) -> list[str]:
         """The folders from before the table was last replaced, which no new reader will open."""
@@ -121,8 +137,7 @@ class Warehouse:
         """Every write that was begun, oldest first."""
         home = f"{self.folder}/{table}"
         names = filter(None, map(_FOLDER_NAME.fullmatch, storage.subfolders(self.spark, home)))
-        writes = [_Write(f"{home}/{name[0]}", int(name[1]), *name.group(2, 3, 4)) for name in names]
-        return sorted(writes, key=lambda write: write.number)
+        return sorted(_Write.at(home, name) for name in names)
 
     def _current(self, table: str) -> list[_Write]:
         """The complete writes that make up the table, oldest first."""
@@ -146,10 +161,17 @@ class Warehouse:
         if len(earlier) >= self.compact_after:
             self.compact(table)
 
-    def _write(self, table: str, rows: DataFrame, mode: str, tag: str | None) -> None:
+    def _write(
+        self,
+        table: str,
+        rows: DataFrame,
+        mode: str,
+        tag: str | None,
+        buckets: Buckets | None = None,
+    ) -> None:
         number = max((write.number for write in self._writes(table)), default=0) + 1
-        name = f"{number:06d}.{mode}" + (f".tag-{tag}" if tag else "")
+        layout = f".buckets-{buckets.number}-{buckets.column}" if buckets else ""
+        name = f"{number:06d}.{mode}{layout}" + (f".tag-{tag}" if tag else "")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"{name!r} has characters that a key or tag may not have")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.folder}/{table}/{name}")
+        write_folder(rows, f"{self.folder}/{table}/{name}", buckets)

@@ -6,15 +6,16 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.runtime.figures import small_frame
+from tillwise.runtime.session import settings
 from tillwise.sources.warehouse import Warehouse
 
 # State grows with the number of ids, so it is kept on disk and only its changes are uploaded.
-_STATE_SETTINGS = {
+_STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -32,12 +33,14 @@ class StreamJob:
     With an ``interval`` such as ``"1 minute"`` the job runs until it is stopped; without one it
     stops when it has taken in all files that are there. Started again with the same
     ``checkpoint_folder``, which belongs with the job's tables, it resumes where it left off.
+    ``state_partitions``, by default the session's shuffle partitions, is fixed by the first start.
     """
 
     warehouse: Warehouse
     checkpoint_folder: str
     interval: str | None = None
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def read(self, inbox: str, schema: str) -> DataFrame:
         """The records of the Parquet files that appear in ``inbox``."""
@@ -46,24 +49,16 @@ class StreamJob:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(inbox)
 
-    def ensure_table(self, table: str, schema: str) -> None:
-        """Create the table empty if it is not there, so it can be read before any file arrives."""
-        if not self.warehouse.has(table):
-            self.warehouse.replace(table, small_frame(self.warehouse.spark, [], schema))
-
     def start(self, updates: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``store`` with each micro-batch and its number. A failed batch is given again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = updates.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
-        settings = self.warehouse.spark.conf
-        unset = [name for name in _STATE_SETTINGS if settings.get(name, None) is None]
-        try:
-            for name in unset:
-                settings.set(name, _STATE_SETTINGS[name])
+        spark = self.warehouse.spark
+        state = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if self.state_partitions:
+            state["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with settings(spark, state):
             return writer.start(checkpointLocation=self.checkpoint_folder)
-        finally:
-            for name in unset:
-                settings.unset(name)
 
     def add_to_totals(self, table: str, key: str, increments: DataFrame, batch: int) -> None:
         """Add a batch's increments to the stored totals of their keys, exactly once."""
@@ -94,3 +89,18 @@ def with_history(records: DataFrame, key: str, *aggregates: Column) -> DataFrame
     per task, and the state is one fixed-size row per key.
     """
     return records.unionByName(records.groupBy(key).agg(*aggregates), allowMissingColumns=True)
+
+
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Each record of a stream once, however far apart its copies arrive.
+
+    A stream's ``dropDuplicates`` has no step before the shuffle, so a record that is sent over and
+    over would flood one task. Copies are first dropped within each Arrow batch as it is read.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return records.mapInArrow(thin, records.schema).dropDuplicates()

@@ -13,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.functions.arithmetic import round_money
 from tillwise.functions.columns import flag
 from tillwise.functions.times import year_month
-from tillwise.plans.cleaning import clean_payments, parse_timestamps
+from tillwise.operators.combine import union_all
+from tillwise.plans.cleaning import parse_timestamps, positive_payments
 from tillwise.plans.orders import is_delivered, is_late
 from tillwise.schemas import ORDER_TIMES, POSITION, PURCHASED_AT, SOURCES
 from tillwise.sources.warehouse import Warehouse
-from tillwise.streaming.core import StreamJob, with_history
+from tillwise.streaming.core import StreamJob, distinct_records, with_history
 
 DAILY_TABLE = "daily_orders"
 REVENUE_TABLE = "monthly_revenue"
@@ -33,7 +34,7 @@ def _order_records(job: StreamJob, inbox: str) -> DataFrame:
 
 def start_daily_orders(job: StreamJob, inbox: str) -> StreamingQuery:
     """Count orders, deliveries and late deliveries per purchase day, updating the changed days."""
-    job.ensure_table(DAILY_TABLE, _DAILY_SCHEMA)
+    job.warehouse.create(DAILY_TABLE, _DAILY_SCHEMA)
     records = _order_records(job, inbox).select(
         "order_id",
         POSITION,
@@ -67,14 +68,12 @@ def start_monthly_revenue(job: StreamJob, order_inbox: str, payment_inbox: str)
     A join of the streams would keep every payment under its order, in one task. Instead both are
     aggregated to one row per order, and each batch adds what it changed in those rows.
     """
-    job.ensure_table(REVENUE_TABLE, _REVENUE_SCHEMA)
+    job.warehouse.create(REVENUE_TABLE, _REVENUE_SCHEMA)
     orders = _order_records(job, order_inbox).select(
         "order_id", POSITION, F.when(is_delivered(), F.col(PURCHASED_AT)).alias("earned_at")
     )
-    payments = clean_payments(job.read(payment_inbox, SOURCES["payments"].schema))
-    events = orders.unionByName(
-        payments.select("order_id", "payment_value"), allowMissingColumns=True
-    )
+    payments = positive_payments(job.read(payment_inbox, SOURCES["payments"].schema))
+    events = union_all([orders, distinct_records(payments).select("order_id", "payment_value")])
     updates = with_history(
         events.where("order_id IS NOT NULL"),
         "order_id",

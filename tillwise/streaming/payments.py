@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.plans.cleaning import positive_payments
 from tillwise.plans.payments import order_payment_totals
 from tillwise.schemas import MONEY, SOURCES
-from tillwise.streaming.core import StreamJob
+from tillwise.streaming.core import StreamJob, distinct_records
 
 SUMMARY_TABLE = "payment_summary"
 _SUMMARY_SCHEMA = (
@@ -30,12 +30,11 @@ def start_payment_summary(job: StreamJob, inbox: str) -> StreamingQuery:
     A stream cannot count distinct values. Deduplication leaves one mark per order and payment
     type, so counting the marks does it without keeping a set per order.
     """
-    job.ensure_table(SUMMARY_TABLE, _SUMMARY_SCHEMA)
+    job.warehouse.create(SUMMARY_TABLE, _SUMMARY_SCHEMA)
     payments = positive_payments(job.read(inbox, SOURCES["payments"].schema))
     marked_type = F.when(F.col("is_mark"), F.col("payment_type"))
     summaries = (
-        _with_type_marks(payments.where("order_id IS NOT NULL"))
-        .dropDuplicates()
+        distinct_records(_with_type_marks(payments.where("order_id IS NOT NULL")))
         .groupBy("order_id")
         .agg(*order_payment_totals(), F.count(marked_type).alias("payment_types"))
     )

@@ -23,8 +23,8 @@ def start_review_ingest(job: StreamJob, inbox: str) -> StreamingQuery:
     each review's lowest position so far, not its text.
     """
     warehouse = job.warehouse
-    job.ensure_table(REVIEWS.table, REVIEWS.schema)
-    job.ensure_table(QUARANTINE_TABLE, RECORD_TEXT_SCHEMA)
+    warehouse.create(REVIEWS.table, REVIEWS.schema)
+    warehouse.create(QUARANTINE_TABLE, RECORD_TEXT_SCHEMA)
     records = parse_records(job.read(inbox, RECORD_TEXT_SCHEMA), "record_text", REVIEWS.columns)
     earliest = F.min(F.when(~F.col("is_malformed"), F.col(POSITION))).alias("earliest")
 
