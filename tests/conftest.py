@@ -7,6 +7,7 @@ import hypothesis
 import pytest
 
 from tests import marketplace
+from tillwise.operators import joins
 from tillwise.runtime.session import build_session, settings
 
 # Each example runs Spark jobs, so there are few of them, and each holds many values.
@@ -35,8 +36,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark):
-    """Plan small inputs like large ones: nothing is broadcast and no partitions are merged."""
+def as_if_large(spark, monkeypatch):
+    """Plan small inputs like large ones: no broadcasts, no merged partitions, ample key probes."""
+    monkeypatch.setattr(joins, "ROWS_PER_PROBE", 4)
     large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -73,6 +73,11 @@ def test_columns_are_matched_by_name_and_extra_ones_pass_through(spark, tmp_path
     assert_rows(df, [("007", Decimal("1.50"), 4), (None, None, None), ("short", None, None)])
 
 
+def test_integers_in_files_may_be_written_as_whole_doubles(spark, tmp_path):
+    path = write_file(tmp_path / "in.csv", [COLUMNS, ("12.0", "a"), ("12.5", "b"), ("-3.", "c")])
+    assert_rows(read_csv(spark, path, COLUMNS), [(12, "a"), (None, "b"), (-3, "c")])
+
+
 @pytest.mark.parametrize("content", ["", "id,other\n1,2\n", "id,text,ID\n1,a,2\n"])
 def test_a_header_must_name_each_required_column_once(spark, tmp_path, content):
     (tmp_path / "in.csv").write_text(content)
@@ -139,6 +144,7 @@ def test_records_are_skipped_padded_or_flagged(spark):
     cases = {
         "7": (7, None, False),
         '"-7","NA"': (-7, None, False),
+        "4.0,x": (None, "x", False),
         "4/5,na": (None, "na", False),
         "2147483648,x": (None, "x", False),
         "٥,x": (None, "x", False),

@@ -11,6 +11,7 @@ from tests.helpers import assert_rows, least_squares, logistic_minimum
 from tillwise.ml.classifiers import Boosting, Forest, Logistic, logistic_weights, score
 from tillwise.ml.evaluation import cross_validate, fit_holdout
 from tillwise.ml.examples import Scaling, Task, stratified_split
+from tillwise.ml.fitting import feature_importance
 from tillwise.ml.regressors import RegressionForest, fit_least_squares
 from tillwise.runtime.figures import small_frame
 
@@ -113,6 +114,20 @@ def test_a_forest_does_not_depend_on_the_order_of_its_rows(rows):
     assert_rows(score(first, rows), score(second, rows).collect())
 
 
+def test_a_forest_on_bin_counts_weighs_each_bin_by_its_rows(spark):
+    rows = spark.range(40_000).selectExpr(
+        "id",
+        "id % 2 AS signal",
+        "int(id DIV 2 % 10 < 1 + 7 * signal) AS y",
+        "0 AS noise",
+        "0 AS constant",
+    )
+    model = Forest(trees=30, binned_from=0).fit(rows, TASK)
+    chances = dict(score(model, rows).select("signal", "probability").distinct().collect())
+    assert chances == pytest.approx({0: 0.1, 1: 0.8}, abs=0.05)
+    assert feature_importance(spark, model).first() == ("signal", 1.0, 1)
+
+
 def test_a_saved_model_scores_like_the_fitted_one(rows, tmp_path):
     model = Logistic().fit(rows, TASK)
     model.save(str(tmp_path / "model"))

@@ -60,7 +60,7 @@ def test_reviews_keep_their_earliest_record_and_malformed_ones_are_set_aside(
     spark, tmp_path, odd_exports
 ):
     stored = stream_in_thirds(spark, tmp_path, reviews.start_review_ingest, "review_csv_records")
-    kept = stored.read("fact_reviews").select(*reviews.REVIEWS.columns, "source_row")
+    kept = stored.read(reviews.REVIEW_TABLE).select(*reviews.REVIEWS.columns, "source_row")
     assert_matches_sql(kept, odd_exports, definition("ingested_reviews"))
 
     malformed = defined_rows(odd_exports, "csv_scan_reviews").query("is_malformed").source_row
@@ -78,6 +78,8 @@ def test_the_payment_summary_ignores_copies_in_later_batches(spark, tmp_path, od
 def test_daily_counts_take_each_order_once(spark, tmp_path, odd_exports):
     stored = stream_in_thirds(spark, tmp_path, orders.start_daily_orders, "raw_orders")
     assert_matches_sql(stored.read(orders.DAILY_TABLE), odd_exports, definition("daily_orders"))
+    with pytest.raises(ValueError, match="a second time"):
+        orders.start_daily_orders(StreamJob(stored, str(tmp_path / "new")), "inbox")
 
 
 def test_monthly_revenue_equals_the_report(spark, tmp_path, odd_exports):

@@ -1,5 +1,6 @@
 """Stored tables: replacing, changing and surviving a write that stops half way."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -68,7 +69,8 @@ def test_many_changes_are_compacted_and_keep_their_tag(spark, rows, tmp_path):
     assert warehouse.last_tag("t") == "b-2"
 
 
-def test_buckets_outlast_changes_and_leave_nothing_in_the_catalog(spark, warehouse, rows):
+def test_buckets_outlast_changes_and_leave_nothing_in_the_catalog(spark, rows, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path))
     warehouse.replace("t", rows(("a", 1), ("b", 2), (None, 3)), buckets=Buckets(4, "id"))
     warehouse.upsert("t", rows(("a", 4)), "id")
     warehouse.compact("t")

@@ -98,7 +98,7 @@ def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
 
 
 def _stream_reviews(spark: SparkSession, args: Arguments) -> None:
-    """Keep the review table current from arriving CSV records."""
+    """Keep a clean review table current from arriving CSV records."""
     reviews.start_review_ingest(_stream_job(spark, args), args.reviews).awaitTermination()
 
 

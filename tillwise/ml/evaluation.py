@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwise.ml import metrics
 from tillwise.ml.classifiers import Learner, score
 from tillwise.ml.examples import Examples
-from tillwise.ml.fitting import feature_importance
+from tillwise.ml.fitting import MOST_TASK_ROWS, feature_importance
 from tillwise.operators.combine import union_labelled
 from tillwise.runtime.figures import report, small_frame
 from tillwise.runtime.scratch import materialize
@@ -86,13 +86,11 @@ def fit_holdout(examples: Examples, learners: Mapping[str, Learner]) -> Holdout:
     return Holdout(examples, models, materialize(union_labelled(scores, "model").select(*columns)))
 
 
-def cross_validate(
-    examples: Examples, learners: Mapping[str, Learner], parallelism: int = 15
-) -> DataFrame:
+def cross_validate(examples: Examples, learners: Mapping[str, Learner]) -> DataFrame:
     """Per model and fold, the accuracy on that fold of a fit on all the others.
 
     ``cv_mean`` and ``cv_std`` are the mean and population deviation of a model's accuracies.
-    ``parallelism`` fits run at a time, each caching its own rows. No rows if a class is too small.
+    No rows if a class is too small.
     """
     spark, task = examples.rows.sparkSession, examples.task
     if not examples.learnable:
@@ -106,8 +104,10 @@ def cross_validate(
         scored = score(model, examples.rows.where(held_out))
         return metrics.outcome_counts(scored, task.label, "prediction").first()
 
-    outcomes = for_each(spark, product(learners, folds), test, parallelism)
     totals = sum(examples.class_sizes), examples.class_sizes[1]
+    # Each fit caches its own copy of the rows, so only as many run at once as the cores can hold.
+    room = spark.sparkContext.defaultParallelism * MOST_TASK_ROWS // totals[0]
+    outcomes = for_each(spark, product(learners, folds), test, max(len(learners), room))
     rows = []
     for (name, fold), (tn, fp, fn, tp, accuracy) in outcomes.items():
         accuracies = [outcomes[name, other].accuracy for other in folds]

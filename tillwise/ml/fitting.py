@@ -6,11 +6,13 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwise.ml.examples import Task
 from tillwise.runtime.figures import small_frame
-from tillwise.runtime.scratch import checkpoint
+from tillwise.runtime.scratch import checkpoint, materialize
 
 IMPORTANCE_SCHEMA = "feature string, importance double, importance_rank int"
 
@@ -21,6 +23,8 @@ FEWEST_FOREST_TASK_ROWS = 6_000
 # With more, a task's cached rows crowd its executor.
 MOST_TASK_ROWS = 500_000
 
+_BIN_PREFIX = "bin_of_"
+
 
 def fit_stages(
     estimator: Estimator, rows: DataFrame, features: Sequence[str], size: int
@@ -39,12 +43,31 @@ def fit_stages(
     return [assembler, estimator.fit(checkpoint(assembler.transform(placed).drop(*features)))]
 
 
+def fit_on_bin_counts(
+    trees: Estimator, rows: DataFrame, task: Task, parts: int = 1
+) -> PipelineModel:
+    """Fit a tree model on weighted counts of the rows, which bounds its passes at any data size.
+
+    Trees see a feature only as one of a few quantile bins. Rows that share all their bins and their
+    label are therefore counted in one pass, and learned as at most ``parts`` weighted rows.
+    """
+    binned = [_BIN_PREFIX + name for name in task.features]
+    binning = QuantileDiscretizer(
+        inputCols=list(task.features), outputCols=binned, numBuckets=trees.getMaxBins()
+    ).fit(rows)
+    part = F.pmod(F.xxhash64(task.key), F.lit(parts)).alias("part")
+    counts = materialize(binning.transform(rows).groupBy(task.label, *binned, part).count())
+    stages = fit_stages(trees.setWeightCol("count"), counts, binned, counts.count())
+    return PipelineModel([binning, *stages])
+
+
 def feature_importance(spark: SparkSession, forest: PipelineModel | None) -> DataFrame:
     """Each feature's share of a forest's impurity decrease, ranked; no rows without a forest."""
     shares = []
     if forest is not None:
         *_, assembler, trees = forest.stages
-        shares = zip(assembler.getInputCols(), trees.featureImportances.toArray().tolist())
+        names = [name.removeprefix(_BIN_PREFIX) for name in assembler.getInputCols()]
+        shares = zip(names, trees.featureImportances.toArray().tolist())
     ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
     rows = [(*share, rank) for rank, share in enumerate(ranked, 1)]
     return small_frame(spark, rows, IMPORTANCE_SCHEMA)

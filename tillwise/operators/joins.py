@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import as_column, quoted
 from tillwise.runtime.figures import small_frame
 
-# A key is hot once it fills more than one slice, which is this part of an average join task.
+# A key is hot if it would fill over half of an average join task. It is then cut into slices.
 SLICES_PER_TASK = 8
 # Key sizes are estimated from one row in this many. An estimate affects balance, never results.
 ROWS_PER_PROBE = 64
@@ -84,7 +84,7 @@ def _row_hash(columns: Sequence[str]) -> Column:
 
 
 def _probe_counts(df: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
-    """Probes per key. Spark pushes their hash below a deduplication, which is so not run twice."""
+    """Probes per key. Spark pushes the hash below a deduplication, which keeps this pass cheap."""
     probes = df.where(F.pmod(_row_hash(spread_by), F.lit(ROWS_PER_PROBE)) == 0)
     return probes.groupBy(as_column(key).alias("_hot_key")).count()
 
@@ -92,12 +92,12 @@ def _probe_counts(df: DataFrame, key: str, spread_by: Sequence[str]) -> DataFram
 def _hot_keys(df: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame | None:
     """The hot keys and the slices that each fills, ready to broadcast; None if there are none.
 
-    Fewer keys than there are slices can exceed one, whatever the size of the data.
+    There are fewer than two hot keys per shuffle partition, whatever the size of the data.
     """
     spark = df.sparkSession
     all_slices = SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = _probe_counts(df, key, spread_by)
     per_slice = counts.agg(F.greatest(F.sum("count") / all_slices, F.lit(_FEWEST_SLICE_PROBES)))
     sliced = counts.select("_hot_key", F.ceil(F.col("count") / per_slice.scalar()).alias("_slices"))
-    hot = sliced.where("_slices > 1").collect()
+    hot = sliced.where(F.col("_slices") > SLICES_PER_TASK / 2).collect()
     return F.broadcast(small_frame(spark, hot, sliced.schema)) if hot else None

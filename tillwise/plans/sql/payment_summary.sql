@@ -1,7 +1,7 @@
 -- Each order's payments in one row.
 -- uses: clean_payments
 SELECT order_id,
-       sum(payment_value)::DECIMAL(18, 2) AS total_payment,
+       try_cast(sum(payment_value) AS DECIMAL(18, 2)) AS total_payment,
        max(payment_installments) AS num_installments,
        count(DISTINCT payment_type) AS payment_types
 FROM clean_payments

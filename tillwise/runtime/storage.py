@@ -12,6 +12,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)
@@ -24,13 +30,15 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names of the folders directly in ``path``; none if it does not exist."""
+def entries(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of what lies directly in ``path``; none if it does not exist."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         return []
-    entries = file_system.listStatus(location)
-    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    # Joined in the JVM: fetching thousands of entries one by one would take seconds.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -52,7 +52,10 @@ MISSING_MARKERS = (
 _INFERRED_TYPES = ("bigint", "double", "string")
 _BIGINT = r"\A[+-]?\d{1,18}\z"
 _DOUBLE = r"\A[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)\z"
-_INTEGER = r"\A[+-]?\d+\z"
+
+# A declared integer. In files it may end in ".0", as dataframe tools write a column with gaps.
+_RECORD_INTEGER = r"\A[+-]?\d+\z"
+_FILE_INTEGER = r"\A[+-]?\d+(?=(?:\.0*)?\z)"
 
 # One field, quoted or bare. Possessive quantifiers keep the match linear in a long field.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
@@ -80,13 +83,13 @@ def _present(name: str) -> Column:
     return F.expr(f"IF({quoted(name)} IN ({_MARKER_LIST}), NULL, {quoted(name)})")
 
 
-def typed_field(name: str, kind: str) -> Column:
+def typed_field(name: str, kind: str, integer: str = _FILE_INTEGER) -> Column:
     """A text column as type ``kind``; null for a missing-value marker or text that does not fit."""
     text = _present(name)
     if kind == "string":
         return text
     if kind in ("int", "bigint"):
-        return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+        return F.regexp_substr(text, F.lit(integer)).try_cast(kind)
     return nan_to_null(text.try_cast(kind)) if kind == "double" else text.try_cast(kind)
 
 
@@ -99,12 +102,13 @@ def parse_records(df: DataFrame, text: ColumnOrName, columns: Mapping[str, str])
     """
     text = as_column(text)
     fields = split_fields(F.when(~F.col("is_malformed"), text), list(columns))
+    typed = {name: typed_field(name, kind, _RECORD_INTEGER) for name, kind in columns.items()}
     return (
         df.where(text != "")
         .withColumn("is_malformed", ~is_well_formed(text, len(columns)))
         .withColumn("_fields", fields)
         .select(*df.columns, "_fields.*", "is_malformed")
-        .withColumns({name: typed_field(name, kind) for name, kind in columns.items()})
+        .withColumns(typed)
     )
 
 

@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillwise.runtime import storage
+
 
 class Buckets(NamedTuple):
     """A layout in which tables join and group on ``column`` without a shuffle."""
@@ -35,6 +37,8 @@ def write_folder(rows: DataFrame, path: str, buckets: Buckets | None = None) ->
     if buckets is None:
         writer.parquet(path)
         return
+    # The catalog would take a relative path to lie in its own folder.
+    path = storage.qualified(rows.sparkSession, path)
     with _catalog_name(rows.sparkSession) as name:
         writer.bucketBy(*buckets).sortBy(buckets.column).saveAsTable(name, "parquet", path=path)
 
@@ -49,6 +53,6 @@ def read_folder(
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet "
             f"CLUSTERED BY ({buckets.column}) SORTED BY ({buckets.column}) "
-            f"INTO {buckets.number} BUCKETS LOCATION {path!r}"
+            f"INTO {buckets.number} BUCKETS LOCATION {storage.qualified(spark, path)!r}"
         )
         return spark.table(name)

@@ -14,6 +14,7 @@ here; ``superseded`` lists what housekeeping may remove. One job at a time may w
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -65,7 +66,7 @@ class Warehouse:
 
     def tables(self) -> list[str]:
         """The names of the stored tables."""
-        return [name for name in storage.subfolders(self.spark, self.folder) if self.has(name)]
+        return [name for name in storage.entries(self.spark, self.folder) if self.has(name)]
 
     def has(self, table: str) -> bool:
         """Whether the table has been written completely at least once."""
@@ -76,8 +77,12 @@ class Warehouse:
         writes = self._current(table)
         return writes[-1].tag if writes else None
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows as of now."""
+    def read(self, table: str, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table's rows as of now, or those of them that ``narrow`` keeps.
+
+        ``narrow`` is for semi joins, which Spark would otherwise run only after it has matched
+        the whole table against its upserts.
+        """
         writes = self._current(table)
         if not writes:
             raise MissingTableError(f"{self.folder} has no table {table}")
@@ -85,6 +90,8 @@ class Warehouse:
         scans = {w: read_folder(self.spark, w.path, schema, w.buckets) for w in writes}
         parts = {w: scan.withColumn("_write", F.lit(w.number)) for w, scan in scans.items()}
         rows = union_all(parts.values())
+        if narrow:
+            rows = narrow(rows)
         for key in sorted({write.key for write in writes if write.key}):
             upserted = union_all(part for write, part in parts.items() if write.key == key)
             latest = upserted.groupBy(F.col(key).alias("_key")).agg(F.max("_write").alias("_last"))
@@ -136,7 +143,7 @@ class Warehouse:
     def _writes(self, table: str) -> list[_Write]:
         """Every write that was begun, oldest first."""
         home = f"{self.folder}/{table}"
-        names = filter(None, map(_FOLDER_NAME.fullmatch, storage.subfolders(self.spark, home)))
+        names = filter(None, map(_FOLDER_NAME.fullmatch, storage.entries(self.spark, home)))
         return sorted(_Write.at(home, name) for name in names)
 
     def _current(self, table: str) -> list[_Write]:

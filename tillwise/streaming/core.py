@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.runtime import storage
 from tillwise.runtime.session import settings
 from tillwise.sources.warehouse import Warehouse
 
@@ -20,6 +21,8 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state for the progress report costs a lookup with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A table of totals has one row per day or month, so rewriting it often costs next to nothing.
@@ -60,6 +63,13 @@ class StreamJob:
         with settings(spark, state):
             return writer.start(checkpointLocation=self.checkpoint_folder)
 
+    def create_totals(self, table: str, schema: str) -> None:
+        """Create a table of totals, or check that the stored one has a checkpoint to go with it."""
+        started = storage.exists(self.warehouse.spark, f"{self.checkpoint_folder}/offsets")
+        if self.warehouse.last_tag(table) and not started:
+            raise ValueError(f"A new checkpoint would count the records in {table} a second time")
+        self.warehouse.create(table, schema)
+
     def add_to_totals(self, table: str, key: str, increments: DataFrame, batch: int) -> None:
         """Add a batch's increments to the stored totals of their keys, exactly once."""
         warehouse = replace(self.warehouse, compact_after=_COMPACT_TOTALS_AFTER)

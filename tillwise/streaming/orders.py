@@ -34,7 +34,7 @@ def _order_records(job: StreamJob, inbox: str) -> DataFrame:
 
 def start_daily_orders(job: StreamJob, inbox: str) -> StreamingQuery:
     """Count orders, deliveries and late deliveries per purchase day, updating the changed days."""
-    job.warehouse.create(DAILY_TABLE, _DAILY_SCHEMA)
+    job.create_totals(DAILY_TABLE, _DAILY_SCHEMA)
     records = _order_records(job, inbox).select(
         "order_id",
         POSITION,
@@ -68,7 +68,7 @@ def start_monthly_revenue(job: StreamJob, order_inbox: str, payment_inbox: str)
     A join of the streams would keep every payment under its order, in one task. Instead both are
     aggregated to one row per order, and each batch adds what it changed in those rows.
     """
-    job.warehouse.create(REVENUE_TABLE, _REVENUE_SCHEMA)
+    job.create_totals(REVENUE_TABLE, _REVENUE_SCHEMA)
     orders = _order_records(job, order_inbox).select(
         "order_id", POSITION, F.when(is_delivered(), F.col(PURCHASED_AT)).alias("earned_at")
     )

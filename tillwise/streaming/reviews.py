@@ -1,4 +1,4 @@
-"""Keep the clean review table current from CSV records that arrive in any order."""
+"""Keep a clean review table current from CSV records that arrive in any order."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from tillwise.sources.csv_fields import parse_records
 from tillwise.streaming.core import StreamJob, computed, with_history
 
 REVIEWS = SOURCES["reviews"]
+REVIEW_TABLE = "ingested_reviews"
 QUARANTINE_TABLE = "quarantined_reviews"
 
 
@@ -23,7 +24,7 @@ def start_review_ingest(job: StreamJob, inbox: str) -> StreamingQuery:
     each review's lowest position so far, not its text.
     """
     warehouse = job.warehouse
-    warehouse.create(REVIEWS.table, REVIEWS.schema)
+    warehouse.create(REVIEW_TABLE, REVIEWS.schema)
     warehouse.create(QUARANTINE_TABLE, RECORD_TEXT_SCHEMA)
     records = parse_records(job.read(inbox, RECORD_TEXT_SCHEMA), "record_text", REVIEWS.columns)
     earliest = F.min(F.when(~F.col("is_malformed"), F.col(POSITION))).alias("earliest")
@@ -35,7 +36,7 @@ def start_review_ingest(job: StreamJob, inbox: str) -> StreamingQuery:
         with computed(batch):
             together(
                 warehouse.spark,
-                lambda: warehouse.upsert(REVIEWS.table, clean_reviews(winners), REVIEWS.key),
+                lambda: warehouse.upsert(REVIEW_TABLE, clean_reviews(winners), REVIEWS.key),
                 lambda: warehouse.upsert(QUARANTINE_TABLE, malformed, POSITION),
             )
 
