@@ -1,6 +1,7 @@
 """Splits, scaling and learners on small rows whose answers are known."""
 
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -114,17 +115,14 @@ def test_a_forest_does_not_depend_on_the_order_of_its_rows(rows):
     assert_rows(score(first, rows), score(second, rows).collect())
 
 
-def test_a_forest_on_bin_counts_weighs_each_bin_by_its_rows(spark):
+@pytest.mark.parametrize("binned_from", [0, 10**9], ids=["bin counts", "single rows"])
+def test_a_forest_learns_the_true_rates_of_a_rare_outcome(spark, binned_from):
     rows = spark.range(40_000).selectExpr(
-        "id",
-        "id % 2 AS signal",
-        "int(id DIV 2 % 10 < 1 + 7 * signal) AS y",
-        "0 AS noise",
-        "0 AS constant",
+        "id", "id % 2 AS signal", "int(id DIV 2 % 10 < 1 + 3 * signal) AS y"
     )
-    model = Forest(trees=30, binned_from=0).fit(rows, TASK)
+    model = Forest(trees=30, binned_from=binned_from).fit(rows, replace(TASK, features=("signal",)))
     chances = dict(score(model, rows).select("signal", "probability").distinct().collect())
-    assert chances == pytest.approx({0: 0.1, 1: 0.8}, abs=0.05)
+    assert chances == pytest.approx({0: 0.1, 1: 0.4}, abs=0.05)
     assert feature_importance(spark, model).first() == ("signal", 1.0, 1)
 
 

@@ -61,6 +61,11 @@ def test_feature_importances_are_ranked_shares(stored, analysis, task):
     assert ranked.importance.sum() == pytest.approx(1)
 
 
+@pytest.mark.parametrize("name", ["churn_feature_importance", "delay_feature_importance"])
+def test_raw_exports_and_the_warehouse_give_the_same_forest(spark, stored, exports, name):
+    assert_rows(export_queries()[name](spark, exports), stored(name).itertuples(index=False))
+
+
 def test_the_delay_forest_beats_ranking_by_the_shortest_promise(stored, exports):
     features = defined_rows(exports, "delay_features")
     scores = stored("delay_scores").merge(features, on=["order_id", "is_late"])

@@ -93,6 +93,12 @@ def test_a_top_seller_needs_fifty_orders_and_a_second_review_adds_revenue(clean)
     assert_rows(sellers.seller_scorecard(*tables).select(*figures), once_each)
 
 
+def test_accounts_of_one_person_can_count_as_one_customer(clean):
+    orders = clean("orders", order("a", "c1"), order("b", "c2")).withColumn("person", F.lit("p"))
+    paid = paid_orders(orders, clean("payments", payment(1, "a"), payment(1, "b")), "person")
+    assert_rows(customers.customer_frequency_rank(paid), [("p", 2, 1)])
+
+
 def test_summed_scores_map_to_segments(spark):
     assert evaluate(spark, customers.score_to_segment("n"), zip([4, 5, 7, 10, 13]), "n int") == [
         "Lost Customers",

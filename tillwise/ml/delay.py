@@ -37,7 +37,9 @@ DELAY = Task(
 )
 
 FOREST = "Random Forest"
+# The statuses of an order that is still under way.
 OPEN_STATUSES = ("processing", "invoiced", "shipped")
+# The baseline rule expects a promise of at most this many days to be missed.
 SHORT_PROMISE_DAYS = 14
 
 

@@ -73,14 +73,15 @@ class Holdout:
         return feature_importance(self.scored.sparkSession, self.models[forest])
 
 
-def fit_holdout(examples: Examples, learners: Mapping[str, Learner]) -> Holdout:
-    """Fit the learners side by side on the training rows, and score every row once with each."""
-    task = examples.task
+def fit_on_training(examples: Examples, learner: Learner) -> PipelineModel | None:
+    """The learner's model of the training rows; None if a class is too small."""
+    return learner.fit(examples.training, examples.task) if examples.learnable else None
 
-    def fit(name: str) -> PipelineModel | None:
-        return learners[name].fit(examples.training, task) if examples.learnable else None
 
-    models = for_each(examples.rows.sparkSession, learners, fit)
+def fit_holdout(examples: Examples, learners: Mapping[str, Learner]) -> Holdout:
+    """Fit the learners side by side on the training rows, and score every row once with each."""
+    spark, task = examples.rows.sparkSession, examples.task
+    models = for_each(spark, learners, lambda name: fit_on_training(examples, learners[name]))
     scores = {name: score(model, examples.rows) for name, model in models.items()}
     columns = ("model", task.key, task.label, "split", "probability", "prediction")
     return Holdout(examples, models, materialize(union_labelled(scores, "model").select(*columns)))

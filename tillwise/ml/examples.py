@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators.ranking import ordinal_rank
 
+# The seed of every draw, the share of rows held out for testing, and the cross-validation folds.
 SEED = 42
 TEST_SHARE = 0.2
 FOLDS = 5

@@ -22,6 +22,8 @@ FEWEST_TASK_ROWS = 50_000
 FEWEST_FOREST_TASK_ROWS = 6_000
 # With more, a task's cached rows crowd its executor.
 MOST_TASK_ROWS = 500_000
+# The most that one task of a forest may spend on split statistics.
+FOREST_TASK_MEGABYTES = 64
 
 _BIN_PREFIX = "bin_of_"
 

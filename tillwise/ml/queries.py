@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.ml import churn, delay, demand, metrics
 from tillwise.ml.churn import CHURN, CHURN_WITHOUT_RECENCY
-from tillwise.ml.classifiers import logistic_weights
+from tillwise.ml.classifiers import Forest, logistic_weights
 from tillwise.ml.delay import DELAY
-from tillwise.ml.evaluation import Holdout, fit_holdout
+from tillwise.ml.evaluation import fit_holdout, fit_on_training
 from tillwise.ml.examples import Examples, Scaling, stratified_split
+from tillwise.ml.fitting import feature_importance
 from tillwise.plans.cleaning import categorize_products, cleaned
 from tillwise.plans.orders import paid_orders
 from tillwise.sources.exports import read_export
@@ -31,12 +32,8 @@ def _churn_examples(spark: SparkSession, folder: str) -> Examples:
     return stratified_split(churn_features(spark, folder), CHURN)
 
 
-def _fit_churn(examples: Examples, model: str) -> Holdout:
-    return fit_holdout(examples, {model: churn.LEARNERS[model]})
-
-
 def _churn_scores(examples: Examples, model: str) -> DataFrame:
-    holdout = _fit_churn(examples, model)
+    holdout = fit_holdout(examples, {model: churn.LEARNERS[model]})
     holdout.report_metrics()
     return holdout.scores(model)
 
@@ -97,7 +94,8 @@ def churn_logistic_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 def churn_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features ranked by how much the churn forest relies on them."""
-    return _fit_churn(_churn_examples(spark, folder), churn.FOREST).importance(churn.FOREST)
+    forest = fit_on_training(_churn_examples(spark, folder), churn.LEARNERS[churn.FOREST])
+    return feature_importance(spark, forest)
 
 
 def churn_cross_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +110,8 @@ def delay_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def delay_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features ranked by how much the late-delivery forest relies on them."""
-    return delay.delay_model(delay_features(spark, folder)).importance(delay.FOREST)
+    examples = stratified_split(delay_features(spark, folder), DELAY)
+    return feature_importance(spark, fit_on_training(examples, Forest()))
 
 
 def delay_risk_open_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.ml.examples import SEED
-from tillwise.ml.fitting import fit_stages
+from tillwise.ml.fitting import FOREST_TASK_MEGABYTES, fit_stages
 
 # A direction in which the standardised features vary less than this is taken for a dependency.
 _RANK_TOLERANCE = 1e-12
@@ -98,6 +98,7 @@ class RegressionForest:
             maxDepth=self.depth,
             maxBins=self.bins,
             featureSubsetStrategy="all",
+            maxMemoryInMB=FOREST_TASK_MEGABYTES,
             bootstrap=size >= _FEWEST_BOOTSTRAP_ROWS,
             seed=self.seed,
         )

@@ -23,14 +23,17 @@ FENCE_FACTOR = 1.5
 SKETCH_ACCURACY = 10_000
 
 
+def _by_value(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    values = df.select(*by, as_column(column).alias("value")).where("value IS NOT NULL")
+    return values.groupBy(*by, "value").agg(F.count("*").alias("rows"))
+
+
 def distribution(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct non-null ``value`` of the column.
 
     ``rows`` hold that value, ``rows_through`` hold it or a smaller one, of ``rows_total`` in all.
     """
-    values = df.select(*by, as_column(column).alias("value")).where("value IS NOT NULL")
-    counts = values.groupBy(*by, "value").agg(F.count("*").alias("rows"))
-    return running_totals(counts, ["value"], ["rows"], by)
+    return running_totals(_by_value(df, column, by), ["value"], ["rows"], by)
 
 
 def value_at(position: Column) -> Column:
@@ -49,6 +52,28 @@ def quantile(share: float) -> Column:
     return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
 
 
+def describe(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
+    """Per group: count, mean, population deviation, extremes and exact quartiles, from one scan."""
+    value, rows = F.col("value"), F.col("rows")
+    counts = _by_value(df, column, by).withColumn("amount", value * rows)
+    mean = F.col("amount_total").cast("double") / F.col("rows_total")
+    variance = F.sum(rows * (value - mean) ** 2) / F.sum(rows)
+    figures = {
+        "mean": F.max(mean),
+        "std": F.when(F.count("*") > 1, F.sqrt(variance)).otherwise(0),
+        "min": F.min(value),
+        "q1": quantile(0.25),
+        "median": quantile(0.5),
+        "q3": quantile(0.75),
+        "max": F.max(value),
+    }
+    return (
+        running_totals(counts, ["value"], ["rows", "amount"], by)
+        .groupBy(*by)
+        .agg(F.sum(rows).alias("count"), *(f.cast("double").alias(n) for n, f in figures.items()))
+    )
+
+
 def column_statistics(
     df: DataFrame, columns: Sequence[str], statistic: Column
 ) -> dict[str, object]:

@@ -17,7 +17,9 @@ from tillwise.operators.ranking import ordinal_rank
 from tillwise.runtime.scratch import materialize
 from tillwise.schemas import PURCHASED_AT
 
+# A customer has churned after more than this many days without a purchase.
 CHURN_DAYS = 180
+
 DAYS_PER_YEAR = 365
 RFM_LEVELS = 5
 
@@ -222,9 +224,7 @@ def customer_segment_matrix(paid: DataFrame, churn_days: int = CHURN_DAYS) -> Da
             F.count("*").alias("customers"),
             round_money(F.sum("spent")).alias("total_spent"),
             F.sum(churned).alias("churned_customers"),
-            round_money(F.sum(F.when(churned == 1, F.col("spent")).otherwise(0))).alias(
-                "churned_spent"
-            ),
+            round_money(F.sum(F.col("spent") * churned)).alias("churned_spent"),
             F.avg("predicted_clv").alias("avg_clv"),
         )
     )

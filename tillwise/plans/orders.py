@@ -35,10 +35,11 @@ def order_features(orders: DataFrame) -> DataFrame:
     )
 
 
-def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def paid_orders(orders: DataFrame, payments: DataFrame, customer: str = "customer_id") -> DataFrame:
     """One row per delivered order with payments: their number, sum (``paid``) and extremes.
 
-    Revenue and customer figures start here, and count orders without a distinct count.
+    Revenue and customer figures start here, and count orders without a distinct count. If one
+    person can have several accounts, name the orders' column that identifies the ``customer``.
     """
     totals = payments.groupBy("order_id").agg(
         F.count("*").alias("payments"),
@@ -46,7 +47,8 @@ def paid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.min("payment_value").alias("smallest_payment"),
         F.max("payment_value").alias("largest_payment"),
     )
-    delivered = orders.where(is_delivered()).select("order_id", "customer_id", PURCHASED_AT)
+    buyer = F.col(customer).alias("customer_id")
+    delivered = orders.where(is_delivered()).select("order_id", buyer, PURCHASED_AT)
     return delivered.join(totals, "order_id")
 
 
