@@ -19,13 +19,14 @@ hypothesis.settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone has daylight saving, which no result may depend on."""
+    """A session with daylight saving and Turkish case rules, which no result may depend on."""
     session = build_session(
         "tillwise-tests",
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
+            "spark.driver.extraJavaOptions": "-Duser.language=tr",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.helpers import evaluate
 from tests.marketplace import ODD_TIMES
 from tillwise.functions import arithmetic, columns, times
-from tillwise.functions.text import title_case
+from tillwise.functions.text import title_case, upper_case
 from tillwise.runtime.session import settings
 
 moments = st.datetimes(datetime(1, 1, 1), datetime(9999, 12, 31)).map(
@@ -27,6 +27,7 @@ def test_title_case_restarts_after_anything_but_a_letter(spark):
         "vila d'éxo-RUTA 2a": "Vila D'Éxo-Ruta 2A",
         "SÃO  TEÇO ": "São  Teço ",
         "sa\N{COMBINING TILDE}o": "Sa\N{COMBINING TILDE}O",
+        "içá PIAÇU": "Içá Piaçu",
         "Ⅷx": "ⅧX",
         "": "",
         None: None,
@@ -43,6 +44,10 @@ def test_title_case_capitalizes_each_run_of_letters(spark, texts):
     assert evaluate(spark, title_case("text"), zip(texts), "text string") == expected
 
 
+def test_upper_case_ignores_the_language_of_the_machine(spark):
+    assert evaluate(spark, upper_case("text"), zip(["içá", None]), "text string") == ["IÇÁ", None]
+
+
 def test_only_real_times_in_the_exact_layout_are_parsed(spark):
     parsed = evaluate(spark, times.parse_time("text"), zip(ODD_TIMES), "text string")
     assert parsed == [None] * (len(ODD_TIMES) - 1) + [datetime(2017, 10, 15, 0, 30)]

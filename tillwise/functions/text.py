@@ -8,8 +8,18 @@ from pyspark.sql import functions as F
 from tillwise.functions.columns import ColumnOrName
 
 
+def upper_case(text: ColumnOrName) -> Column:
+    """Upper case by Unicode's own rules. Without a collation, Spark follows the JVM's language."""
+    return F.upper(F.collate(text, "UNICODE")).cast("string")
+
+
+def lower_case(text: ColumnOrName) -> Column:
+    """Lower case by Unicode's own rules."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def _capitalize_letters(run: Column) -> Column:
-    capitalized = F.concat(F.initcap(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2))))
+    capitalized = F.concat(F.initcap(F.substring(run, 1, 1)), lower_case(F.substr(run, F.lit(2))))
     return F.when(run.rlike(r"^\p{L}"), capitalized).otherwise(run)
 
 

@@ -9,9 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwise.functions.text import title_case
+from tillwise.functions.text import title_case, upper_case
 from tillwise.functions.times import parse_time
 from tillwise.operators.dedup import dedup_by_key, dedup_rows
 from tillwise.operators.quantiles import fill_median
@@ -36,7 +35,7 @@ def clean_orders(raw: DataFrame) -> DataFrame:
 def _clean_addresses(raw: DataFrame, party: str) -> DataFrame:
     city, state = f"{party}_city", f"{party}_state"
     kept = dedup_by_key(raw, f"{party}_id")
-    return kept.withColumns({city: title_case(city), state: F.upper(state)})
+    return kept.withColumns({city: title_case(city), state: upper_case(state)})
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
