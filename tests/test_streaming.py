@@ -1,5 +1,6 @@
 """Streams end with the batch results, whatever the batch boundaries, stops and replays."""
 
+import os
 from datetime import date
 from decimal import Decimal
 
@@ -108,6 +109,16 @@ def test_a_running_stream_counts_a_payment_once_its_order_arrives(spark, tmp_pat
         running.stop()
 
 
+def test_a_file_that_was_written_years_ago_still_counts(spark, tmp_path):
+    job = job_in(spark, tmp_path)
+    inbox = deliver(tmp_path, "raw_payments", [("o", 1, "voucher", 1, Decimal(60))])
+    payments.start_payment_summary(job, inbox).awaitTermination()
+    deliver(tmp_path, "raw_payments", [("o", 2, "voucher", 1, Decimal(40))])
+    os.utime(f"{inbox}/2.parquet", (10**9, 10**9))
+    payments.start_payment_summary(job, inbox).awaitTermination()
+    assert_rows(job.warehouse.read(payments.SUMMARY_TABLE), [("o", 100, 1, 1)])
+
+
 def test_the_command_line_drains_an_inbox_and_leaves_the_session_as_it_was(spark, tmp_path):
     inbox = deliver(tmp_path, "raw_orders", [(1, "o", "c", "shipped", "2017-10-15 00:30:00")])
     job, settings = job_in(spark, tmp_path), spark.conf.getAll

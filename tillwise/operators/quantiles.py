@@ -46,9 +46,10 @@ def quantile(share: float) -> Column:
 
     Decimal and integer values are interpolated in decimals, so the result is exact.
     """
-    position = (F.col("rows_total") - 1) * F.lit(Decimal(str(share)))
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    weight = F.max(position % 1)
+    numerator, steps = Decimal(str(share)).as_integer_ratio()
+    position = (F.col("rows_total") - 1) * numerator
+    below, above = value_at(F.floor(position / steps)), value_at(F.ceil(position / steps))
+    weight = F.max(position % steps).cast("int") * (Decimal(1) / steps)
     return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
 
 
@@ -74,6 +75,10 @@ def describe(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     )
 
 
+def _number(column: str) -> Column:
+    return nan_to_null(as_column(column).cast("double"))
+
+
 def column_statistics(
     df: DataFrame, columns: Sequence[str], statistic: Column
 ) -> dict[str, object]:
@@ -81,7 +86,7 @@ def column_statistics(
 
     NaN counts as null, and a column without any value is left out.
     """
-    numbers = df.select(*(nan_to_null(as_column(c).cast("double")).alias(c) for c in columns))
+    numbers = df.select(*(_number(name).alias(name) for name in columns))
     spread = distribution(numbers.unpivot([], None, "column", "value"), "value", ["column"])
     return dict(spread.groupBy("column").agg(statistic).collect())
 
@@ -89,12 +94,8 @@ def column_statistics(
 def fill_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace null and NaN in each column by the exact median of its other values, as doubles."""
     medians = column_statistics(df, columns, quantile(0.5))
-    return df.withColumns(
-        {
-            name: F.coalesce(nan_to_null(as_column(name).cast("double")), F.lit(medians.get(name)))
-            for name in columns
-        }
-    )
+    filled = {name: F.coalesce(_number(name), F.lit(medians.get(name))) for name in columns}
+    return df.withColumns(filled)
 
 
 def bin_by_cuts(value: ColumnOrName, cuts: Sequence[float | Column]) -> Column:
@@ -118,10 +119,7 @@ def quantile_bins(df: DataFrame, columns: Mapping[str, str], bins: int) -> DataF
     edges = F.array(*(value_at(F.floor(last * cut / bins)) for cut in range(1, bins)))
     cuts = column_statistics(df, sorted(set(columns.values())), edges)
     return df.withColumns(
-        {
-            name: bin_by_cuts(nan_to_null(as_column(source).cast("double")), cuts.get(source, []))
-            for name, source in columns.items()
-        }
+        {new: bin_by_cuts(_number(name), cuts.get(name, [])) for new, name in columns.items()}
     )
 
 
@@ -149,7 +147,7 @@ def iqr_outliers(df: DataFrame, column: str, factor: float = FENCE_FACTOR) -> Da
     spread = distribution(df, column)
     fences = _fences(spread, factor)
     outside = F.when(outlier_side("value").isNotNull(), F.col("rows"))
-    outliers = F.coalesce(F.sum(outside), F.lit(0))
+    outliers = F.zeroifnull(F.sum(outside))
     return attach_scalar(spread, fences).agg(
         *(F.max(name).cast("double").alias(name) for name in fences.columns),
         outliers.alias("outliers"),

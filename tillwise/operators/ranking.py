@@ -76,7 +76,7 @@ def running_totals(
 
     within = Window.partitionBy("_piece").orderBy(*order)
     through = {
-        f"{name}_through": F.coalesce(f"{name}_through", F.lit(0)) + F.sum(name).over(within)
+        f"{name}_through": F.zeroifnull(f"{name}_through") + F.sum(name).over(within)
         for name in amounts
     }
     return ranged.join(offsets, "_piece").withColumns(through).drop("_piece")

@@ -47,7 +47,8 @@ class StreamJob:
 
     def read(self, inbox: str, schema: str) -> DataFrame:
         """The records of the Parquet files that appear in ``inbox``."""
-        reader = self.warehouse.spark.readStream.schema(schema)
+        # By default Spark ignores a file that was last changed a week before the newest one.
+        reader = self.warehouse.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(inbox)
