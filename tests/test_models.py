@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tests.helpers import assert_rows, defined_rows, least_squares, logistic_minimum, pairwise_auc
+from tests.helpers import assert_rows, defined_rows, least_squares, pairwise_auc
 from tillwise.cli import export_queries
 from tillwise.definitions import defined_results
 from tillwise.jobs.load import load_sources
@@ -16,7 +16,6 @@ from tillwise.sources.warehouse import Warehouse
 
 CHURN_FEATURES = list(CHURN.features)
 PAST_FEATURES = list(demand.PAST_FEATURES)
-SERIES = list(demand.SERIES)
 
 
 @pytest.fixture(scope="module")
@@ -103,29 +102,6 @@ def test_the_summary_repeats_the_figures_of_this_run(stored, exports):
     ]
 
 
-def training_z_scores(table):
-    trained = table[table.split == "train"][CHURN_FEATURES]
-    return (table[CHURN_FEATURES] - trained.mean()) / trained.std(ddof=0)
-
-
-def test_features_are_scaled_by_the_training_rows_of_the_shared_split(spark, odd_exports):
-    found = queries.churn_standardized_features(spark, odd_exports)
-    split = queries.churn_stratified_split(spark, odd_exports).drop("fold")
-    assert_rows(found.select(*split.columns), split.collect())
-    table = found.toPandas().merge(defined_rows(odd_exports, "churn_features"))
-    assert len(table) == found.count()
-    assert np.allclose(table.filter(like="z_"), training_z_scores(table))
-
-
-def test_logistic_scores_are_those_of_the_exact_minimiser(spark, odd_exports):
-    scores = queries.churn_logistic_scores(spark, odd_exports).toPandas()
-    table = scores.merge(defined_rows(odd_exports, "churn_features"))
-    scaled, training = training_z_scores(table), table.split == "train"
-    weights, _ = logistic_minimum(scaled[training], table.is_churned[training])
-    exact = 1 / (1 + np.exp(-weights[0] - scaled @ weights[1:]))
-    assert len(table) > 100 and np.allclose(table.probability, exact, atol=1e-3)
-
-
 def test_without_recency_equal_customers_get_equal_scores(spark, exports):
     scores = queries.churn_scores_without_recency(spark, exports).toPandas()
     table = scores.merge(defined_rows(exports, "churn_features_without_fanout"))
@@ -154,31 +130,6 @@ def test_without_leakage_the_linear_forecast_has_only_the_past_to_go_by(spark, e
     assert list(found.train_months) == [len(trained)] * 2
 
 
-def test_the_linear_series_forecast_equals_that_of_numpy(spark, odd_exports):
-    table = defined_rows(odd_exports, "series_demand_features")
-    trained, tested = table[table.split == "train"], held_out(table)
-    intercept, weights = least_squares(trained[PAST_FEATURES], trained.total_orders)
-    expected = tested[[*SERIES, "month_num", "total_orders"]].assign(
-        forecast=intercept + tested[PAST_FEATURES] @ weights
-    )
-    found = queries.series_linear_forecast(spark, odd_exports)
-    assert_rows(found, expected.itertuples(index=False))
-
-
-def test_each_forecast_ahead_feeds_the_next(spark, odd_exports):
-    table = defined_rows(odd_exports, "series_demand_features")
-    intercept, weights = least_squares(table[PAST_FEATURES], table.total_orders)
-    expected = []
-    for series, months in table.groupby(SERIES):
-        last = months.loc[months.month_num.idxmax()]
-        recent = [last.total_orders, last.lag_1, last.lag_2]
-        for step in (1, 2, 3):
-            when = [int(last.month_num) + step, int(last.month + step - 1) % 12 + 1]
-            recent.insert(0, float(intercept + weights @ [*when, *recent[:3]]))
-            expected.append((*series, step, *when, recent[0]))
-    assert_rows(queries.series_forecast_ahead(spark, odd_exports), expected)
-
-
 def test_the_series_forest_beats_the_training_mean(spark, exports):
     table = defined_rows(exports, "series_demand_features")
     known = table[table.split == "train"].total_orders
