@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",
-            "spark.driver.extraJavaOptions": "-Duser.language=tr",
+            "spark.driver.extraJavaOptions": "-Duser.language=tr -XX:+UseParallelGC -Xms3g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
