@@ -69,7 +69,7 @@ def test_every_learner_finds_the_signal(examples):
     assert_rows(curve_ends, [(name, 1.0) for name in LEARNERS])
 
 
-def test_no_model_sees_the_rows_it_is_judged_on(examples):
+def test_no_model_sees_the_rows_it_is_tested_on(examples):
     seen = []
 
     class Recording(Forest):

@@ -26,7 +26,7 @@ def defined(odd_exports):
 
 @pytest.fixture
 def small_ensembles(monkeypatch):
-    """For queries that fit many models. The full sizes are judged on the sample marketplace."""
+    """For queries that fit many models. The full sizes are tested on the sample marketplace."""
     monkeypatch.setitem(churn.LEARNERS, churn.FOREST, Forest(trees=10))
     monkeypatch.setitem(churn.LEARNERS, churn.BOOSTING, Boosting(trees=3))
 

@@ -77,7 +77,7 @@ def demand_analysis(
 def delay_analysis(
     spark: SparkSession, warehouse_folder: str, reports_folder: str, forest: Forest = Forest()
 ) -> Results:
-    """Fit the late-delivery forest, score every delivered order and judge the test rows."""
+    """Fit the late-delivery forest, score every delivered order and evaluate the test rows."""
     (orders,) = read_star(Warehouse(spark, warehouse_folder), "orders")
     holdout = delay.delay_model(delay.delay_features(orders), forest)
     reports = {

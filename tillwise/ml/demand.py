@@ -143,7 +143,7 @@ def series_demand_features(
     return _with_history(demand, "prior_mean_3", leakage=False, by=SERIES)
 
 
-def _judged(forecasts: DataFrame, title: str) -> DataFrame:
+def _evaluated(forecasts: DataFrame, title: str) -> DataFrame:
     made = forecasts.select(*SERIES, "month_num", TARGET, "forecast").dropna(subset="forecast")
     report(title, regression_metrics(made, TARGET, "forecast"))
     return made
@@ -153,7 +153,7 @@ def series_linear_forecast(features: DataFrame) -> DataFrame:
     """Forecast every series' held-out months with one linear model, and log its errors."""
     rows = materialize(features)
     forecasts = _linear_forecast(rows.where(_TRAIN), rows.where(_TEST), PAST_FEATURES)
-    return _judged(forecasts, "linear series forecast")
+    return _evaluated(forecasts, "linear series forecast")
 
 
 def series_forest_forecast(
@@ -163,7 +163,7 @@ def series_forest_forecast(
     rows = materialize(features)
     inputs = (*PAST_FEATURES, "prior_mean_3")
     forecasts = _forest_forecast(rows.where(_TRAIN), rows.where(_TEST), inputs, forest)
-    return _judged(forecasts, "forest series forecast")
+    return _evaluated(forecasts, "forest series forecast")
 
 
 def series_forecast_ahead(features: DataFrame, steps: int = 3) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Judging classifiers on rows they have not seen: one holdout, or every fold in turn."""
+"""Testing classifiers on rows they have not seen: one holdout, or every fold in turn."""
 
 from __future__ import annotations
 
@@ -55,8 +55,8 @@ class Holdout:
         counts = metrics.outcome_counts(self.tested, label, "prediction", ["model"])
         areas = metrics.roc_auc(self.tested, label, "probability", ["model"])
         figures = counts.join(areas.select("model", "auc"), "model")
-        judged = metrics.mark_best(figures, F.desc("auc"), list(self.models))
-        return report(f"{label} on test rows", judged)
+        marked = metrics.mark_best(figures, F.desc("auc"), list(self.models))
+        return report(f"{label} on test rows", marked)
 
     def roc_curves(self) -> DataFrame:
         """Each model's ROC curve on the test rows."""

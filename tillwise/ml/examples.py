@@ -41,7 +41,7 @@ class Examples:
 
     @property
     def learnable(self) -> bool:
-        """Whether both classes are large enough to fit and judge a classifier."""
+        """Whether both classes are large enough to fit and test a classifier."""
         return min(self.class_sizes) >= max(MIN_CLASS_SIZE, self.folds)
 
     @property
