@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -34,3 +34,11 @@ def label_by_floor(score: Column, floors: Sequence[tuple[float, str]], below: st
     """The label of the highest floor that the score reaches, or ``below``; null stays null."""
     reached = [F.when(score >= floor, label) for floor, label in sorted(floors, reverse=True)]
     return F.coalesce(*reached, F.when(score.isNotNull(), below))
+
+
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a working column that clashes with none of the frame's, in any case."""
+    taken, name = {column.lower() for column in df.columns}, f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name

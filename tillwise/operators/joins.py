@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.columns import as_column, quoted
 from tillwise.runtime.figures import small_frame
+from tillwise.runtime.session import shuffle_partitions
 
 # A key is hot if it would fill over half of an average join task. It is then cut into slices.
 SLICES_PER_TASK = 8
@@ -95,7 +96,7 @@ def _hot_keys(df: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame |
     There are fewer than two hot keys per shuffle partition, whatever the size of the data.
     """
     spark = df.sparkSession
-    all_slices = SLICES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    all_slices = SLICES_PER_TASK * shuffle_partitions(spark)
     counts = _probe_counts(df, key, spread_by)
     per_slice = counts.agg(F.greatest(F.sum("count") / all_slices, F.lit(_FEWEST_SLICE_PROBES)))
     sliced = counts.select("_hot_key", F.ceil(F.col("count") / per_slice.scalar()).alias("_slices"))
