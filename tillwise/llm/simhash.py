@@ -162,7 +162,9 @@ def _links(meetings: pa.RecordBatch, max_distance: int) -> Iterator[np.ndarray]:
         residents, visitors = residents.values.to_numpy(), visitors.values.to_numpy()
         step = max(1, _COMPARISONS_AT_A_TIME // len(visitors))
         for start in range(0, len(residents), step):
-            distances = np.bitwise_count(residents[start : start + step, None] ^ visitors)
+            differing = residents[start : start + step, None] ^ visitors
+            # Of a signed number, numpy would count the bits of the absolute value.
+            distances = np.bitwise_count(differing.view(np.uint64))
             left, right = np.nonzero((distances > 0) & (distances <= max_distance))
             if len(left):
                 yield np.stack([residents[start + left], visitors[right]])
