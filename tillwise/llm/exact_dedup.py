@@ -152,7 +152,7 @@ class TextIndex:
         lower = bytes_udf(self.spark, lambda batch: [text.lower() for text in batch], "binary")
         lowered = texts.withColumn("text", lower("text"))
         compared = join_to_one(lowered, materialize(chained), "text", ["row"])
-        return matched.unionByName(self._keyed(compared))
+        return matched.unionByName(self._keyed(compared).drop("text"))
 
     def _keyed(self, texts: DataFrame) -> DataFrame:
         digest = bytes_udf(self.spark, lambda batch: [_digest(t.lower()) for t in batch], "binary")
