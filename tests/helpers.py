@@ -112,7 +112,7 @@ def logistic_minimum(features, labels):
     penalty = np.diag([0.0] + [1.0] * (design.shape[1] - 1))
     weights = np.zeros(design.shape[1])
     for _ in range(50):
-        chance = 1 / (1 + np.exp(-design @ weights))
+        chance = np.exp(-np.logaddexp(0, -design @ weights))
         curvature = design.T * (chance * (1 - chance)) @ design + penalty
         weights -= np.linalg.solve(curvature, design.T @ (chance - labels) + penalty @ weights)
     margins = design @ weights

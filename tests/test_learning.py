@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, least_squares, logistic_minimum
 from tillwise.ml.classifiers import Boosting, Forest, Logistic, logistic_weights, score
 from tillwise.ml.evaluation import cross_validate, fit_holdout
-from tillwise.ml.examples import Scaling, Task, stratified_split
+from tillwise.ml.examples import Scaling, Task, class_sizes, stratified_sample, stratified_split
 from tillwise.ml.fitting import feature_importance
+from tillwise.ml.logistic import ConvergenceError
 from tillwise.ml.regressors import RegressionForest, fit_least_squares
 from tillwise.runtime.figures import small_frame
 
@@ -115,12 +116,33 @@ def test_a_forest_does_not_depend_on_the_order_of_its_rows(rows):
     assert_rows(score(first, rows), score(second, rows).collect())
 
 
-@pytest.mark.parametrize("binned_from", [0, 10**9], ids=["bin counts", "single rows"])
-def test_a_forest_learns_the_true_rates_of_a_rare_outcome(spark, binned_from):
+def test_a_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
+    rows = spark.range(30_000).selectExpr("id", "hash(id) AS signal", "abs(hash(id, 1)) % 2 AS y")
+    sums = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        model = Forest(trees=3, depth=4).fit(rows, replace(TASK, features=("signal",)))
+        sums.append(score(model, rows).selectExpr("sum(hash(id, probability))").first())
+    assert sums[0] == sums[1]
+
+
+def test_a_bound_on_labelled_rows_keeps_class_shares_and_scores_every_row(rows, examples):
+    drawn, size = stratified_sample(rows, TASK, 200)
+    ones = round(200 * examples.class_sizes[1] / 603)
+    assert (size, class_sizes(drawn, "y")) == (200, (200 - ones, ones))
+
+    bounded = {name: replace(LEARNERS[name], max_rows=200) for name in ("forest", "boosting")}
+    holdout = fit_holdout(examples, bounded)
+    assert holdout.scored.count() == 2 * 603
+    assert (holdout.report_metrics().toPandas()[["accuracy", "auc"]] > 0.95).all(axis=None)
+
+
+@pytest.mark.parametrize("max_rows", [8_000, 10**9], ids=["a sample", "all rows"])
+def test_a_forest_learns_the_true_rates_of_a_rare_outcome(spark, max_rows):
     rows = spark.range(40_000).selectExpr(
         "id", "id % 2 AS signal", "int(id DIV 2 % 10 < 1 + 3 * signal) AS y"
     )
-    model = Forest(trees=30, binned_from=binned_from).fit(rows, replace(TASK, features=("signal",)))
+    model = Forest(trees=30, max_rows=max_rows).fit(rows, replace(TASK, features=("signal",)))
     chances = dict(score(model, rows).select("signal", "probability").distinct().collect())
     assert chances == pytest.approx({0: 0.1, 1: 0.4}, abs=0.05)
     assert feature_importance(spark, model).first() == ("signal", 1.0, 1)
@@ -143,6 +165,17 @@ def test_logistic_weights_reach_the_minimum_that_newtons_method_finds(rows):
     assert np.allclose(terms.objective, objective, rtol=1e-6)
 
 
+def test_the_unscaled_logistic_fit_converges_or_says_so(rows):
+    wide = rows.withColumn("signal", F.col("signal") * 150 + 300)
+    table = score(Logistic(scaled=False).fit(wide, TASK), wide).toPandas()
+    features = table[list(TASK.features)].to_numpy()
+    (intercept, *weights), _ = logistic_minimum(features, table.y)
+    exact = np.exp(-np.logaddexp(0, -intercept - features @ weights))
+    assert np.allclose(table.probability, exact, atol=1e-4)
+    with pytest.raises(ConvergenceError):
+        Logistic(scaled=False, max_iterations=2).fit(wide, TASK)
+
+
 def regression_cases():
     rng = np.random.default_rng(7)
     a, b, c, noise = rng.normal(size=(4, 40))
@@ -166,8 +199,9 @@ def test_least_squares_gives_the_best_fit_with_the_smallest_weights(spark, case)
     assert np.allclose(found, [intercept, *weights], atol=1e-12)
 
 
-@pytest.mark.parametrize("size", [1, 3, 12])
+@pytest.mark.parametrize("size", [1, 3, 11])
 def test_a_regression_forest_on_few_rows_stays_within_their_range(spark, size):
     df = spark.range(size).selectExpr("id", "1000 + id % 2 AS y")
-    forecasts = RegressionForest().fit(df, ["id"], "y").transform(df)
-    assert forecasts.where("prediction NOT BETWEEN 1000 AND 1001").isEmpty()
+    model = RegressionForest().fit(df, ["id"], "y")
+    assert model.transform(df).where("prediction NOT BETWEEN 1000 AND 1001").isEmpty()
+    assert size == 1 or len({tree.numNodes for tree in model.stages[1].trees}) > 1

@@ -75,7 +75,10 @@ def demand_analysis(
 
 
 def delay_analysis(
-    spark: SparkSession, warehouse_folder: str, reports_folder: str, forest: Forest = Forest()
+    spark: SparkSession,
+    warehouse_folder: str,
+    reports_folder: str,
+    forest: Forest = delay.DELAY_FOREST,
 ) -> Results:
     """Fit the late-delivery forest, score every delivered order and evaluate the test rows."""
     (orders,) = read_star(Warehouse(spark, warehouse_folder), "orders")

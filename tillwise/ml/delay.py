@@ -37,6 +37,8 @@ DELAY = Task(
 )
 
 FOREST = "Random Forest"
+# Lateness is noisy: trees of depth 10 take twice as long and rank held-out orders no better.
+DELAY_FOREST = Forest(depth=8)
 # The statuses of an order that is still under way.
 OPEN_STATUSES = ("processing", "invoiced", "shipped")
 # The baseline rule expects a promise of at most this many days to be missed.
@@ -62,12 +64,12 @@ def delay_features(orders: DataFrame) -> DataFrame:
     )
 
 
-def delay_model(features: DataFrame, forest: Forest = Forest()) -> Holdout:
+def delay_model(features: DataFrame, forest: Forest = DELAY_FOREST) -> Holdout:
     """Fit the forest on a stratified training split, and score every order."""
     return fit_holdout(stratified_split(features, DELAY), {FOREST: forest})
 
 
-def delay_risk_open_orders(orders: DataFrame, forest: Forest = Forest()) -> DataFrame:
+def delay_risk_open_orders(orders: DataFrame, forest: Forest = DELAY_FOREST) -> DataFrame:
     """The chance of lateness of each order under way, by a forest fitted on all delivered ones."""
     is_open = F.col("order_status").isin(*OPEN_STATUSES)
     featured = _with_features(orders.where(is_delivered() | is_open))

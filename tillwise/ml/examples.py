@@ -79,6 +79,25 @@ def stratified_split(
     return Examples(task, assigned.drop("_drawn"), (zeros, ones), folds)
 
 
+def stratified_sample(
+    df: DataFrame, task: Task, max_rows: int, seed: int = SEED
+) -> tuple[DataFrame, int]:
+    """At most ``max_rows`` rows with the class shares of all, and their number.
+
+    Each class gives the rows with the lowest seeded hash of their key, and at least one. The hash
+    is independent of that of ``stratified_split``.
+    """
+    zeros, ones = class_sizes(df, task.label)
+    if zeros + ones <= max_rows:
+        return df, zeros + ones
+    share = round(max_rows * ones / (zeros + ones))
+    taken_ones = min(max(share, min(ones, 1)), max_rows - min(zeros, 1))
+    last = F.when(F.col(task.label) == 0, max_rows - taken_ones).otherwise(zeros + taken_ones)
+    draw = F.xxhash64(F.lit("sample"), F.lit(seed), task.key)
+    ranked = ordinal_rank(df, [task.label, draw, task.key], "_drawn")
+    return ranked.where(F.col("_drawn") <= last).drop("_drawn"), max_rows
+
+
 @dataclass(frozen=True)
 class Scaling:
     """Z-scores by each feature's mean and population deviation; a constant feature scales by 1.

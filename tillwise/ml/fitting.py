@@ -6,13 +6,11 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.feature import QuantileDiscretizer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillwise.ml.examples import Task
 from tillwise.runtime.figures import small_frame
-from tillwise.runtime.scratch import checkpoint, materialize
+from tillwise.runtime.scratch import checkpoint
 
 IMPORTANCE_SCHEMA = "feature string, importance double, importance_rank int"
 
@@ -20,13 +18,13 @@ IMPORTANCE_SCHEMA = "feature string, importance double, importance_rank int"
 # unless it is a forest, which takes every row through all its trees in each pass.
 FEWEST_TASK_ROWS = 50_000
 FEWEST_FOREST_TASK_ROWS = 6_000
-# With more, a task's cached rows crowd its executor.
+# Beyond this many tasks of that size, the tasks grow instead.
+SMALL_TASKS = 64
+# With more rows, a task's cached rows crowd its executor.
 MOST_TASK_ROWS = 500_000
 # The most that one task of a forest may spend on split statistics.
 FOREST_TASK_MEGABYTES = 64
 
-_BIN_PREFIX = "bin_of_"
-
 
 def fit_stages(
     estimator: Estimator, rows: DataFrame, features: Sequence[str], size: int
@@ -34,42 +32,23 @@ def fit_stages(
     """Fit on the ``size`` rows, and return the stages that assemble the features and predict.
 
     Forests draw their samples by partition and position. The rows are therefore placed and sorted
-    by their own content, which should include a key, so that equal data gives an equal model.
-    The checkpoint lets a fit that loses an executor continue without redoing that.
+    by their own content, which should include a key, in partitions whose number follows from the
+    rows alone. Equal data then gives an equal model on any cluster. The checkpoint lets a fit that
+    loses an executor continue without redoing that.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     fewest = FEWEST_FOREST_TASK_ROWS if estimator.hasParam("numTrees") else FEWEST_TASK_ROWS
-    tasks = max(1, min(cores, size // fewest), math.ceil(size / MOST_TASK_ROWS))
+    tasks = max(1, min(SMALL_TASKS, size // fewest), math.ceil(size / MOST_TASK_ROWS))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     placed = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
     return [assembler, estimator.fit(checkpoint(assembler.transform(placed).drop(*features)))]
 
 
-def fit_on_bin_counts(
-    trees: Estimator, rows: DataFrame, task: Task, parts: int = 1
-) -> PipelineModel:
-    """Fit a tree model on weighted counts of the rows, which bounds its passes at any data size.
-
-    Trees see a feature only as one of a few quantile bins. Rows that share all their bins and their
-    label are therefore counted in one pass, and learned as at most ``parts`` weighted rows.
-    """
-    binned = [_BIN_PREFIX + name for name in task.features]
-    binning = QuantileDiscretizer(
-        inputCols=list(task.features), outputCols=binned, numBuckets=trees.getMaxBins()
-    ).fit(rows)
-    part = F.pmod(F.xxhash64(task.key), F.lit(parts)).alias("part")
-    counts = materialize(binning.transform(rows).groupBy(task.label, *binned, part).count())
-    stages = fit_stages(trees.setWeightCol("count"), counts, binned, counts.count())
-    return PipelineModel([binning, *stages])
-
-
 def feature_importance(spark: SparkSession, forest: PipelineModel | None) -> DataFrame:
     """Each feature's share of a forest's impurity decrease, ranked; no rows without a forest."""
     shares = []
     if forest is not None:
         *_, assembler, trees = forest.stages
-        names = [name.removeprefix(_BIN_PREFIX) for name in assembler.getInputCols()]
-        shares = zip(names, trees.featureImportances.toArray().tolist())
+        shares = zip(assembler.getInputCols(), trees.featureImportances.toArray().tolist())
     ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
     rows = [(*share, rank) for rank, share in enumerate(ranked, 1)]
     return small_frame(spark, rows, IMPORTANCE_SCHEMA)

@@ -8,6 +8,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +19,6 @@ from tillwise.ml.fitting import FOREST_TASK_MEGABYTES, fit_stages
 # A direction in which the standardised features vary less than this is taken for a dependency.
 _RANK_TOLERANCE = 1e-12
 
-# MLlib draws each row's multiplicity on its own. From a handful of rows a tree may then draw none
-# and predict 0, so below this size every tree sees every row.
-_FEWEST_BOOTSTRAP_ROWS = 12
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -85,21 +82,32 @@ class RegressionForest:
     """A random forest of regression trees; every split may choose any feature."""
 
     trees: int = 100
-    depth: int = 8
+    depth: int = 10
     bins: int = 128
     seed: int = SEED
 
     def fit(self, rows: DataFrame, features: Sequence[str], target: str) -> PipelineModel | None:
-        """A model that adds a ``prediction`` of the target; None without rows."""
-        size = rows.count()
+        """A model that adds a ``prediction`` within the range of the target; None without rows.
+
+        MLlib draws each row's multiplicity on its own, so from a handful of rows a tree may draw
+        none and predict 0. The trees therefore learn the distance from a typical value.
+        """
+        # A whole number, so that sums of whole targets stay exact in any order.
+        typical = F.least(F.greatest(F.round(F.avg(target)), F.min(target)), F.max(target))
+        size, centre = rows.agg(F.count("*"), typical.cast("double")).first()
+        if not size:
+            return None
         estimator = RandomForestRegressor(
             labelCol=target,
+            predictionCol="distance",
             numTrees=self.trees,
             maxDepth=self.depth,
             maxBins=self.bins,
             featureSubsetStrategy="all",
             maxMemoryInMB=FOREST_TASK_MEGABYTES,
-            bootstrap=size >= _FEWEST_BOOTSTRAP_ROWS,
             seed=self.seed,
         )
-        return PipelineModel(fit_stages(estimator, rows, features, size)) if size else None
+        centred = rows.withColumn(target, F.col(target) - centre)
+        restore = f"SELECT * EXCEPT (distance), distance + {centre!r}D AS prediction FROM __THIS__"
+        stages = fit_stages(estimator, centred, features, size)
+        return PipelineModel([*stages, SQLTransformer(statement=restore)])
