@@ -23,6 +23,10 @@ def test_cleaning_on_the_fly_reads_only_what_a_report_needs(spark, exports):
     assert "review_comment_message" not in physical_plan(queries.top_sellers(spark, exports))
 
 
+def test_the_executive_summary_scans_each_of_its_five_tables_once(spark, exports):
+    assert physical_plan(queries.executive_summary(spark, exports)).count(") Scan parquet") == 5
+
+
 def test_repeated_ids_are_dropped_before_the_shuffle(spark, exports):
     plan = physical_plan(queries.clean_orders(spark, exports))
     assert "row_number(), 1, Partial" in plan

@@ -75,7 +75,7 @@ def business_report(spark: SparkSession, warehouse_folder: str, reports_folder:
         "business_overview": lambda: sales.business_overview(paid),
         "monthly_revenue": lambda: sales.monthly_revenue(paid),
         "executive_summary": lambda: executive_summary(
-            orders, customers, sellers, payments, reviews, master
+            orders, customers, sellers, payments, reviews
         ),
         "order_status_mix": lambda: delivery.order_status_mix(orders),
         "late_delivery_rate": lambda: delivery.late_delivery_rate(master),

@@ -52,7 +52,7 @@ def paid_orders(orders: DataFrame, payments: DataFrame, customer: str = "custome
     return delivered.join(totals, "order_id")
 
 
-def with_review_totals(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def with_review_totals(orders: DataFrame, reviews: DataFrame, how: str = "left") -> DataFrame:
     """Add each order's ``scores`` and ``score_sum``, null without reviews, and ``review_rows``.
 
     ``review_rows`` is how often a left join to the reviews would repeat the order. Weighting by
@@ -63,7 +63,7 @@ def with_review_totals(orders: DataFrame, reviews: DataFrame) -> DataFrame:
         F.count("review_score").alias("scores"),
         F.sum("review_score").alias("score_sum"),
     )
-    return orders.join(totals, "order_id", "left").fillna({"review_rows": 1})
+    return orders.join(totals, "order_id", how).fillna({"review_rows": 1})
 
 
 def order_categories(items: DataFrame, products: DataFrame) -> DataFrame:

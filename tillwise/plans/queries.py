@@ -257,7 +257,7 @@ def peak_shopping_time(spark: SparkSession, folder: str) -> DataFrame:
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures of the business in one row."""
     tables = cleaned(spark, folder, "orders", "customers", "sellers", "payments", "reviews")
-    return summary.executive_summary(*tables, _reviewed_orders(spark, folder))
+    return summary.executive_summary(*tables)
 
 
 def customer_frequency_rank(spark: SparkSession, folder: str) -> DataFrame:

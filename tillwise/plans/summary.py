@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.arithmetic import round_money, rounded_mean
+from tillwise.functions.arithmetic import percentage, round_money, rounded_ratio
+from tillwise.functions.times import weekday_name
 from tillwise.operators.combine import side_by_side
-from tillwise.plans.delivery import late_delivery_rate
-from tillwise.plans.orders import is_delivered
-from tillwise.plans.shopping import peak_shopping_time
+from tillwise.plans.orders import is_delivered, is_late, with_review_totals
+from tillwise.schemas import PURCHASED_AT
 
 
 def executive_summary(
@@ -18,19 +18,47 @@ def executive_summary(
     sellers: DataFrame,
     payments: DataFrame,
     reviews: DataFrame,
-    master: DataFrame,
 ) -> DataFrame:
     """One row: revenue, orders, customers, sellers, review score, late rate and peak time.
 
     Revenue covers all payments, whatever became of their order, so it exceeds that of
-    ``business_overview``. Orders are the delivered ones, paid or not.
+    ``business_overview``. Orders are the delivered ones, paid or not. Each table is read once.
     """
     return side_by_side(
         payments.agg(round_money(F.sum("payment_value")).alias("total_revenue")),
-        orders.where(is_delivered()).agg(F.count("order_id").alias("total_orders")),
         customers.agg(F.count("customer_id").alias("total_customers")),
         sellers.agg(F.count("seller_id").alias("total_sellers")),
-        reviews.agg(rounded_mean("review_score").alias("avg_review_score")),
-        late_delivery_rate(master).select("late_pct"),
-        peak_shopping_time(orders).select("peak_hour", "peak_day"),
+        _order_figures(orders, reviews),
+    ).select(
+        *("total_revenue", "total_orders", "total_customers", "total_sellers"),
+        *("avg_review_score", "late_pct", "peak_hour", "peak_day"),
+    )
+
+
+def _order_figures(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The figures of orders and reviews, from their sums for each hour of the week."""
+    weight = F.when(is_delivered(), F.col("review_rows"))
+    hours = (
+        with_review_totals(orders, reviews, "full")
+        .groupBy(F.hour(PURCHASED_AT).alias("hour"), F.weekday(PURCHASED_AT).alias("day"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count_if(is_delivered() & F.isnotnull("order_id")).alias("delivered"),
+            F.sum(weight).alias("weight"),
+            F.sum(weight * is_late()).alias("late"),
+            F.sum("score_sum").alias("score_sum"),
+            F.sum("scores").alias("scores"),
+        )
+    )
+
+    def merit(part: str) -> Column:
+        in_part = F.sum("orders").over(Window.partitionBy(part))
+        return F.when(F.isnotnull(part), F.struct(in_part, -F.col(part)))
+
+    return hours.withColumns({"hour_merit": merit("hour"), "day_merit": merit("day")}).agg(
+        F.zeroifnull(F.sum("delivered")).alias("total_orders"),
+        rounded_ratio(F.sum("score_sum"), F.sum("scores")).alias("avg_review_score"),
+        percentage(F.sum("late"), F.sum("weight")).alias("late_pct"),
+        F.max_by("hour", "hour_merit").alias("peak_hour"),
+        weekday_name(F.max_by("day", "day_merit")).alias("peak_day"),
     )
