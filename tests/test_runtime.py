@@ -1,6 +1,8 @@
 """Shared storage, concurrent jobs and logged figures."""
 
 import logging
+import sys
+import zipfile
 from types import SimpleNamespace
 
 import pytest
@@ -8,16 +10,18 @@ import pytest
 from tests.helpers import assert_rows
 from tillwise.runtime.figures import report
 from tillwise.runtime.scratch import materialize, scratch_folder, shared_folder
+from tillwise.runtime.session import settings, shuffle_partitions
 from tillwise.runtime.threads import for_each, together
+from tillwise.runtime.workers import ship_package
 
 
-def session_on(master, settings):
+def session_on(master, conf):
     """Stands in for a session, since a test cannot start a cluster."""
     chosen = []
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
     )
-    return SimpleNamespace(conf=settings, sparkContext=context), chosen
+    return SimpleNamespace(conf=conf, sparkContext=context), chosen
 
 
 def test_the_folder_that_the_cluster_names_is_used():
@@ -58,3 +62,18 @@ def test_reported_figures_are_logged_and_returned(spark, caplog):
     with caplog.at_level(logging.INFO, "tillwise"):
         assert_rows(report("sizes", spark.range(2)), [(0,), (1,)])
     assert caplog.messages == ["sizes: id=0", "sizes: id=1"]
+
+
+def test_the_initial_partitions_of_adaptive_execution_take_precedence(spark):
+    assert shuffle_partitions(spark) == 8
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "4000"}):
+        assert shuffle_partitions(spark) == 4000
+
+
+def test_workers_get_the_package_on_their_path(spark):
+    def shipped(_):
+        archives = [zipfile.ZipFile(path) for path in sys.path if "/package-" in path]
+        return any("tillwise/schemas.py" in archive.namelist() for archive in archives)
+
+    ship_package(spark)
+    assert spark.sparkContext.parallelize([0], 1).map(shipped).collect() == [True]

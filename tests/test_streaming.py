@@ -45,10 +45,10 @@ def third(rows, part):
     return rows[len(rows) * part // 3 : len(rows) * (part + 1) // 3]
 
 
-def stream_in_thirds(spark, folder, start, *exports):
+def stream_in_thirds(spark, folder, start, *exports, parts=(0, 1, 2)):
     """Deliver the odd marketplace in three parts, with a restart after each and one crash."""
     job = job_in(spark, folder)
-    for part in range(3):
+    for part in parts:
         inboxes = [deliver(folder, export, third(RECORDS[export], part)) for export in exports]
         if part == 1:
             with pytest.raises(StreamingQueryException, match="InterruptedError"):
@@ -83,6 +83,25 @@ def test_daily_counts_take_each_order_once(spark, tmp_path, odd_exports):
         orders.start_daily_orders(StreamJob(stored, str(tmp_path / "new")), "inbox")
 
 
+def test_daily_counts_are_right_when_files_come_in_reverse(spark, tmp_path, odd_exports):
+    start = orders.start_daily_orders_unordered
+    stored = stream_in_thirds(spark, tmp_path, start, "raw_orders", parts=(2, 1, 0))
+    assert_matches_sql(stored.read(orders.DAILY_TABLE), odd_exports, definition("daily_orders"))
+
+
+def test_an_earlier_record_retracts_a_later_one_and_empties_its_day(spark, tmp_path):
+    job = job_in(spark, tmp_path, state_partitions=2)
+    steps = [
+        ((9, None, "c", "delivered", "2018-03-02 10:00:00"), [(date(2018, 3, 2), 1, 1, 0)]),
+        ((5, None, "c", "shipped", "2018-03-01 10:00:00"), [(date(2018, 3, 1), 1, 0, 0)]),
+        ((1, None, "c", "created", "pending"), []),
+    ]
+    for record, expected in steps:
+        inbox = deliver(tmp_path, "raw_orders", [record])
+        orders.start_daily_orders_unordered(job, inbox).awaitTermination()
+        assert_rows(job.warehouse.read(orders.DAILY_TABLE), expected)
+
+
 def test_monthly_revenue_equals_the_report(spark, tmp_path, odd_exports):
     exports = "raw_orders", "raw_payments"
     stored = stream_in_thirds(spark, tmp_path, orders.start_monthly_revenue, *exports)
@@ -105,6 +124,8 @@ def test_a_running_stream_counts_a_payment_once_its_order_arrives(spark, tmp_pat
             deliver(tmp_path, export, rows)
             running.processAllAvailable()
             assert_rows(orders.current_monthly_revenue(job.warehouse), expected)
+        states = [state.operatorName for state in running.lastProgress.stateOperators]
+        assert sorted(states) == ["dedupe", "stateStoreSave"]
     finally:
         running.stop()
 

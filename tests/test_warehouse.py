@@ -3,11 +3,13 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, physical_plan
+from tillwise.jobs.compact import compact_warehouse
 from tillwise.runtime.figures import small_frame
 from tillwise.sources.parquet_folders import Buckets
 from tillwise.sources.warehouse import MissingTableError, Warehouse
@@ -60,13 +62,47 @@ def test_files_without_the_completion_mark_do_not_count(warehouse, rows, tmp_pat
     assert_rows(warehouse.read("t"), [("a", 3)])
 
 
-def test_many_changes_are_compacted_and_keep_their_tag(spark, rows, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), compact_after=2)
+def live_folders(warehouse):
+    return sorted({Path(file).parent.name for file in warehouse.read("t").inputFiles()})
+
+
+def test_many_small_changes_are_merged_without_touching_the_base(spark, rows, tmp_path):
+    warehouse, expected = Warehouse(spark, str(tmp_path), merge_after=3), {"base": 0, "0": 0}
+    warehouse.replace("t", rows(*expected.items()))
+    for number in range(8):
+        change = {None: number, str(number % 5): number}
+        warehouse.upsert("t", rows(*change.items()), "id", tag=f"b-{number}")
+        expected |= change
+        base, *changes = live_folders(warehouse)
+        assert base == "000001.replace" and len(changes) < 3
+        assert warehouse.last_tag("t") == f"b-{number}"
+    assert_rows(warehouse.read("t"), expected.items())
+
+
+def test_a_change_without_rows_leaves_no_folder(warehouse, rows, tmp_path):
+    warehouse.replace("t", rows(("a", 1)))
+    warehouse.upsert("t", rows(), "id")
+    warehouse.append("t", rows())
+    assert os.listdir(tmp_path / "t") == ["000001.replace"]
+
+
+def test_compaction_gives_plain_folders_and_removes_only_on_request(spark, warehouse, rows):
+    warehouse.replace("t", rows(("a", 1), ("b", 2)))
+    warehouse.upsert("t", rows(("a", 3)), "id")
+    for remove, left in ((False, 2), (True, 0)):
+        (table,) = compact_warehouse(spark, warehouse.folder, remove).collect()
+        assert (Path(table.folder).name, len(table.superseded)) == ("000003.replace", left)
+        assert sorted(pq.read_table(table.folder)["n"].to_pylist()) == [2, 3]
+    warehouse.upsert("t", rows(("b", 4)), "id")
+    assert_rows(warehouse.read("t"), [("a", 3), ("b", 4)])
+
+
+def test_expiry_spares_recent_folders_and_those_of_other_runs(spark, rows, tmp_path):
+    rows(("a", 0)).write.parquet(str(tmp_path / "t" / "000001.replace"))
+    warehouse = Warehouse(spark, str(tmp_path), keep_superseded=1)
     for number in range(3):
-        warehouse.upsert("t", rows(("a", number), (str(number), 0)), "id", tag=f"b-{number}")
-    assert_rows(warehouse.read("t"), [("a", 2), ("0", 0), ("1", 0), ("2", 0)])
-    assert len({Path(file).parent for file in warehouse.read("t").inputFiles()}) == 1
-    assert warehouse.last_tag("t") == "b-2"
+        warehouse.replace("t", rows(("a", number)))
+    assert [name[5] for name in sorted(os.listdir(tmp_path / "t"))] == ["1", "3", "4"]
 
 
 def test_buckets_outlast_changes_and_leave_nothing_in_the_catalog(spark, rows, tmp_path):

@@ -7,32 +7,33 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """The Hadoop file system and location of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with its file system."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files of a folder."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def entries(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of what lies directly in ``path``; none if it does not exist."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.exists(location):
         return []
     # Joined in the JVM: fetching thousands of entries one by one would take seconds.
@@ -43,14 +44,14 @@ def entries(spark: SparkSession, path: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there already."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.createNewFile(location)
 
 
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a fresh name in ``parent``. It goes when the application ends."""
     path = f"{parent}/tillwise-{uuid.uuid4().hex}"
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
@@ -58,7 +59,7 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small new file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(content)

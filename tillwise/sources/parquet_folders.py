@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 
 from tillwise.runtime import storage
 
+_COMPLETION_MARK = "_SUCCESS"
+
+_written_here: set[str] = set()
+
 
 class Buckets(NamedTuple):
     """A layout in which tables join and group on ``column`` without a shuffle."""
@@ -30,17 +34,41 @@ def _catalog_name(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def write_folder(rows: DataFrame, path: str, buckets: Buckets | None = None) -> None:
-    """Write a new folder, which gets a ``_SUCCESS`` file once it is complete."""
+def write_folder(
+    rows: DataFrame, path: str, buckets: Buckets | None = None, complete: bool = True
+) -> None:
+    """Write a new folder, and mark it as ``complete`` unless the caller will decide on that."""
     placed = rows.repartition(*buckets) if buckets else rows
-    writer = placed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    if buckets is None:
-        writer.parquet(path)
-        return
+    writer = placed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", complete)
     # The catalog would take a relative path to lie in its own folder.
     path = storage.qualified(rows.sparkSession, path)
-    with _catalog_name(rows.sparkSession) as name:
-        writer.bucketBy(*buckets).sortBy(buckets.column).saveAsTable(name, "parquet", path=path)
+    if storage.exists(rows.sparkSession, path):
+        raise FileExistsError(path)
+    if buckets is None:
+        writer.parquet(path)
+    else:
+        with _catalog_name(rows.sparkSession) as name:
+            writer.bucketBy(*buckets).sortBy(buckets.column).saveAsTable(name, "parquet", path=path)
+    _written_here.add(path)
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Declare that a folder has all its files."""
+    storage.touch(spark, f"{path}/{_COMPLETION_MARK}")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write of a folder has finished."""
+    return storage.exists(spark, f"{path}/{_COMPLETION_MARK}")
+
+
+def discard_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that ``write_folder`` made in this run. Any other path is left alone."""
+    path = storage.qualified(spark, path)
+    if path in _written_here:
+        _written_here.remove(path)
+        file_system, location = storage.resolve(spark, path)
+        file_system.delete(location, True)
 
 
 def read_folder(

@@ -5,10 +5,13 @@ each write goes to a new numbered folder, which counts once Spark has marked it
 
     dim_orders/000001.replace/
     dim_orders/000002.upsert.key-order_id/
+    dim_orders/000003.upsert.key-order_id/
+    dim_orders/000004.upsert.key-order_id.since-2/
 
 A table is its last complete ``replace`` plus the later writes. A change therefore costs as much
-as the changed rows, and a DataFrame that was read earlier stays valid. Nothing is ever deleted
-here; ``superseded`` lists what housekeeping may remove. One job at a time may write a table.
+as the changed rows, and a DataFrame that was read earlier stays valid. Changes that pile up are
+merged with one another, like 2 and 3 into 4 above; only ``compact`` rewrites a whole table. One
+job at a time may write a table.
 """
 
 from __future__ import annotations
@@ -16,20 +19,30 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwise.functions.columns import quoted
 from tillwise.operators.combine import union_all, union_labelled
 from tillwise.runtime import storage
 from tillwise.runtime.figures import small_frame
 from tillwise.runtime.threads import for_each
-from tillwise.sources.parquet_folders import Buckets, read_folder, write_folder
+from tillwise.sources.parquet_folders import (
+    Buckets,
+    discard_own_folder,
+    is_complete,
+    mark_complete,
+    read_folder,
+    write_folder,
+)
 
 _FOLDER_NAME = re.compile(
-    r"(\d+)\.(replace|append|upsert)(?:\.key-(\w+))?(?:\.buckets-(\d+)-(\w+))?(?:\.tag-([\w-]+))?"
+    r"(\d+)\.(replace|append|upsert)(?:\.key-(\w+))?(?:\.since-(\d+))?"
+    r"(?:\.buckets-(\d+)-(\w+))?(?:\.tag-([\w-]+))?"
 )
 
 
@@ -42,31 +55,36 @@ class _Write(NamedTuple):
     path: str
     mode: str
     key: str | None
+    since: int
     buckets: Buckets | None
     tag: str | None
 
     @classmethod
     def at(cls, home: str, name: re.Match) -> _Write:
-        number, mode, key, bucket_number, bucket_column, tag = name.groups()
+        number, mode, key, since, bucket_number, bucket_column, tag = name.groups()
         buckets = Buckets(int(bucket_number), bucket_column) if bucket_number else None
-        return cls(int(number), f"{home}/{name[0]}", mode, key, buckets, tag)
+        return cls(int(number), f"{home}/{name[0]}", mode, key, int(since or number), buckets, tag)
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The tables in ``folder``. One that has had ``compact_after`` changes is rewritten whole.
+    """The tables in ``folder``. Those whose names start with ``_`` are not listed.
 
     A write may carry a ``tag`` (letters, digits, ``_`` and ``-``), by which a restarted job
-    recognises the work that it has already done.
+    recognises the work that it has already done. Changes of one kind are merged once there are
+    ``merge_after`` in a row. Nothing is removed unless ``keep_superseded`` is set; each write then
+    calls ``expire`` with it.
     """
 
     spark: SparkSession
     folder: str
-    compact_after: int = 50
+    merge_after: int = 10
+    keep_superseded: int | None = None
 
     def tables(self) -> list[str]:
         """The names of the stored tables."""
-        return [name for name in storage.entries(self.spark, self.folder) if self.has(name)]
+        names = storage.entries(self.spark, self.folder)
+        return [name for name in names if not name.startswith("_") and self.has(name)]
 
     def has(self, table: str) -> bool:
         """Whether the table has been written completely at least once."""
@@ -86,18 +104,7 @@ class Warehouse:
         writes = self._current(table)
         if not writes:
             raise MissingTableError(f"{self.folder} has no table {table}")
-        schema = self.spark.read.parquet(writes[0].path).schema
-        scans = {w: read_folder(self.spark, w.path, schema, w.buckets) for w in writes}
-        parts = {w: scan.withColumn("_write", F.lit(w.number)) for w, scan in scans.items()}
-        rows = union_all(parts.values())
-        if narrow:
-            rows = narrow(rows)
-        for key in sorted({write.key for write in writes if write.key}):
-            upserted = union_all(part for write, part in parts.items() if write.key == key)
-            latest = upserted.groupBy(F.col(key).alias("_key")).agg(F.max("_write").alias("_last"))
-            outdated = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_write") < F.col("_last"))
-            rows = rows.join(latest, outdated, "left_anti")
-        return rows.drop("_write")
+        return self._applied(writes, narrow)
 
     def create(self, table: str, schema: str | StructType) -> None:
         """Create the table empty, unless it exists."""
@@ -108,24 +115,37 @@ class Warehouse:
         self, table: str, rows: DataFrame, tag: str | None = None, buckets: Buckets | None = None
     ) -> None:
         """Make ``rows`` the whole table. Later changes suspend its buckets until a compaction."""
-        self._write(table, rows, "replace", tag, buckets)
+        write_folder(rows, self._next_path(table, "replace", tag, buckets), buckets)
+        self._tidy(table)
 
     def append(self, table: str, rows: DataFrame, tag: str | None = None) -> None:
-        """Add ``rows`` to the table, creating it if need be."""
+        """Add ``rows`` to the table, creating it if need be. No rows and no tag leave no trace."""
         self._change(table, rows, "append", tag)
 
     def upsert(self, table: str, rows: DataFrame, key: str, tag: str | None = None) -> None:
-        """Put ``rows`` in place of all stored rows that share a key with them, null included."""
+        """Like ``append``, but in place of all stored rows with the same keys, null included."""
         self._change(table, rows, f"upsert.key-{key}", tag)
 
-    def compact(self, table: str) -> None:
-        """Rewrite the table with its changes applied, so that reading it is a plain scan."""
-        self.replace(table, self.read(table), self.last_tag(table), self._current(table)[0].buckets)
+    def compact(self, table: str) -> str:
+        """Apply the table's changes, if any, and return the plain Parquet folder with its rows."""
+        rows, (base, *changes) = self.read(table), self._current(table)
+        if changes:
+            self.replace(table, rows, changes[-1].tag, base.buckets)
+        return self._current(table)[0].path
 
     def superseded(self, table: str) -> list[str]:
-        """The folders from before the table was last replaced, which no new reader will open."""
+        """The folders that no new reader will open, oldest first."""
         current = self._current(table)
-        return [w.path for w in self._writes(table) if current and w.number < current[0].number]
+        older = [w for w in self._writes(table) if current and w.number < current[-1].number]
+        return [write.path for write in older if write not in current]
+
+    def expire(self, table: str, keep: int = 0) -> None:
+        """Remove the superseded folders that this application wrote; it never removes others.
+
+        The newest ``keep`` stay for readers that may still be at work on them.
+        """
+        for path in self.superseded(table)[: -keep or None]:
+            discard_own_folder(self.spark, path)
 
     def inventory(self) -> DataFrame:
         """``table_name`` and ``row_count`` of every stored table."""
@@ -150,35 +170,77 @@ class Warehouse:
         """The complete writes that make up the table, oldest first."""
         current = []
         for write in reversed(self._writes(table)):
-            if storage.exists(self.spark, f"{write.path}/_SUCCESS"):
+            merged = current and write.number >= current[0].since
+            if not merged and is_complete(self.spark, write.path):
                 current.insert(0, write)
                 if write.mode == "replace":
                     break
         return current
 
+    def _applied(
+        self, writes: list[_Write], narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The rows that these writes leave."""
+        schema = self.spark.read.parquet(writes[0].path).schema
+        scans = {w: read_folder(self.spark, w.path, schema, w.buckets) for w in writes}
+        parts = {w: scan.withColumn("_write", F.lit(w.number)) for w, scan in scans.items()}
+        rows = union_all(parts.values())
+        if narrow:
+            rows = narrow(rows)
+        for key in sorted({write.key for write in writes if write.key}):
+            upserted = union_all(part for write, part in parts.items() if write.key == key)
+            latest = upserted.groupBy(F.col(key).alias("_key")).agg(F.max("_write").alias("_last"))
+            outdated = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_write") < F.col("_last"))
+            rows = rows.join(latest, outdated, "left_anti")
+        return rows.drop("_write")
+
     def _change(self, table: str, rows: DataFrame, mode: str, tag: str | None) -> None:
         earlier = self._current(table)
         if not earlier:
             self.replace(table, rows, tag)
             return
-        differing = set(rows.dtypes) ^ set(self.spark.read.parquet(earlier[0].path).dtypes)
+        base = self.spark.read.parquet(earlier[0].path)
+        differing = set(rows.dtypes) ^ set(base.dtypes)
         if differing:
             raise ValueError(f"The rows and {table} differ in the columns {sorted(differing)}")
-        self._write(table, rows, mode, tag)
-        if len(earlier) >= self.compact_after:
-            self.compact(table)
-
-    def _write(
-        self,
-        table: str,
-        rows: DataFrame,
-        mode: str,
-        tag: str | None,
-        buckets: Buckets | None = None,
-    ) -> None:
+
+        # The first rows of a table that was created empty become its base.
+        fills = len(earlier) == 1 and base.isEmpty()
+        buckets = earlier[0].buckets if fills else None
+        path = self._next_path(table, "replace" if fills else mode, tag, buckets)
+        write_folder(rows.select(*map(quoted, base.columns)), path, buckets, complete=False)
+        if not tag and self.spark.read.schema(base.schema).parquet(path).isEmpty():
+            discard_own_folder(self.spark, path)
+            return
+        mark_complete(self.spark, path)
+        self._merge_changes(table, mode)
+        self._tidy(table)
+
+    def _merge_changes(self, table: str, mode: str) -> None:
+        """Merge the latest changes, back to the oldest that those after it outweigh.
+
+        A row is then rewritten a number of times that is logarithmic in the changes after it.
+        """
+        last, *before = reversed(self._current(table))
+        alike = [last, *takewhile(lambda w: (w.mode, w.key) == (last.mode, last.key), before)]
+        if len(alike) < max(self.merge_after, 2):
+            return
+        sizes = [storage.size(self.spark, write.path) for write in alike]
+        oldest = max((n for n in range(1, len(alike)) if sizes[n] <= sum(sizes[:n])), default=1)
+        chosen = alike[oldest::-1]
+        path = self._next_path(table, f"{mode}.since-{chosen[0].since}", last.tag)
+        write_folder(self._applied(chosen).hint("rebalance"), path)
+
+    def _tidy(self, table: str) -> None:
+        if self.keep_superseded is not None:
+            self.expire(table, self.keep_superseded)
+
+    def _next_path(
+        self, table: str, mode: str, tag: str | None, buckets: Buckets | None = None
+    ) -> str:
         number = max((write.number for write in self._writes(table)), default=0) + 1
         layout = f".buckets-{buckets.number}-{buckets.column}" if buckets else ""
         name = f"{number:06d}.{mode}{layout}" + (f".tag-{tag}" if tag else "")
         if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"{name!r} has characters that a key or tag may not have")
-        write_folder(rows, f"{self.folder}/{table}/{name}", buckets)
+        return f"{self.folder}/{table}/{name}"

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep warehouse tables current as Parquet files arrive.
 
 A record counts however late it comes, so there are no watermarks: what must be remembered of each
-key stays in the state store, and a micro-batch costs as much as its own records, not the history.
+key stays in the state store, and a micro-batch writes only what its own records change.
 """

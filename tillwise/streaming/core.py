@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwise.operators.joins import join_null_safe
 from tillwise.runtime import storage
 from tillwise.runtime.session import settings
 from tillwise.sources.warehouse import Warehouse
@@ -25,9 +26,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A table of totals has one row per day or month, so rewriting it often costs next to nothing.
-_COMPACT_TOTALS_AFTER = 5
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -72,15 +70,42 @@ class StreamJob:
         self.warehouse.create(table, schema)
 
     def add_to_totals(self, table: str, key: str, increments: DataFrame, batch: int) -> None:
-        """Add a batch's increments to the stored totals of their keys, exactly once."""
-        warehouse = replace(self.warehouse, compact_after=_COMPACT_TOTALS_AFTER)
-        tag = f"batch-{batch}"
-        with computed(increments) as changed:
-            if changed and warehouse.last_tag(table) != tag:
-                stored = warehouse.read(table).join(increments, key, "left_semi")
-                sums = [F.sum(n).cast(kind).alias(n) for n, kind in stored.drop(key).dtypes]
-                totals = stored.unionByName(increments).groupBy(key).agg(*sums)
-                warehouse.upsert(table, totals, key, tag)
+        """Add a batch's increments to the stored totals of their keys, exactly once.
+
+        Increments may be negative, and a key whose totals all come to 0 loses its row.
+        """
+        warehouse, tag = self.warehouse, f"batch-{batch}"
+        stored = warehouse.read(table)
+        amounts = stored.drop(key).dtypes
+        sums = [F.sum(name).cast(kind).alias(name) for name, kind in amounts]
+        counts = F.expr(" OR ".join(f"{name} != 0" for name, _ in amounts))
+        changes = increments.groupBy(key).agg(*sums).where(counts)
+        with computed(changes) as changed:
+            if not changed or warehouse.last_tag(table) == tag:
+                return
+            totals = stored.unionByName(changes).groupBy(key).agg(*sums)
+            if totals.where(~counts).isEmpty():
+                warehouse.upsert(table, totals.join(changes, key, "left_semi"), key, tag)
+            else:
+                # A table of totals has one row per day or month, so this costs next to nothing.
+                warehouse.replace(table, totals.where(counts), tag)
+
+    def restate_totals(self, table: str, key: str, shares: DataFrame, batch: int) -> None:
+        """Put each order's new share of the totals in place of its last one, exactly once.
+
+        A share with a null ``key`` counts nowhere. The shares counted so far are in a hidden table.
+        It is written last, so a batch that is given again finds the same differences or none.
+        """
+        ledger = f"_{table}_shares"
+        self.warehouse.create(ledger, shares.schema)
+        with computed(shares):
+            counted = self.warehouse.read(
+                ledger, lambda rows: join_null_safe(rows, shares, ["order_id"], "left_semi")
+            )
+            amounts = shares.drop("order_id", key).columns
+            retracted = counted.withColumns({name: -F.col(name) for name in amounts})
+            self.add_to_totals(table, key, shares.unionByName(retracted).dropna(subset=key), batch)
+            self.warehouse.upsert(ledger, shares, "order_id")
 
 
 @contextmanager

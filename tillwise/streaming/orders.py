@@ -1,12 +1,13 @@
 """Keep daily order counts and monthly revenue current.
 
-Order files must arrive in the order of their records' positions; within a micro-batch any order
-will do. Only an order's first record counts, whenever the purchase itself was made.
+Only an order's record with the lowest position counts, whenever the purchase itself was made.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,38 +33,54 @@ def _order_records(job: StreamJob, inbox: str) -> DataFrame:
     return parse_timestamps(job.read(inbox, SOURCES["orders"].schema), ORDER_TIMES)
 
 
-def start_daily_orders(job: StreamJob, inbox: str) -> StreamingQuery:
-    """Count orders, deliveries and late deliveries per purchase day, updating the changed days."""
-    job.create_totals(DAILY_TABLE, _DAILY_SCHEMA)
-    records = _order_records(job, inbox).select(
+def _daily_shares(job: StreamJob, inbox: str) -> DataFrame:
+    """What each order record would add to the counts of its day."""
+    return _order_records(job, inbox).select(
         "order_id",
         POSITION,
         F.col(PURCHASED_AT).cast("date").alias("purchase_date"),
-        flag(is_delivered()).alias("delivered"),
-        (flag(is_delivered()) * is_late()).alias("late"),
+        F.lit(1).alias("total_orders"),
+        flag(is_delivered()).alias("delivered_orders"),
+        (flag(is_delivered()) * is_late()).alias("late_orders"),
     )
 
+
+def _of_first_record(records: DataFrame) -> list[Column]:
+    return [F.min_by(n, POSITION).alias(n) for n in records.drop("order_id", POSITION).columns]
+
+
+def start_daily_orders(job: StreamJob, inbox: str) -> StreamingQuery:
+    """Count orders, deliveries and late deliveries per purchase day, updating the changed days.
+
+    Files must arrive in the order of their records' positions; within a micro-batch any order
+    will do. In return, a micro-batch reads nothing but its own records and the daily counts.
+    """
+    job.create_totals(DAILY_TABLE, _DAILY_SCHEMA)
+    records = _daily_shares(job, inbox)
+
     def store(batch: DataFrame, number: int) -> None:
-        first = [F.min_by(n, POSITION).alias(n) for n in ("purchase_date", "delivered", "late")]
-        is_new = F.count(POSITION) == F.max("all_records")
-        increments = (
-            batch.groupBy("order_id")
-            .agg(*first, is_new.alias("is_new"))
-            .where("is_new AND purchase_date IS NOT NULL")
-            .groupBy("purchase_date")
-            .agg(
-                F.count("*").alias("total_orders"),
-                F.sum("delivered").alias("delivered_orders"),
-                F.sum("late").alias("late_orders"),
-            )
-        )
+        is_new = (F.count(POSITION) == F.max("all_records")).alias("is_new")
+        firsts = batch.groupBy("order_id").agg(*_of_first_record(records), is_new)
+        increments = firsts.where("is_new AND purchase_date IS NOT NULL")
         job.add_to_totals(DAILY_TABLE, "purchase_date", increments, number)
 
     return job.start(with_history(records, "order_id", F.count("*").alias("all_records")), store)
 
 
+def start_daily_orders_unordered(job: StreamJob, inbox: str) -> StreamingQuery:
+    """``start_daily_orders`` for files that arrive in any order.
+
+    An earlier record retracts the counts of the one that it replaces, and a day that is left
+    without orders loses its row.
+    """
+    job.create_totals(DAILY_TABLE, _DAILY_SCHEMA)
+    records = _daily_shares(job, inbox)
+    shares = records.groupBy("order_id").agg(*_of_first_record(records))
+    return job.start(shares, partial(job.restate_totals, DAILY_TABLE, "purchase_date"))
+
+
 def start_monthly_revenue(job: StreamJob, order_inbox: str, payment_inbox: str) -> StreamingQuery:
-    """Sum delivered orders' payments per purchase month, whichever of the two arrives first.
+    """Sum delivered orders' payments per purchase month, in whatever order their records arrive.
 
     A join of the streams would keep every payment under its order, in one task. Instead both are
     aggregated to one row per order, and each batch adds what it changed in those rows.
@@ -74,34 +91,17 @@ def start_monthly_revenue(job: StreamJob, order_inbox: str, payment_inbox: str)
     )
     payments = positive_payments(job.read(payment_inbox, SOURCES["payments"].schema))
     events = union_all([orders, distinct_records(payments).select("order_id", "payment_value")])
-    updates = with_history(
-        events.where("order_id IS NOT NULL"),
-        "order_id",
-        F.count(POSITION).alias("all_records"),
-        F.sum("payment_value").alias("all_paid"),
-        F.min_by("earned_at", POSITION).alias("first_earned_at"),
-    )
-
-    def store(batch: DataFrame, number: int) -> None:
-        known_before = F.max("all_records") > F.count(POSITION)
-        paid_before = F.max("all_paid") - F.zeroifnull(F.sum("payment_value"))
-        increments = (
-            batch.groupBy("order_id")
-            .agg(
-                year_month(F.max("first_earned_at")).alias("month"),
-                F.max("all_paid").alias("paid"),
-                F.when(known_before, paid_before).otherwise(0).alias("counted"),
-            )
-            .where("month IS NOT NULL AND paid > counted")
-            .groupBy("month")
-            .agg(
-                F.count_if(F.col("counted") == 0).alias("total_orders"),
-                F.sum(F.col("paid") - F.col("counted")).alias("monthly_revenue"),
-            )
+    paid = F.sum("payment_value")
+    shares = (
+        events.where("order_id IS NOT NULL")
+        .groupBy("order_id")
+        .agg(
+            F.when(paid.isNotNull(), year_month(F.min_by("earned_at", POSITION))).alias("month"),
+            F.lit(1).alias("total_orders"),
+            paid.alias("monthly_revenue"),
         )
-        job.add_to_totals(REVENUE_TABLE, "month", increments, number)
-
-    return job.start(updates, store)
+    )
+    return job.start(shares, partial(job.restate_totals, REVENUE_TABLE, "month"))
 
 
 def current_monthly_revenue(warehouse: Warehouse) -> DataFrame:
