@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -14,10 +15,10 @@ from tests.helpers import assert_rows
 from tests.marketplace import ODD_TEXTS
 from tillwise.runtime.figures import small_frame
 from tillwise.runtime.session import settings
-from tillwise.sources import csv_files
+from tillwise.sources import csv_lines
 from tillwise.sources.csv_fields import MISSING_MARKERS, infer_types, parse_records
-from tillwise.sources.csv_files import HeaderError, read_csv, write_csv
-from tillwise.sources.csv_lines import whole_records
+from tillwise.sources.csv_files import HeaderError, count_records, read_csv, write_csv
+from tillwise.sources.csv_lines import UnreadableSourceError, whole_records
 
 TEXTS = [*ODD_TEXTS, "\r", '"', '""', '\\"', "a\0b", "\t", '",']
 COLUMNS = {"id": "int", "text": "string"}
@@ -85,45 +86,88 @@ def test_a_header_must_name_each_required_column_once(spark, tmp_path, content):
         read_csv(spark, str(tmp_path / "in.csv"), COLUMNS)
 
 
-@pytest.fixture
-def as_if_huge(spark, monkeypatch):
-    """Treat small files like huge ones, and cut them into blocks of a few records."""
-    monkeypatch.setattr(csv_files, "SPLIT_FROM_BYTES", 0)
-    monkeypatch.setattr(csv_files, "REJOIN_FROM_BYTES", 0)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+@pytest.fixture(params=["128m", "2k"], ids=["one block", "many blocks"])
+def any_blocks(spark, request):
+    """Let Spark read each file whole, or cut into blocks of a few records."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
         yield
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_a_huge_file_is_split_and_its_records_are_numbered_in_file_order(spark, tmp_path):
-    for name, numbers in {"a.csv": range(5), "b.csv": range(5, 2000)}.items():
-        write_file(tmp_path / name, [COLUMNS, *((number, "x, " * 20) for number in numbers)])
-    tasks = read_csv(spark, str(tmp_path), COLUMNS).select(F.spark_partition_id()).distinct()
-    assert tasks.count() > 2
-    numbered = read_csv(spark, str(tmp_path), COLUMNS, number_from=100)
-    assert_rows(numbered, [(number, "x, " * 20, number + 100) for number in range(2000)])
+def read_bytes(spark, folder, content):
+    (folder / "in.csv").write_bytes(content)
+    return read_csv(spark, str(folder / "in.csv"), COLUMNS, number_from=1)
 
 
-@pytest.mark.usefixtures("as_if_huge")
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_broken_over_the_blocks_of_a_huge_file_are_rejoined(spark, tmp_path, line_end):
-    texts = [*TEXTS, "\n", 'id,text\n"a",\n\n' * 3000] * 3
-    rows = list(enumerate(texts))
-    for name, part in {"a.csv": rows[:5], "b.csv": rows[5:]}.items():
-        write_file(tmp_path / name, [COLUMNS, *part], lineterminator=line_end)
-    assert whole_records(spark, str(tmp_path), f"id,text{line_end[:-1]}") is not None
+@pytest.mark.usefixtures("any_blocks")
+@pytest.mark.parametrize(("field", "text"), [(b"x", "x"), (b'"a\r\nb\r"', "a\r\nb\r")])
+def test_mixed_line_ends_lose_no_record_and_leave_no_trace(spark, tmp_path, field, text):
+    ends = [b"\r\n"] * 500 + [b"\n"] * 500
+    lines = (b"%d,%s%s" % (n, b"y" if n % 300 else field, end) for n, end in enumerate(ends))
+    expected = [(n, "y" if n % 300 else text, n + 1) for n in range(1000)]
+    assert_rows(read_bytes(spark, tmp_path, b"id,text\n" + b"".join(lines)), expected)
 
-    records = read_csv(spark, str(tmp_path), COLUMNS, number_from=1)
-    numbered = records.orderBy("source_row").collect()
-    assert [row[:2] for row in numbered] == list(enumerate(map(as_read, texts)))
-    assert numbered[0].source_row == 1
 
-
-@pytest.mark.usefixtures("as_if_huge")
-def test_stray_quotes_in_a_huge_file_do_not_swallow_records(spark, tmp_path):
-    (tmp_path / "in.csv").write_text('id,text\n1,15" tv\n2,"a\nb"\n3,9" pan\n')
-    expected = [(1, '15" tv'), (2, "a\nb"), (3, '9" pan')]
-    assert_rows(read_csv(spark, str(tmp_path), COLUMNS), expected)
+@pytest.mark.usefixtures("any_blocks")
+def test_records_are_rejoined_over_blocks_and_numbered_in_file_order(spark, tmp_path):
+    texts = [*TEXTS[-12:], "\n", '"\n"', 'id,text\n"a",\n\n' * 400, "plain\n" * 900]
+    rows = list(enumerate(text and text[:6000] for text in texts * 2))
+    for name, part, line_end in (("a.csv", rows[:5], "\n"), ("b.csv", rows[5:], "\r\n")):
+        write_file(tmp_path / name, [COLUMNS, *part], lineterminator=line_end)
+    records = read_csv(spark, str(tmp_path), COLUMNS, number_from=100)
+    assert_rows(records, [(number, as_read(text), number + 100) for number, text in rows])
+    assert count_records(spark, str(tmp_path)) == len(rows)
+
+
+def test_any_cut_into_blocks_gives_the_records_that_were_written(spark, tmp_path):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices('a,"\n\n\r', k=rng.randrange(9))) for _ in range(150)]
+    path = write_file(tmp_path / "in.csv", [("text", "id"), *zip(texts, range(150))])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "23"}):
+        records = read_csv(spark, path, COLUMNS, number_from=0)
+    assert_rows(records, [(as_read(text), number, number) for number, text in enumerate(texts)])
+
+
+def test_only_empty_lines_and_each_files_first_are_not_records(spark, tmp_path):
+    records = read_bytes(spark, tmp_path, b"\nid,text\n1,a\n\r\n\n   \nid,text\n#2, b ")
+    assert_rows(records, [(1, "a", 1), (None, None, 2), (None, "text", 3), (None, " b ", 4)])
+
+
+def test_stray_quotes_swallow_no_record_and_keep_a_file_splittable(spark, tmp_path):
+    content = b"id,text\n" + b'1,15" tv\n2,"a\nb"\n3,pan 9"\n' * 300
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        records = read_bytes(spark, tmp_path, content).drop("source_row")
+        assert whole_records(spark, str(tmp_path)).select("block").distinct().count() == 4
+    assert_rows(records, [(1, '15" tv'), (2, "a\nb"), (3, 'pan 9"')] * 300)
+
+
+@pytest.mark.usefixtures("any_blocks")
+@pytest.mark.parametrize(
+    ("record", "place", "reason"),
+    [
+        (b'9,"never closed', 9, "broken quoting"),
+        (b'9,"never closed', 1000, "broken quoting"),
+        (b'9,"closed"too soon', 500, "broken quoting"),
+        (b"9,a,surplus", 1000, "more fields"),
+    ],
+)
+def test_damage_anywhere_is_reported(spark, tmp_path, record, place, reason):
+    lines = [b"id,text", *[b"1,sound"] * place, record, *[b"2,sound"] * (1000 - place)]
+    with pytest.raises(UnreadableSourceError, match=f"in.csv has {reason}.* 9,"):
+        read_bytes(spark, tmp_path, b"\n".join(lines))
+
+
+def test_an_endless_quote_is_reported_before_its_lines_are_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "LONGEST_FIELD_BYTES", 3000)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        with pytest.raises(UnreadableSourceError, match="not closed"):
+            read_bytes(spark, tmp_path, b'id,text\n1,"open\n' + b"2,sound\n" * 1000)
+
+
+def test_all_files_of_a_source_must_have_the_same_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,text\n1,a\n")
+    (tmp_path / "b.csv").write_text("text,id\nb,2\n")
+    with pytest.raises(UnreadableSourceError, match="another header"):
+        read_csv(spark, str(tmp_path), COLUMNS)
 
 
 fields = st.lists(st.text(' a,"\\\r\n\0#N\U0001f4e6', max_size=6), min_size=3, max_size=3)

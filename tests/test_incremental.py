@@ -3,14 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, raw_frame
 from tillwise import cli
 from tillwise.definitions import definition
-from tillwise.jobs.incremental import merge_orders, refresh_master_dataset
+from tillwise.jobs.incremental import apply_delivery, merge_orders, refresh_master_dataset
 from tillwise.jobs.load import load_sources
 from tillwise.jobs.master import build_master_dataset
 from tillwise.plans.cleaning import cleaned
-from tillwise.schemas import MASTER_TABLE, POSITION, SOURCES
+from tillwise.schemas import MASTER_TABLE, POSITION, SOURCES, STAR_TABLES
 from tillwise.sources.exports import read_export, read_exports
 from tillwise.sources.warehouse import Warehouse
 
@@ -35,11 +35,12 @@ def test_batches_merge_in_any_order_and_after_a_stop(spark, warehouse, odd_expor
     (last_write(tmp_path, "dim_orders") / "_SUCCESS").unlink()
     assert_rows(warehouse.read("dim_orders"), before)
 
-    for batch in (batches[3], batches[1]):
-        merge_orders(warehouse, batch)
+    merge_orders(warehouse, batches[3])
+    completing = last_write(tmp_path, "dim_orders")
+    merge_orders(warehouse, batches[1])
     stored = warehouse.read("dim_orders").drop(POSITION)
     assert_matches_sql(stored, odd_exports, definition("clean_orders"))
-    assert spark.read.parquet(str(last_write(tmp_path, "dim_orders"))).isEmpty()
+    assert last_write(tmp_path, "dim_orders") == completing
 
 
 def test_a_delivery_without_positions_comes_after_the_stored_orders(warehouse, tmp_path):
@@ -82,3 +83,51 @@ def test_a_refresh_rewrites_only_affected_orders_even_after_a_stop(
     rewritten = spark.read.parquet(str(last_write(tmp_path, MASTER_TABLE))).select("order_id")
     named = late_payments.select("order_id").union(late_reviews.select("order_id"))
     assert rewritten.subtract(named).isEmpty()
+
+
+class StopsBeforeTheStar(Warehouse):
+    """Writes the master and the hidden tables, but none of the seven."""
+
+    def _change(self, table, *arguments):
+        if table in STAR_TABLES.values():
+            raise InterruptedError
+        super()._change(table, *arguments)
+
+
+def test_raw_deliveries_in_any_order_and_with_a_stop_equal_a_full_load(
+    spark, warehouse, odd_exports, tmp_path
+):
+    raw = read_exports(spark, odd_exports, STAR_TABLES)
+    first, second = (
+        {name: rows.where(F.col("_metadata.row_index") % 2 == half) for name, rows in raw.items()}
+        for half in (0, 1)
+    )
+    apply_delivery(warehouse, first)
+    with pytest.raises(InterruptedError):
+        apply_delivery(StopsBeforeTheStar(spark, warehouse.folder), second)
+    apply_delivery(warehouse, second)
+
+    names = {table: f"clean_{source}" for source, table in STAR_TABLES.items()}
+    names[MASTER_TABLE] = "master_dataset"
+    assert set(warehouse.tables()) == set(names)
+    for table, name in names.items():
+        assert_matches_sql(warehouse.read(table).drop(POSITION), odd_exports, definition(name))
+
+    folders = set(tmp_path.glob("warehouse/*/*"))
+    apply_delivery(warehouse, first)
+    assert set(tmp_path.glob("warehouse/*/*")) == folders
+
+
+def test_merged_orders_and_a_review_that_moves_reach_the_master(spark, warehouse):
+    orders = [{"order_id": name, POSITION: 10 + n} for n, name in enumerate("ab")]
+    review = {"review_id": "r", "order_id": "a", "review_score": 5, POSITION: 10}
+    records = {"orders": orders, "reviews": [review], "customers": [], "payments": []}
+    raw = {source: raw_frame(spark, source, rows) for source, rows in records.items()}
+    load_sources(warehouse, raw)
+    build_master_dataset(spark, warehouse.folder)
+
+    earlier = raw_frame(spark, "reviews", [{"review_id": "r", "order_id": "b", "review_score": 1}])
+    refresh_master_dataset(warehouse, raw["payments"], earlier)
+    merge_orders(warehouse, raw_frame(spark, "orders", [{"order_id": "a", "order_status": "lost"}]))
+    master = warehouse.read(MASTER_TABLE).select("order_id", "order_status", "review_score")
+    assert_rows(master, [("a", "lost", None), ("b", None, 1)])

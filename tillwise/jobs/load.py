@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,24 @@ from tillwise.jobs.ingest import Ingestion, Manifest, ingest_sources
 from tillwise.jobs.steps import Steps
 from tillwise.operators.joins import largest_key_share
 from tillwise.operators.profiling import table_shape
-from tillwise.plans.cleaning import CLEANERS
+from tillwise.plans.cleaning import CLEANERS, categorize_products, undated_items
 from tillwise.runtime import storage
 from tillwise.runtime.figures import report, small_frame
 from tillwise.runtime.threads import for_each
 from tillwise.schemas import SOURCES, STAR_TABLES
-from tillwise.sources.csv_files import read_csv
+from tillwise.sources.csv_files import count_records, read_csv
 from tillwise.sources.parquet_folders import Buckets
 from tillwise.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+# Cleaning forgets which measures of a product were filled in, and how an item's invalid deadline
+# was spelled. Later deliveries need both, so a hidden table keeps the records that a rule selects.
+REMAINDERS = {
+    "products": ("_unfilled_products", categorize_products),
+    "order_items": ("_undated_order_items", undated_items),
+}
+
 _REPORT_SCHEMA = (
     "source string, table_name string, raw_rows bigint, staged_rows bigint, loaded_rows bigint, "
     "column_count int, null_values bigint"
@@ -26,11 +36,15 @@ _REPORT_SCHEMA = (
 
 
 class MissingSourcesError(RuntimeError):
-    """Sources that the warehouse needs are absent or unreadable. Nothing has been written."""
+    """Sources that the warehouse needs are absent or unreadable. Nothing has been written.
 
-    def __init__(self, sources: Iterable[str]):
-        self.sources = list(sources)
-        super().__init__(f"Missing or unreadable sources: {', '.join(self.sources)}")
+    ``problems`` has the reason for each, and ``report`` the findings on all sources that were read.
+    """
+
+    def __init__(self, problems: Mapping[str, str], report: DataFrame | None = None):
+        self.problems, self.report = problems, report
+        reasons = "".join(f"\n  {source}: {reason}" for source, reason in problems.items())
+        super().__init__(f"Missing or unreadable sources: {', '.join(problems)}{reasons}")
 
 
 def star_source_paths(spark: SparkSession, raw_folder: str, manifest: Manifest) -> list[str]:
@@ -38,16 +52,19 @@ def star_source_paths(spark: SparkSession, raw_folder: str, manifest: Manifest)
     paths = {name: f"{raw_folder}/{manifest[name]}" for name in STAR_TABLES if name in manifest}
     absent = [n for n in STAR_TABLES if n not in paths or not storage.exists(spark, paths[n])]
     if absent:
-        raise MissingSourcesError(absent)
+        raise MissingSourcesError({n: f"there is no {paths.get(n, 'entry')}" for n in absent})
     return list(paths.values())
 
 
-def ingest_required(spark: SparkSession, raw_folder: str, manifest: Manifest) -> Ingestion:
-    """``ingest_sources``, but fail if an entry that the star schema needs cannot be read."""
-    ingestion = ingest_sources(spark, raw_folder, manifest)
-    unread = [name for name in manifest if name in STAR_TABLES and name not in ingestion.sources]
+def ingest_required(
+    spark: SparkSession, raw_folder: str, manifest: Manifest, required: Iterable[str]
+) -> Ingestion:
+    """``ingest_sources`` with positions, but fail unless all ``required`` sources can be read."""
+    ingestion = ingest_sources(spark, raw_folder, manifest, number_from=1)
+    unread = [name for name in required if name not in ingestion.sources]
     if unread:
-        raise MissingSourcesError(unread)
+        problems = {name: ingestion.problems.get(name, "there is no entry") for name in unread}
+        raise MissingSourcesError(problems, ingestion.report)
     return ingestion
 
 
@@ -67,7 +84,10 @@ def _order_buckets(source: str, raw: DataFrame, number: int | None) -> Buckets |
     if not number or "order_id" not in columns:
         return None
     share = largest_key_share(raw, "order_id", [key] if key else list(columns))
-    return Buckets(number, "order_id") if share <= 1 / number else None
+    if share > 1 / number:
+        log.warning("Storing %s without buckets: one order has %.0f%% of it", source, 100 * share)
+        return None
+    return Buckets(number, "order_id")
 
 
 def load_sources(
@@ -87,6 +107,9 @@ def load_sources(
     def load(source: str) -> DataFrame:
         table = STAR_TABLES[source]
         if not steps.has_table(warehouse, table):
+            if source in REMAINDERS:
+                remainder, select = REMAINDERS[source]
+                warehouse.replace(remainder, select(raw[source]))
             layout = _order_buckets(source, raw[source], buckets)
             steps.table(warehouse, table, CLEANERS[source](raw[source]), layout)
         stored = warehouse.read(table)
@@ -113,16 +136,16 @@ def load_warehouse(
 ) -> DataFrame:
     """Replace the staging files and the star schema from the CSV sources.
 
+    If any of the seven is missing or damaged, nothing is written and the error names them all.
     Returns, per source, the records read and the rows found in staging and in the stored table.
     """
-    star_source_paths(spark, raw_folder, manifest)
-    ingestion = ingest_required(spark, raw_folder, manifest)
+    ingestion = ingest_required(spark, raw_folder, manifest, STAR_TABLES)
     warehouse = Warehouse(spark, warehouse_folder)
     stored = load_sources(warehouse, ingestion.sources, staging_folder, buckets=buckets)
     raw_rows = dict(ingestion.report.select("source", "row_count").collect())
 
     def verify(source: str) -> tuple:
-        staged_rows = read_staged(spark, staging_folder, source).count()
+        staged_rows = count_records(spark, staged_path(staging_folder, source))
         shape = table_shape(stored[source]).first()
         return source, STAR_TABLES[source], raw_rows[source], staged_rows, *shape
 

@@ -23,21 +23,16 @@ def top_k(df: DataFrame, order: Sequence[ColumnOrName], k: int, rank: str) -> Da
     return df.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
-def number_rows(df: DataFrame, run: Column, name: str, first: int = 1) -> DataFrame:
-    """Number the rows from ``first``, by ``run`` and then in the order in which they are produced.
+def number_runs(stored: DataFrame, run: str, serial: str, name: str, first: int = 1) -> DataFrame:
+    """Number stored rows from ``first``, by ``run`` and then by a ``serial`` that is gapless in it.
 
-    ``run`` must identify a stretch of consecutive rows of one partition, such as a block of a file.
+    A run is a stretch of consecutive rows of one partition, such as a block of a file.
     """
-    marked = materialize(df.withColumns({"_run": run, "_serial": F.monotonically_increasing_id()}))
-    # One row per partition or file block. Once stored, Spark broadcasts it if it is small enough.
-    runs = marked.groupBy("_run").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
-    through = F.sum("rows").over(Window.orderBy("_run")) + (first - 1)
-    shifts = materialize(runs.select("_run", (through - F.col("last")).alias("_shift")))
-    return (
-        marked.join(shifts, "_run")
-        .withColumn(name, F.col("_serial") + F.col("_shift"))
-        .drop("_run", "_serial", "_shift")
-    )
+    runs = stored.groupBy(run).agg(F.count("*").alias("rows"), F.max(serial).alias("last"))
+    through = F.sum("rows").over(Window.orderBy(run)) + (first - 1)
+    # One row per run. Once stored, Spark broadcasts it if it is small enough.
+    shifts = materialize(runs.select(run, (through - F.col("last")).alias(name)))
+    return stored.join(shifts, run).withColumn(name, F.col(serial) + F.col(name))
 
 
 def ordinal_rank(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:

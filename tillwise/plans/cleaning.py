@@ -63,6 +63,12 @@ def clean_order_items(raw: DataFrame) -> DataFrame:
     return parse_timestamps(dedup_rows(raw), ITEM_TIMES)
 
 
+def undated_items(raw: DataFrame) -> DataFrame:
+    """Each item record without a valid deadline, once and as sent. Cleaned, some look alike."""
+    (deadline,) = ITEM_TIMES
+    return dedup_rows(raw.where(parse_time(deadline).isNull()))
+
+
 def positive_payments(raw: DataFrame) -> DataFrame:
     """The payment records whose value is above 0, copies included."""
     return raw.where("payment_value > 0")

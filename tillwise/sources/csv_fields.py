@@ -58,25 +58,25 @@ _RECORD_INTEGER = r"\A[+-]?\d+\z"
 _FILE_INTEGER = r"\A[+-]?\d+(?=(?:\.0*)?\z)"
 
 # One field, quoted or bare. Possessive quantifiers keep the match linear in a long field.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+STRICT_FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
+# In files a bare field may also hold quotes after its first character.
+LOOSE_FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,\r\n]*+)'
 
 _MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
 
-def text_schema(names: list[str]) -> str:
-    """A schema in which every named column is text."""
-    return ", ".join(f"{quoted(name)} string" for name in names)
-
-
 def split_fields(record: ColumnOrName, names: list[str]) -> Column:
     """The fields of one CSV record, as a struct of texts with these names."""
-    return F.from_csv(record, text_schema(names), READ_OPTIONS)
+    return F.from_csv(record, ", ".join(f"{quoted(name)} string" for name in names), READ_OPTIONS)
 
 
-def is_well_formed(record: Column, most_fields: int | None = None) -> Column:
+def is_well_formed(
+    record: Column, most_fields: int | None = None, field: str = STRICT_FIELD
+) -> Column:
     """Whether the text is one record with proper quoting, and no more fields than allowed."""
     further = "*+" if most_fields is None else f"{{0,{most_fields - 1}}}"
-    return record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}\z")
+    return record.rlike(rf"\A{field}(?:,{field}){further}\z")
 
 
 def _present(name: str) -> Column:

@@ -1,66 +1,54 @@
-"""Headed CSV files. A source is one file, or a folder of files with the same header."""
+"""Headed CSV files. A source is one file, or a folder of files with the same header.
+
+Files of every size are read the same way, by as many tasks as they have blocks. A source is read
+in full or not at all: no record is ever skipped or cut.
+"""
 
 from __future__ import annotations
 
 import csv
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.times import time_to_text
-from tillwise.operators.ranking import number_rows
+from tillwise.operators.ranking import number_runs
 from tillwise.runtime import storage
+from tillwise.runtime.scratch import materialize
 from tillwise.schemas import POSITION
-from tillwise.sources import csv_lines
 from tillwise.sources.csv_fields import (
-    READ_OPTIONS,
+    LOOSE_FIELD,
     WRITE_OPTIONS,
     infer_types,
+    is_well_formed,
     split_fields,
-    text_schema,
     typed_field,
 )
+from tillwise.sources.csv_lines import UnreadableSourceError, whole_records
 
-# Spark does not split a source that is smaller than this.
-SPLIT_FROM_BYTES = 4 * 1024**2
-# From this file size on, rejoining broken records on many executors beats one task per file.
-REJOIN_FROM_BYTES = 1024**3
+_EXCERPT_LENGTH = 80
 
 
-class HeaderError(ValueError):
+class HeaderError(UnreadableSourceError):
     """A CSV source has no header, or one that lacks or repeats a column."""
 
 
 def read_fields(spark: SparkSession, path: str, number_from: int | None = None) -> DataFrame:
-    """Every field as text, under the names in the header. Large files are read by many tasks.
+    """Every field as text, under the names in the header; a short record's last ones are null.
 
-    With ``number_from``, records get rising positions in file order, unless they carry their own.
+    The files are parsed once, into Parquet on shared storage. With ``number_from``, records get
+    consecutive positions in the order of the files and within them, unless they carry their own.
+    Broken quoting, surplus fields or a file with another header raise ``UnreadableSourceError``.
+    A quote inside an unquoted field, as in ``15" tv``, is an ordinary character.
     """
-    header = _header_line(spark, path)
-    names = next(csv.reader([header]))
-    if len({name.lower() for name in names}) < len(names):
-        raise HeaderError(f"{path} repeats a column name")
-    numbered = number_from is not None and POSITION not in names
-
-    large = storage.size(spark, path) >= SPLIT_FROM_BYTES
-    multiline = not large or csv_lines.has_broken_records(spark, path)
-    if large and multiline and _largest_file(spark, path) >= REJOIN_FROM_BYTES:
-        records = csv_lines.whole_records(spark, path, header)
-        if records is not None:
-            # The first record is on the second line.
-            position = [(F.col("line") - 2 + number_from).alias(POSITION)] if numbered else []
-            records = records.withColumn("fields", split_fields("value", names))
-            return records.select("fields.*", *position)
-
-    reader = spark.read.options(**READ_OPTIONS, header=True, enforceSchema=False)
-    if multiline and header.endswith("\r"):
-        # Left to detect this line end, the parser would also rewrite it inside quoted fields.
-        reader = reader.option("lineSep", "\r\n")
-    fields = reader.schema(text_schema(names)).csv(path, multiLine=multiline)
-    if numbered:
-        return number_rows(fields, csv_lines.file_block(), POSITION, number_from)
-    return fields
+    names = _column_names(spark, path)
+    fields = [f"field_{number}" for number in range(len(names))]
+    records = _without_headers(_parsed(whole_records(spark, path), names, fields))
+    if number_from is None or POSITION in names:
+        return records.select(*fields).toDF(*names)
+    numbered = number_runs(records, "block", "serial", POSITION, number_from)
+    return numbered.select(*fields, POSITION).toDF(*names, POSITION)
 
 
 def read_csv(
@@ -69,10 +57,10 @@ def read_csv(
     columns: Mapping[str, str] | None = None,
     number_from: int | None = None,
 ) -> DataFrame:
-    """A CSV source with typed columns. No record is rejected; a value that does not fit is null.
+    """``read_fields`` with typed columns. A value that does not fit its type is null.
 
     ``columns`` maps the required columns to their types, and other columns pass through as text.
-    Without it the types are inferred from all values, which costs another scan.
+    Without it the types are inferred from all values.
     """
     fields = read_fields(spark, path, number_from)
     if columns is None:
@@ -86,20 +74,67 @@ def read_csv(
     return fields.withColumns({name: typed_field(name, kinds[name]) for name in texts})
 
 
+def count_records(spark: SparkSession, path: str) -> int:
+    """The number of records under the headers, without parsing their fields."""
+    per_file = whole_records(spark, path).groupBy("block.file").count()
+    return per_file.agg(F.zeroifnull(F.sum(F.col("count") - 1))).first()[0]
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a folder of headed CSV files; null becomes an empty field."""
     times = {name: time_to_text(name) for name, kind in df.dtypes if kind == "timestamp_ntz"}
     df.withColumns(times).write.options(**WRITE_OPTIONS).csv(path, mode="overwrite", header=True)
 
 
-def _header_line(spark: SparkSession, path: str) -> str:
+def _column_names(spark: SparkSession, path: str) -> list[str]:
     if not storage.exists(spark, path):
         raise FileNotFoundError(path)
-    first = spark.read.text(path, lineSep="\n").where(F.col("value").rlike(r"\S")).first()
+    first = spark.read.text(path).where("value != ''").first()
     if first is None:
         raise HeaderError(f"{path} has no header")
-    return first.value
-
-
-def _largest_file(spark: SparkSession, path: str) -> int:
-    return spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    try:
+        names = next(csv.reader([first.value], strict=True))
+    except csv.Error as error:
+        raise HeaderError(f"{path} has a broken header: {error}") from error
+    if len({name.lower() for name in names}) < len(names):
+        raise HeaderError(f"{path} repeats a column name")
+    return names
+
+
+def _parsed(records: DataFrame, names: list[str], fields: list[str]) -> DataFrame:
+    """Each record's ``block``, ``serial``, fields and ``damage``, and whether it is the header."""
+    split = records.select(
+        "block",
+        F.monotonically_increasing_id().alias("serial"),
+        _damage(F.col("value"), len(names)).alias("damage"),
+        split_fields("value", fields).alias("fields"),
+    ).select("*", "fields.*")
+    texts = F.array(*(F.coalesce(field, F.lit("")) for field in fields))
+    return materialize(split.drop("fields").withColumn("is_header", texts == F.lit(names)))
+
+
+def _damage(record: Column, most_fields: int) -> Column:
+    """What is wrong with a record, followed by its start; null if nothing is."""
+    surplus = is_well_formed(record, field=LOOSE_FIELD)
+    reason = F.when(surplus, "more fields than the header").otherwise("broken quoting")
+    described = F.concat(reason, F.lit(" in the record "), F.left(record, F.lit(_EXCERPT_LENGTH)))
+    return F.when(~is_well_formed(record, most_fields, LOOSE_FIELD), described)
+
+
+def _without_headers(parsed: DataFrame) -> DataFrame:
+    """The records after each file's first, once all files have proved sound."""
+    files = parsed.groupBy("block.file").agg(
+        F.min_by("is_header", F.struct("block.file_block_start", "serial")).alias("headed"),
+        F.min("damage").alias("damage"),
+        F.count_if("is_header").alias("headers"),
+    )
+    problem = F.expr("file || ' has ' || IF(headed, damage, 'another header')")
+    first_problem, most_headers = files.agg(F.min(problem), F.max("headers")).first()
+    if first_problem:
+        raise UnreadableSourceError(first_problem)
+    records = parsed.where("NOT is_header")
+    if most_headers == 1:
+        return records
+    # A record that only reads like the header is data all the same.
+    nth = F.row_number().over(Window.partitionBy("block.file").orderBy("block", "serial"))
+    return records.union(parsed.where("is_header").withColumn("n", nth).where("n > 1").drop("n"))
