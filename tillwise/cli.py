@@ -7,15 +7,29 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs import build, business, incremental, ingest, load, master, models
+from tillwise.jobs import (
+    build,
+    business,
+    churn_risk,
+    compact,
+    incremental,
+    ingest,
+    load,
+    master,
+    models,
+)
 from tillwise.jobs import queries as job_queries
 from tillwise.ml import queries as model_queries
 from tillwise.plans import queries as plan_queries
+from tillwise.runtime import storage
 from tillwise.runtime.session import build_session
+from tillwise.schemas import STAR_TABLES
+from tillwise.sources.csv_lines import UnreadableSourceError
 from tillwise.sources.warehouse import MissingTableError, Warehouse
 from tillwise.streaming import orders, payments, reviews
 from tillwise.streaming.core import StreamJob
@@ -25,6 +39,13 @@ log = logging.getLogger("tillwise")
 Arguments = argparse.Namespace
 SHOWN_ROWS = 40
 
+_INPUT_ERRORS = (
+    load.MissingSourcesError,
+    churn_risk.MissingModelError,
+    MissingTableError,
+    UnreadableSourceError,
+)
+
 
 def export_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every result that can be computed straight from a folder of raw exports, by name."""
@@ -77,7 +98,7 @@ def _models(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _merge_orders(spark: SparkSession, args: Arguments) -> None:
-    """Merge a further CSV delivery of orders into the stored orders."""
+    """Merge a further CSV delivery of orders into the stored orders and the master table."""
     warehouse = Warehouse(spark, args.warehouse)
     incremental.merge_orders(warehouse, incremental.read_delivery(warehouse, args.orders, "orders"))
 
@@ -92,8 +113,37 @@ def _refresh_master(spark: SparkSession, args: Arguments) -> None:
     )
 
 
-def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
+def _deliver(spark: SparkSession, args: Arguments) -> None:
+    """Merge the CSV sources that a further delivery holds into all eight tables."""
     warehouse = Warehouse(spark, args.warehouse)
+    paths = {name: f"{args.raw}/{file}" for name, file in args.manifest.items()}
+    delivery = {
+        name: incremental.read_delivery(warehouse, path, name)
+        for name, path in paths.items()
+        if name in STAR_TABLES and storage.exists(spark, path)
+    }
+    if not delivery:
+        raise UnreadableSourceError(f"{args.raw} holds none of the sources")
+    incremental.apply_delivery(warehouse, delivery)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Leave each table in one plain Parquet folder, and list the folders that can be deleted."""
+    return compact.compact_warehouse(spark, args.warehouse)
+
+
+def _train_churn(spark: SparkSession, args: Arguments) -> None:
+    """Learn who bought nothing in the 180 days from a date, and store the model."""
+    churn_risk.train_churn_model(Warehouse(spark, args.warehouse), args.model, args.date)
+
+
+def _score_churn(spark: SparkSession, args: Arguments) -> None:
+    """Replace the table churn_risk with a stored model's scores as of a date."""
+    churn_risk.score_churn_risk(Warehouse(spark, args.warehouse), args.model, args.date)
+
+
+def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
+    warehouse = Warehouse(spark, args.warehouse, keep_superseded=args.keep_superseded)
     return StreamJob(warehouse, args.checkpoint, args.interval, args.files_per_batch)
 
 
@@ -109,7 +159,8 @@ def _stream_payments(spark: SparkSession, args: Arguments) -> None:
 
 def _stream_orders(spark: SparkSession, args: Arguments) -> None:
     """Keep the order counts per day current."""
-    orders.start_daily_orders(_stream_job(spark, args), args.orders).awaitTermination()
+    start = orders.start_daily_orders_unordered if args.unordered else orders.start_daily_orders
+    start(_stream_job(spark, args), args.orders).awaitTermination()
 
 
 def _stream_revenue(spark: SparkSession, args: Arguments) -> None:
@@ -138,7 +189,7 @@ def _read_manifest(path: str) -> ingest.Manifest:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
-_STREAM = "--warehouse --checkpoint --interval --files-per-batch"
+_STREAM = "--warehouse --checkpoint --interval --files-per-batch --keep-superseded"
 _COMMANDS = {
     "ingest": (_ingest, "--raw --manifest"),
     "infer-types": (_infer_types, "--raw --manifest --output"),
@@ -149,9 +200,13 @@ _COMMANDS = {
     "models": (_models, "--warehouse --reports --cross-validate"),
     "merge-orders": (_merge_orders, "--warehouse --orders"),
     "refresh-master": (_refresh_master, "--warehouse --payments --reviews"),
+    "deliver": (_deliver, "--raw --manifest --warehouse"),
+    "compact": (_compact, "--warehouse --output"),
+    "train-churn": (_train_churn, "--warehouse --model --date"),
+    "score-churn": (_score_churn, "--warehouse --model --date"),
     "stream-reviews": (_stream_reviews, f"{_STREAM} --reviews"),
     "stream-payments": (_stream_payments, f"{_STREAM} --payments"),
-    "stream-orders": (_stream_orders, f"{_STREAM} --orders"),
+    "stream-orders": (_stream_orders, f"{_STREAM} --orders --unordered"),
     "stream-revenue": (_stream_revenue, f"{_STREAM} --orders --payments"),
     "tables": (_tables, "--warehouse"),
     "sql": (_sql, "statement --warehouse --output"),
@@ -168,6 +223,8 @@ _OPTIONS = {
     "--payments": {"required": True, "help": "where the payment records arrive"},
     "--reviews": {"required": True, "help": "where the review records arrive"},
     "--checkpoint": {"required": True, "help": "folder for the stream's progress and state"},
+    "--model": {"required": True, "help": "folder of the stored model's versions"},
+    "--date": {"required": True, "type": date.fromisoformat, "help": "such as 2018-07-01"},
     "--manifest": {
         "type": _read_manifest,
         "default": ingest.DEFAULT_MANIFEST,
@@ -178,6 +235,8 @@ _OPTIONS = {
     "--cross-validate": {"action": "store_true", "help": "also cross-validate the churn models"},
     "--interval": {"help": "such as '1 minute'; without it, stop once caught up"},
     "--files-per-batch": {"type": int, "help": "most files to take into one micro-batch"},
+    "--keep-superseded": {"type": int, "help": "remove this run's old folders but for so many"},
+    "--unordered": {"action": "store_true", "help": "files may arrive out of position order"},
     "--output": {"help": "new folder for the whole result as Parquet, instead of showing it"},
     "statement": {"help": "the SQL statement"},
     "name": {"choices": sorted(export_queries()), "metavar": "name", "help": "one of %(choices)s"},
@@ -202,7 +261,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (load.MissingSourcesError, MissingTableError) as error:
+    except _INPUT_ERRORS as error:
         log.error("%s", error)
         return 1
     if args.output:

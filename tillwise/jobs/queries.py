@@ -8,17 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.jobs import business, master, models
+from tillwise.jobs import business, churn_risk, master, models
 from tillwise.jobs.load import load_sources, read_staged, staged_path
 from tillwise.jobs.steps import Steps
+from tillwise.ml.churn_outlook import LATER_CUTOFF, TODAY
 from tillwise.plans.cleaning import cleaned
-from tillwise.plans.master import master_dataset
+from tillwise.plans.master import MASTER_SOURCES, master_dataset
 from tillwise.runtime.scratch import scratch_folder
 from tillwise.schemas import MASTER_TABLE, STAR_TABLES
 from tillwise.sources.exports import read_exports
 from tillwise.sources.warehouse import Warehouse
 
-_MASTER_SOURCES = ("orders", "customers", "payments", "reviews")
 _MODEL_SOURCES = ("orders", "payments", "reviews", "order_items")
 
 
@@ -31,7 +31,7 @@ def _warehouse_of(spark: SparkSession, folder: str, *sources: str) -> str:
 def _whole_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
     stored = load_sources(warehouse, read_exports(spark, folder, STAR_TABLES))
-    warehouse.replace(MASTER_TABLE, master_dataset(*(stored[name] for name in _MASTER_SOURCES)))
+    warehouse.replace(MASTER_TABLE, master_dataset(*(stored[name] for name in MASTER_SOURCES)))
     return warehouse
 
 
@@ -48,7 +48,7 @@ def stage_reviews_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_master_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """The master table as the master job stores it."""
-    return master.build_master_dataset(spark, _warehouse_of(spark, folder, *_MASTER_SOURCES))
+    return master.build_master_dataset(spark, _warehouse_of(spark, folder, *MASTER_SOURCES))
 
 
 def warehouse_inventory(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +67,14 @@ def compare_churn_models(spark: SparkSession, folder: str) -> DataFrame:
     return models.churn_analysis(spark, warehouse, _reports(spark))["churn_models"]
 
 
+def score_churn_with_stored_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's churn risk at the start of 2019, by a stored model from mid-2018."""
+    warehouse = Warehouse(spark, _warehouse_of(spark, folder, *_MODEL_SOURCES))
+    model_folder = scratch_folder(spark, "churn-model")
+    churn_risk.train_churn_model(warehouse, model_folder, LATER_CUTOFF)
+    return churn_risk.score_churn_risk(warehouse, model_folder, TODAY)
+
+
 def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly delivered orders beside a linear and a forest forecast of the last three months."""
     warehouse = _warehouse_of(spark, folder, "orders")

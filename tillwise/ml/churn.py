@@ -1,7 +1,8 @@
 """Churn: which customers have stopped buying, and whether that can be predicted.
 
 ``CHURN`` has recency among its features although recency defines the label, so its near-perfect
-scores only show that training works. ``CHURN_WITHOUT_RECENCY`` is the honest version.
+scores only show that training works. ``CHURN_WITHOUT_RECENCY`` is an honest version, and
+``churn_outlook`` another, which can use recency fairly.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import replace
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.arithmetic import (
@@ -20,6 +21,7 @@ from tillwise.functions.arithmetic import (
     weighted_sum,
     widened,
 )
+from tillwise.functions.times import elapsed_days
 from tillwise.ml.classifiers import Boosting, Forest, Learner, Logistic
 from tillwise.ml.evaluation import Holdout, cross_validate, fit_holdout
 from tillwise.ml.examples import Examples, Task
@@ -108,20 +110,23 @@ def churn_features(
     fanout: bool = True,
     days: int = CHURN_DAYS,
     review_fill: Literal["median", "zero"] = "median",
+    as_of: Column | None = None,
 ) -> DataFrame:
     """The six features and the label of every customer in ``paid_orders``.
 
     With ``fanout``, sums and means run over every combination of an order's payments, reviews and
     items, so large baskets inflate spending; without it each payment and review counts once. The
     combinations are never built: each order's sums are weighted by the other tables' row counts.
-    A customer without review scores gets the others' median, or 0.
+    A customer without review scores gets the others' median, or 0. Recency runs to the time
+    ``as_of``, by default the latest purchase.
     """
     sums = paid.select("order_id", "customer_id", PURCHASED_AT, "payments", "paid")
     orders = materialize(with_review_totals(sums, reviews))
     customers = materialize(_customer_totals(orders, items, fanout))
     filled = fill_median(customers, ["avg_review_score"]) if review_fill == "median" else customers
+    idle_days = recency(customers) if as_of is None else elapsed_days("last_purchase", as_of)
     return (
-        filled.withColumn("recency_days", recency(customers))
+        filled.withColumn("recency_days", idle_days)
         .fillna(0, list(CHURN.features))
         .select(CHURN.key, *CHURN.features, has_churned("recency_days", days).alias(CHURN.label))
     )

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.ml import churn, delay, demand, metrics
+from tillwise.ml import churn, churn_outlook, delay, demand, metrics
 from tillwise.ml.churn import CHURN, CHURN_WITHOUT_RECENCY
-from tillwise.ml.classifiers import Forest, logistic_weights
+from tillwise.ml.classifiers import logistic_weights
 from tillwise.ml.delay import DELAY
 from tillwise.ml.evaluation import fit_holdout, fit_on_training
 from tillwise.ml.examples import Examples, Scaling, stratified_split
@@ -48,6 +48,11 @@ def churn_features_without_fanout(spark: SparkSession, folder: str) -> DataFrame
     return churn.churn_features(*_churn_inputs(spark, folder), fanout=False)
 
 
+def churn_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn as forecast at the start and the middle of 2018, by a forest fitted on the former."""
+    return churn_outlook.churn_backtest(churn_outlook.History(*_churn_inputs(spark, folder)))
+
+
 def churn_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers have gone more than 180 days without a purchase."""
     return churn.churn_summary(_churn_labels(spark, folder))
@@ -111,7 +116,7 @@ def delay_features(spark: SparkSession, folder: str) -> DataFrame:
 def delay_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features ranked by how much the late-delivery forest relies on them."""
     examples = stratified_split(delay_features(spark, folder), DELAY)
-    return feature_importance(spark, fit_on_training(examples, Forest()))
+    return feature_importance(spark, fit_on_training(examples, delay.DELAY_FOREST))
 
 
 def delay_risk_open_orders(spark: SparkSession, folder: str) -> DataFrame:
