@@ -27,6 +27,8 @@ DICTIONARY_BYTES = 2**15
 
 # The lowest level that searches a dictionary thoroughly, and matches about as long as a word.
 _LEVEL, _MIN_MATCH = 5, 6
+# A dictionary is put together from segments of a few words, so it holds many different ones.
+_SEGMENT_BYTES = 48
 # Added to each size before dividing by it, so that a few bytes cannot give an extreme ratio.
 _DAMPING_BYTES = 200
 _PENALTY = 0.1
@@ -44,8 +46,9 @@ class QualityModel:
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, the chance that the text is good, without a shuffle.
 
-        It depends on the text alone, all of whose blocks are compressed. Null and empty texts
-        share one score: that of a very short text on which the dictionaries agree.
+        It depends on the text alone, all of whose blocks are compressed, so repeated rows tie.
+        Null and empty texts score like a very short text on which the dictionaries agree. Other
+        columns pass through, an existing ``score`` is replaced, and an empty table stays empty.
         """
 
         def probabilities(texts: Sequence[bytes]) -> np.ndarray:
@@ -108,7 +111,7 @@ def _dictionary(texts: DataFrame, max_blocks: int) -> bytes:
         # There is nothing to select: zstandard takes plain content as a dictionary too.
         return b"".join(samples)
     trained = zstandard.train_dictionary(
-        DICTIONARY_BYTES, samples, k=200, d=_MIN_MATCH, level=_LEVEL
+        DICTIONARY_BYTES, samples, k=_SEGMENT_BYTES, d=_MIN_MATCH, level=_LEVEL
     )
     return trained.as_bytes()
 

@@ -2,7 +2,7 @@
 
 A text's features say which hashed n-grams occur in its lower-cased words, so one insult weighs
 the same in a line as in a book, and inflected or run-together forms share most of their evidence.
-Each feature is scaled by the log of the ratio of its shares among toxic and clean texts, which
+Each feature is scaled by the log of the ratio of its shares of toxic and of clean text, which
 lets the regression spend its weight where naive Bayes sees a difference (Wang and Manning, 2012).
 """
 
@@ -46,8 +46,9 @@ class ToxicityModel:
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, the chance that the text is toxic, without a shuffle.
 
-        It depends on the text alone, which is read whole at any length. A null or empty text has
-        no n-grams, and scores like any text without evidence.
+        It depends on the text alone, which is read whole at any length, so repeated rows tie. A
+        null or empty text scores like any text without evidence. Other columns pass through, an
+        existing ``score`` is replaced, and an empty table stays empty.
         """
         return docs.withColumn("score", self._chance(docs, text_col))
 
@@ -72,7 +73,7 @@ def train_toxicity(
     label_col: str = "toxic",
     max_rows: int = 30_000,
     max_features: int = 20_000,
-    min_evidence: float = 20.0,
+    min_evidence: float = 26.0,
     penalty: float = 0.3,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -95,19 +96,30 @@ def train_toxicity(
 def _log_count_ratios(
     sample: Sample, max_features: int, min_evidence: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The most telling n-grams, sorted, and the naive Bayes log-count ratio of each."""
+    """The most telling n-grams, sorted, and the naive Bayes log-count ratio of each.
+
+    An n-gram counts once for each distinct word of a text that holds it. A stem with many endings
+    then shows in a few texts, while a word that is repeated over and over does not.
+    """
     if not (sample.positives and sample.negatives):
         return np.zeros(0, np.int32), np.zeros(0)
-    ngrams = bytes_udf(sample.rows.sparkSession, _ngrams_of, "array<int>")
-    listed = sample.rows.select("label", ngrams("text").alias("ngrams"))
-    present = listed.select("label", F.explode("ngrams").alias("ngram"))
-    counts = present.groupBy("ngram").agg(F.count("*").alias("all"), F.sum("label").alias("toxic"))
-
-    share, texts, toxic = sample.positives / sample.size, F.col("all"), F.col("toxic")
-    variance = texts * share * (1 - share) * (1 - texts / sample.size)
-    evidence = F.try_divide((toxic - texts * share) ** 2, variance)
-    # One made-up text, shared out like the labels, smooths the counts without favouring either.
-    ratio = F.ln((toxic + share) / share) - F.ln((texts - toxic + 1 - share) / (1 - share))
+    words = F.array_distinct(F.split(F.col("text").cast("string"), r"[\p{Z}\p{P}\p{C}]+"))
+    used = sample.rows.select("label", F.explode(words).alias("word"))
+    uses = used.groupBy("word").agg(F.count("*").alias("all"), F.sum("label").alias("toxic"))
+    uses = materialize(uses)
+    (share,) = uses.agg(F.sum("toxic") / F.sum("all")).first()
+
+    ngrams = bytes_udf(uses.sparkSession, _ngrams_of, "array<int>")
+    counts = (
+        uses.withColumn("ngrams", ngrams(utf8("word")))
+        .withColumn("ngram", F.explode("ngrams"))
+        .groupBy("ngram")
+        .agg(F.sum("all").alias("all"), F.sum("toxic").alias("toxic"))
+    )
+    total, toxic = F.col("all"), F.col("toxic")
+    evidence = (toxic - total * share) ** 2 / (total * share * (1 - share))
+    # One made-up use, shared out like all others, smooths the counts without favouring a label.
+    ratio = F.ln((toxic + share) / share) - F.ln((total - toxic + 1 - share) / (1 - share))
     best = counts.where(evidence >= min_evidence).orderBy(evidence.desc(), "ngram")
     table = best.limit(max_features).select("ngram", ratio).toArrow().sort_by("ngram")
     return table[0].to_numpy(), table[1].to_numpy()
