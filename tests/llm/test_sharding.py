@@ -50,8 +50,16 @@ def test_slots_depend_on_no_partitioning_and_no_task_holds_a_shard(spark, ids):
         assert_rows(assign_shards(ids.repartition(5), 2), expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_hot_key_stays_in_one_shard_but_not_in_one_task(ids):
+    placed = assign_shards(ids.selectExpr("doc_id", "'hot' AS host"), 4, key="host")
+    table = placed.selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert (table.shard.nunique(), table.task.nunique() > 4) == (1, True)
+    assert_gapless(table)
+
+
 def test_null_and_repeated_keys_share_a_shard_but_not_a_slot(odd_docs, no_docs):
-    placed = assign_shards(odd_docs, 4, tell_apart=["text"])
+    placed = assign_shards(odd_docs, 4)
     assert_passed_through(placed, odd_docs, "shard", "slot")
     table = placed.toPandas()
     assert_gapless(table)

@@ -82,7 +82,8 @@ def encode_texts(docs: DataFrame, rank_file: str, text_col: str = "text") -> Dat
     """Add ``token_ids`` (packed) and ``n_tokens``.
 
     Null and empty texts have no tokens. A long text is encoded in pieces that end where a word
-    does, which gives the ids of the whole. Repeated rows are encoded each on their own.
+    does, which gives the ids of the whole. Repeated rows are encoded each on their own. Other
+    columns pass through but for the two that are replaced; an empty table stays empty.
     """
 
     def encode(codec: Codec, text: bytes) -> tuple:

@@ -38,7 +38,7 @@ from tillwise.operators.joins import join_to_one
 from tillwise.runtime import storage
 from tillwise.runtime.figures import small_frame
 from tillwise.runtime.scratch import materialize, scratch_folder
-from tillwise.sources.parquet_folders import write_folder
+from tillwise.sources.parquet_folders import is_complete, write_folder
 
 # What an entry takes in memory besides its text.
 _ENTRY_BYTES = 256
@@ -119,7 +119,7 @@ class TextIndex:
         """The directory of the last complete generation."""
         for generation in reversed(self._generations()):
             path = self._path(generation, "directory")
-            if storage.exists(self.spark, f"{path}/_SUCCESS"):
+            if is_complete(self.spark, path):
                 depths, generations = self.spark.read.parquet(path).first()
                 return Directory(np.frombuffer(depths, np.uint8), np.frombuffer(generations, "<i4"))
         return Directory()

@@ -28,7 +28,7 @@ from tillwise.operators.joins import join_null_safe
 from tillwise.runtime import storage
 from tillwise.runtime.scratch import materialize, scratch_folder
 from tillwise.runtime.session import shuffle_partitions
-from tillwise.sources.parquet_folders import Buckets, read_folder, write_folder
+from tillwise.sources.parquet_folders import Buckets, is_complete, read_folder, write_folder
 
 _RUN_NAME = re.compile(r"(\d+)-(\d+)\.level-(\d+)\.buckets-(\d+)\.write-(\d+)")
 
@@ -46,7 +46,8 @@ def dedup_lines(
     without ASCII white space at its ends and with A-Z lower-cased. A key of at least
     ``min_length`` code points stays only in the smallest id that holds it, there as often as it
     occurs. Ids are numbers; null comes last, and rows that share an id count as one document.
-    Every row is returned, whatever its length, and an empty table stays empty.
+    Every row is returned, whatever its length, and an empty table stays empty. Other columns pass
+    through but for the two that are replaced.
 
     The table is worked off in ``batches`` ranges of ids, whose number does not change the result.
     """
@@ -137,7 +138,7 @@ class LineRuns:
     def _complete(self) -> list[Run]:
         names = filter(None, map(_RUN_NAME.fullmatch, storage.entries(self.spark, self.folder)))
         begun = (Run(*map(int, name.groups())) for name in names)
-        return [run for run in begun if storage.exists(self.spark, f"{self._path(run)}/_SUCCESS")]
+        return [run for run in begun if is_complete(self.spark, self._path(run))]
 
     def _read(self, run: Run, schema: StructType) -> DataFrame:
         return read_folder(self.spark, self._path(run), schema, Buckets(run.buckets, "hash"))

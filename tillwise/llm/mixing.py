@@ -45,7 +45,8 @@ class Mixture:
 
     Null is one source. A document without words is never taken, and one without a positive
     preference gets its whole copies only. Rows that agree in id, source and text share a draw, and
-    each get the same number of copies. An empty table gives no rows.
+    each get the same number of copies. Texts of any length are counted and taken whole, columns
+    of any name pass through ``apply``, and an empty table gives no rows.
     """
 
     weights: Weights

@@ -8,7 +8,7 @@ itself, and removing or reweighting a shard moves no record between two others.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -44,19 +44,20 @@ def shard_of(key: ColumnOrName, shards: Shards) -> Column:
 
 
 def assign_shards(
-    df: DataFrame, shards: Shards, key: str = "doc_id", tell_apart: Sequence[str] = ()
+    df: DataFrame, shards: Shards, id_col: str = "doc_id", key: str | None = None
 ) -> DataFrame:
     """Add each record's ``shard`` and its ``slot`` in it, gapless from 0 in a fixed mixed order.
 
-    No task holds a whole shard: shards are cut into stretches of the hash range, which are
-    numbered on their own and shifted by the rows before them. Rows with one key share a shard and
-    get different slots. If a key is frequent, name columns in ``tell_apart`` in which its rows
-    differ, to spread them over the stretches. An empty table stays empty.
+    The shard follows from ``key``, by default the id, and the order from the id. No task holds a
+    whole shard or a hot key: shards are cut into stretches of the ids' hash range, which are
+    numbered on their own and shifted by the rows before them.
+
+    Rows with one id, or none, get neighbouring slots in any order. Texts are never read. Other
+    columns pass through but for the two that are replaced, and an empty table stays empty.
     """
     count = shards if isinstance(shards, int) else len(shards)
-    sharded = df.withColumn("shard", shard_of(key, shards))
-    identity = [as_column(name) for name in (key, *tell_apart)]
-    position = F.xxhash64(*identity)
+    sharded = df.withColumn("shard", shard_of(key or id_col, shards))
+    position = F.xxhash64(as_column(id_col))
     bits = math.ceil(_STRETCHES_PER_TASK * shuffle_partitions(df.sparkSession) / count).bit_length()
     stretch, start = unused_name(df, "stretch"), unused_name(df, "start")
     placed = sharded.withColumn(stretch, F.shiftright(position, 64 - bits))
@@ -64,10 +65,10 @@ def assign_shards(
     through = F.sum("count").over(Window.partitionBy("shard").orderBy(stretch))
     sizes = placed.groupBy("shard", stretch).count()
     starts = sizes.select("shard", stretch, (through - F.col("count")).alias(start))
-    within = F.row_number().over(Window.partitionBy("shard", stretch).orderBy(position, *identity))
-    return placed.join(starts, ["shard", stretch]).select(
-        *map(as_column, sharded.drop("slot").columns), (F.col(start) + within - 1).alias("slot")
-    )
+    order = Window.partitionBy("shard", stretch).orderBy(position, as_column(id_col))
+    slot = F.col(start) + F.row_number().over(order) - 1
+    others = map(as_column, sharded.drop("slot").columns)
+    return placed.join(starts, ["shard", stretch]).select(*others, slot.alias("slot"))
 
 
 def moved_records(df: DataFrame, before: Shards, after: Shards, key: str = "doc_id") -> DataFrame:

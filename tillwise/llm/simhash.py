@@ -50,8 +50,8 @@ def find_near_duplicates(
 
     Fingerprints link at ``max_distance`` differing bits or fewer, and a component's id is the
     smallest that its links reach; it is null only if all are. Null, empty and blank texts have
-    fingerprint 0 and link like any other. Repeated rows each get a row, other columns are
-    ignored, and an empty table gives no rows.
+    fingerprint 0 and link like any other; long texts count in full. Repeated rows each get a row,
+    other columns are ignored, and an empty table gives no rows.
     """
     groups = _groups(docs, shingle_words, max_distance, id_col, text_col)
     return groups.select("id", "fingerprint", "first.id").toDF(

@@ -40,6 +40,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -
 
     Null and empty texts count 0. Texts of any length are counted whole, and repeated rows each on
     their own. No tokens are added, and a special token's string inside a text counts as one.
+    Other columns pass through but for the two that are replaced; an empty table stays empty.
     """
     spark = docs.sparkSession
     counter = spark.sparkContext.broadcast(TokenCounter(tokenizer_file))
