@@ -3,10 +3,15 @@
 Toxic documents go, then exact copies, then near copies. What is left is mixed to the source
 weights and encoded. Each stage is written as Parquet to the session's shared folder and read
 again by the next, so a lost executor never costs more than the stage at hand.
+
+Stages read texts of any length whole, and turn an empty table into an empty one. All but the last
+pass every column through, whatever its name. A row that is repeated whole counts as a copy.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm import queries
@@ -15,6 +20,7 @@ from tillwise.llm.exact_dedup import drop_exact_duplicates
 from tillwise.llm.simhash import drop_near_duplicates
 from tillwise.llm.toxicity import train_toxicity
 from tillwise.runtime.scratch import materialize
+from tillwise.runtime.session import build_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from a shell or spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded mix")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
