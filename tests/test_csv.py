@@ -9,7 +9,6 @@ from decimal import Decimal
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows
 from tests.marketplace import ODD_TEXTS
