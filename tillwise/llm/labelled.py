@@ -53,7 +53,9 @@ def labelled_sample(
 
     counts = dict(stored.groupBy("label").count().collect())
     tasks = max(1, math.ceil(sum(counts.values()) / _ROWS_PER_TASK))
-    return Sample(stored.repartition(tasks), counts.get(0, 0), counts.get(1, 0))
+    # Placed and sorted by content, so that equal examples give an equal fit.
+    placed = stored.repartitionById(tasks, F.pmod(F.hash("text"), F.lit(tasks)))
+    return Sample(placed.sortWithinPartitions("text", "label"), counts.get(0, 0), counts.get(1, 0))
 
 
 def fit_logistic(examples: DataFrame, penalty: float) -> tuple[np.ndarray, float]:

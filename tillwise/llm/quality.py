@@ -102,10 +102,9 @@ def train_quality(
 
 def _dictionary(texts: DataFrame, max_blocks: int) -> bytes:
     """A dictionary from distinct blocks, drawn by hash from anywhere in the texts."""
-    starts = F.sequence(F.lit(1), F.length("text"), F.lit(BLOCK_BYTES))
-    cut = F.transform(starts, lambda start: F.substring("text", start, BLOCK_BYTES))
-    blocks = texts.where(F.length("text") > 0).select(F.explode(cut).alias("block")).distinct()
-    drawn = blocks.orderBy(F.xxhash64("block")).limit(max_blocks).collect()
+    cut = bytes_udf(texts.sparkSession, lambda t: list(map(_even_blocks, t)), "array<binary>")
+    blocks = texts.select(cut("text").alias("blocks")).select(F.explode("blocks").alias("block"))
+    drawn = blocks.distinct().orderBy(F.xxhash64("block")).limit(max_blocks).collect()
     samples = [bytes(row.block) for row in drawn]
     if sum(map(len, samples)) <= DICTIONARY_BYTES:
         # There is nothing to select: zstandard takes plain content as a dictionary too.
