@@ -105,7 +105,7 @@ def _parsed(records: DataFrame, names: list[str], fields: list[str]) -> DataFram
     """Each record's ``block``, ``serial``, fields and ``damage``, and whether it is the header."""
     split = records.select(
         "block",
-        F.monotonically_increasing_id().alias("serial"),
+        "serial",
         _damage(F.col("value"), len(names)).alias("damage"),
         split_fields("value", fields).alias("fields"),
     ).select("*", "fields.*")
