@@ -78,14 +78,16 @@ def train_quality(
     label_col: str = "quality",
     max_rows: int = 20_000,
     max_blocks: int = 4096,
+    blocks_per_text: int = 32,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> QualityModel:
     """Learn from at most ``max_rows`` documents that ``labels`` marks 0 (bad) or 1 (good).
 
-    Half of them supply the dictionaries, with at most ``max_blocks`` blocks for each, and the
-    other half fit the curve. If a half lacks a label, every text scores the smoothed share of
-    good examples, which is 0.5 without any.
+    Half of them supply the dictionaries, with at most ``max_blocks`` blocks for each. So that no
+    book takes one over, a text gives at most ``blocks_per_text``, spread over its length. The other
+    half fit the curve. If a half lacks a label, every text scores the smoothed share of good
+    examples, which is 0.5 without any.
     """
     sample = labelled_sample(docs, labels, label_col, max_rows, id_col, text_col)
     rows = sample.rows.withColumn("calibrates", F.xxhash64("text") < 0)
@@ -93,16 +95,20 @@ def train_quality(
         return QualityModel(intercept=math.log((sample.positives + 1) / (sample.negatives + 1)))
 
     supply = (rows.where(f"NOT calibrates AND label = {label}") for label in (0, 1))
-    model = QualityModel(*(_dictionary(texts, max_blocks) for texts in supply))
+    model = QualityModel(*(_dictionary(texts, max_blocks, blocks_per_text) for texts in supply))
     savings = bytes_udf(docs.sparkSession, lambda t: list(model.savings(t)), "array<double>")
     features = array_to_vector(savings("text")).alias("features")
     weights, intercept = fit_logistic(rows.where("calibrates").select("label", features), _PENALTY)
     return replace(model, weights=tuple(weights), intercept=intercept)
 
 
-def _dictionary(texts: DataFrame, max_blocks: int) -> bytes:
+def _dictionary(texts: DataFrame, max_blocks: int, blocks_per_text: int) -> bytes:
     """A dictionary from distinct blocks, drawn by hash from anywhere in the texts."""
-    cut = bytes_udf(texts.sparkSession, lambda t: list(map(_even_blocks, t)), "array<binary>")
+
+    def spread(batch: Sequence[bytes]) -> list[list[bytes]]:
+        return [own[:: len(own) // blocks_per_text + 1] for own in map(_even_blocks, batch)]
+
+    cut = bytes_udf(texts.sparkSession, spread, "array<binary>")
     blocks = texts.select(cut("text").alias("blocks")).select(F.explode("blocks").alias("block"))
     drawn = blocks.distinct().orderBy(F.xxhash64("block")).limit(max_blocks).collect()
     samples = [bytes(row.block) for row in drawn]
