@@ -54,6 +54,19 @@ def test_sources_are_inspected_loaded_refreshed_and_modelled(run, tmp_path):
     assert "|18250.0|" in run("models", *warehouse, "--reports", tmp_path / "reports")
 
 
+def test_a_delivery_starts_a_warehouse_that_other_tools_can_open(run, tmp_path):
+    raw, warehouse = ("--raw", tmp_path), ("--warehouse", tmp_path / "warehouse")
+    assert cli.main(["deliver", *map(str, raw + warehouse)]) == 1
+    for source in ("orders", "payments"):
+        write_source(tmp_path / f"{source}.csv", source, LINES[source])
+    run("deliver", *raw, *warehouse)
+    run("compact", *warehouse, "--output", tmp_path / "folders")
+
+    folders = pq.read_table(tmp_path / "folders").to_pandas().set_index("table_name").folder
+    assert len(folders) == 8
+    assert pq.read_table(folders["master_dataset"])["total_payment"].to_pylist() == [60]
+
+
 def test_review_records_are_streamed_in(run, tmp_path):
     (tmp_path / "inbox").mkdir()
     records = marketplace.arrow_table("review_csv_records", [(1, LINES["reviews"])])
