@@ -2,6 +2,7 @@
 
 import csv
 import io
+import itertools
 import random
 from datetime import datetime
 from decimal import Decimal
@@ -16,7 +17,7 @@ from tillwise.runtime.figures import small_frame
 from tillwise.runtime.session import settings
 from tillwise.sources import csv_lines
 from tillwise.sources.csv_fields import MISSING_MARKERS, infer_types, parse_records
-from tillwise.sources.csv_files import HeaderError, count_records, read_csv, write_csv
+from tillwise.sources.csv_files import HeaderError, count_records, read_csv, read_fields, write_csv
 from tillwise.sources.csv_lines import UnreadableSourceError, whole_records
 
 TEXTS = [*ODD_TEXTS, "\r", '"', '""', '\\"', "a\0b", "\t", '",']
@@ -65,6 +66,15 @@ def test_files_from_other_writers_are_read_exactly(spark, tmp_path, line_end, qu
     assert_rows(read_csv(spark, path, COLUMNS), enumerate(map(as_read, TEXTS)))
 
 
+def test_a_record_gives_the_same_fields_with_and_without_quotes(spark, tmp_path):
+    bare = ["", " ", "\t", "#", "\\", "\0", "a\0b", "NA", " é ", "'", " ", "\U0001f642"]
+    rows = list(itertools.product(bare, repeat=3))
+    expected = [tuple(text or None for text in row) for row in rows]
+    for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
+        path = write_file(tmp_path / f"{quoting}.csv", ["abc", *rows], quoting=quoting)
+        assert_rows(read_fields(spark, path), expected)
+
+
 def test_columns_are_matched_by_name_and_extra_ones_pass_through(spark, tmp_path):
     path = tmp_path / "in.csv"
     path.write_text("note.1,price,id\n007,1.5,+4\nNA,free, 5\nshort\n", encoding="utf-8-sig")

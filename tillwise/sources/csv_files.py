@@ -102,15 +102,29 @@ def _column_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def _parsed(records: DataFrame, names: list[str], fields: list[str]) -> DataFrame:
-    """Each record's ``block``, ``serial``, fields and ``damage``, and whether it is the header."""
-    split = records.select(
-        "block",
-        "serial",
-        _damage(F.col("value"), len(names)).alias("damage"),
-        split_fields("value", fields).alias("fields"),
-    ).select("*", "fields.*")
-    texts = F.array(*(F.coalesce(field, F.lit("")) for field in fields))
-    return materialize(split.drop("fields").withColumn("is_header", texts == F.lit(names)))
+    """Each record's ``block``, ``serial``, fields and ``damage``, and whether it is the header.
+
+    In a record without quotes every comma ends a field, so only the others need the parser.
+    """
+    record = F.col("value")
+    is_bare = ~(record.contains('"') | record.contains("\r"))
+    split = records.withColumns(
+        {
+            "bare": F.split(F.when(is_bare, record), ",", len(names) + 1),
+            "quoted": split_fields(F.when(~is_bare, record), fields),
+        }
+    )
+    suspect = F.isnull("bare") | (F.size("bare") > len(names))
+    damage = F.when(suspect, _damage(record, len(names))).alias("damage")
+    values = (
+        F.expr(f"IF(get(bare, {number}) != '', get(bare, {number}), quoted.{field}) AS {field}")
+        for number, field in enumerate(fields)
+    )
+    texts = [F.coalesce(field, F.lit("")) for field in fields]
+    # The first field settles this for nearly every record, before an array is built.
+    is_header = (texts[0] == names[0]) & (F.array(*texts) == F.lit(names))
+    parsed = split.select("block", "serial", damage, *values)
+    return materialize(parsed.withColumn("is_header", is_header))
 
 
 def _damage(record: Column, most_fields: int) -> Column:
@@ -123,15 +137,24 @@ def _damage(record: Column, most_fields: int) -> Column:
 
 def _without_headers(parsed: DataFrame) -> DataFrame:
     """The records after each file's first, once all files have proved sound."""
-    files = parsed.groupBy("block.file").agg(
-        F.min_by("is_header", F.struct("block.file_block_start", "serial")).alias("headed"),
-        F.min("damage").alias("damage"),
+    # Only numbers are aggregated per block: a text or a struct would make Spark sort all records.
+    blocks = parsed.groupBy("block.file", "block.file_block_start").agg(
+        F.expr("min(serial) <=> min(IF(is_header, serial, NULL))").alias("headed"),
+        F.count("damage").alias("damaged"),
         F.count_if("is_header").alias("headers"),
     )
-    problem = F.expr("file || ' has ' || IF(headed, damage, 'another header')")
-    first_problem, most_headers = files.agg(F.min(problem), F.max("headers")).first()
-    if first_problem:
-        raise UnreadableSourceError(first_problem)
+    files = blocks.groupBy("file").agg(
+        F.min_by("headed", "file_block_start").alias("headed"),
+        F.sum("damaged").alias("damaged"),
+        F.sum("headers").alias("headers"),
+    )
+    unsound = F.expr("IF(damaged > 0 OR NOT headed, struct(file, headed), NULL)")
+    first_unsound, most_headers = files.agg(F.min(unsound), F.max("headers")).first()
+    if first_unsound:
+        file, headed = first_unsound
+        damage = parsed.where(F.col("block.file") == file).agg(F.min("damage"))
+        reason = damage.first()[0] if headed else "another header"
+        raise UnreadableSourceError(f"{file} has {reason}")
     records = parsed.where("NOT is_header")
     if most_headers == 1:
         return records
