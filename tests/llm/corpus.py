@@ -36,6 +36,14 @@ ODD_TEXTS = [
     "ééééééééé\néééééééééé\nshort",
 ]
 
+# Texts of several pieces in which no ASCII character is followed by white space.
+LONG_TEXTS = {
+    "chinese": "这是一个很长的句子。" * 8000,
+    "korean": "이것은 긴 문장 " * 12_000,
+    "hindi": "है की में " * 10_000,
+    "json": "".join(f'{{"key":"value","n":{number}}},' for number in range(10_000)),
+}
+
 
 def prose(seed, words):
     """Lines of nonsense words."""

@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from tests.helpers import assert_rows
-from tests.llm.corpus import lower_a_to_z, odd_rows
+from tests.llm.corpus import LONG_TEXTS, lower_a_to_z, odd_rows
 from tillwise.llm import queries
 from tillwise.llm.components import connected_components, to_stars
 from tillwise.llm.simhash import (
@@ -57,8 +57,8 @@ def found_groups(labels):
 
 @pytest.mark.parametrize("length", [1, 3, 5])
 def test_fingerprints_follow_their_definition(length):
-    long_words = ["x" * 70_000 + " y", ("z" * 70_000 + " ") * 6]
-    for text in [row[1] or "" for row in odd_rows()] + long_words:
+    long_texts = ["x" * 70_000 + " y", ("z" * 70_000 + " ") * 6, *LONG_TEXTS.values()]
+    for text in [row[1] or "" for row in odd_rows()] + long_texts:
         assert fingerprint(text.encode(), length) == plain_fingerprint(text, length)
 
 

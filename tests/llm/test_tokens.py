@@ -13,15 +13,16 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.helpers import assert_rows, physical_plan
-from tests.llm.corpus import assert_passed_through, odd_rows, prose
+from tests.llm.corpus import LONG_TEXTS, assert_passed_through, odd_rows, prose
 from tillwise.llm import queries
 from tillwise.llm.byte_bpe import SPLIT_PATTERN, Codec, decode_tokens, encode_texts, round_trip
-from tillwise.llm.texts import BATCH_BYTES, pieces
+from tillwise.llm.texts import BATCH_BYTES, PIECE_BYTES, pieces
 from tillwise.llm.token_counts import TokenCounter, count_tokens
 from tillwise.runtime.figures import small_frame
 
 FRAGMENTS = [*" \n\t'stdma1!é漢½  \x85\x1c", "re", "ve", "ll", " the", "<|endoftext|>"]
-awkward_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
+MARKS = [*'",./:;?。，、']
+awkward_texts = st.lists(st.sampled_from(FRAGMENTS + MARKS), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +97,23 @@ def test_cutting_at_every_safe_place_changes_no_id(library_ids, text):
     assert b"".join(map(library_ids, parts)) == library_ids(text)
 
 
+def test_a_cut_after_any_character_is_safe_in_both_libraries(library_ids, library_count):
+    for char in map(chr, [*range(0x3100), *range(0x3100, 0xD800, 13)]):
+        text = f"a{char}  b{char}\n\n{char}.!{char}。，"
+        parts = [part.decode() for part in pieces(text.encode(), size=1)]
+        assert b"".join(map(library_ids, parts)) == library_ids(text)
+        assert sum(map(library_count, parts)) == library_count(text)
+
+
+@pytest.mark.parametrize("text", LONG_TEXTS.values(), ids=LONG_TEXTS)
+def test_long_texts_of_any_script_are_worked_off_in_small_pieces(
+    counter, rank_file, library_count, library_ids, text
+):
+    assert max(map(len, pieces(text.encode()))) < PIECE_BYTES + 100
+    assert list(counter.count([text.encode()])) == [library_count(text)]
+    assert Codec(rank_file).encode(text.encode()) == library_ids(text)
+
+
 def test_white_space_of_any_length_is_encoded(rank_file, library_ids):
     codec = Codec(rank_file)
     for text in ("a" + " \n" * 100_000 + " b", "a" + "\n" * 200_001 + "b " + "\n" * 2000):

@@ -21,7 +21,7 @@ from tillwise.functions.columns import as_column
 from tillwise.llm.texts import PIECE_BYTES, pieces, utf8, with_computed
 
 # How byte-level vocabularies split a text before merging. No match runs on from a word into white
-# space, so a text can be cut at the end of any word.
+# space, or from a letter or digit into punctuation, so a text can be cut at such places.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ID_TYPE = np.dtype("<u4")
 

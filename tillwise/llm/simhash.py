@@ -28,7 +28,7 @@ from xxhash import xxh64_intdigest
 from tillwise.functions.columns import as_column
 from tillwise.llm.components import STAR_SCHEMA, components_of_stars, to_stars
 from tillwise.llm.rows import keep_rows, row_key
-from tillwise.llm.texts import bytes_udf, pieces, utf8
+from tillwise.llm.texts import WORD_END, bytes_udf, pieces, utf8
 from tillwise.operators.joins import join_to_one
 from tillwise.runtime.scratch import materialize
 from tillwise.runtime.workers import ship_package
@@ -78,7 +78,7 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     shingle is one shingle.
     """
     votes, shingles, words = np.zeros(64, np.int64), 0, []
-    for piece in pieces(text):
+    for piece in pieces(text, boundary=WORD_END):
         words = words[max(0, len(words) - shingle_words + 1) :] + piece.lower().split()
         joined = map(b" ".join, zip(*(words[start:] for start in range(shingle_words))))
         hashes = np.fromiter(map(xxh64_intdigest, joined, itertools.repeat(SEED)), ">u8")

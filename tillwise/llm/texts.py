@@ -23,8 +23,16 @@ BytesFunction = Callable[[list[bytes]], Sequence]
 BATCH_BYTES = 2**21
 PIECE_BYTES = 2**16
 
-# ASCII white space after a byte in which no white space character of any script ends.
-_WORD_END = re.compile(rb"(?<=[!-~\xb0-\xbf])[ \t-\r]")
+# The white space of all scripts, of which the ideographic space is the last.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
+_SPACE_AFTER_WORD = r"[ \t-\r]" + "".join(f"(?<!{space}.)" for space in _WHITE_SPACE)
+# Punctuation after an ASCII letter or digit, or after an ideograph from U+5000 to U+8FFF.
+_MARK_AFTER_LETTER = r'[!",./:;?](?<=[0-9A-Za-z].)|(?:。|，|、)(?<=[\xe5-\xe8].{5})'
+
+# Where a text can be cut without changing its words, and without changing its runs of letters,
+# digits, punctuation or white space. The second also serves texts that have no spaces.
+WORD_END = re.compile(_SPACE_AFTER_WORD.encode(), re.DOTALL)
+RUN_END = re.compile(f"{_SPACE_AFTER_WORD}|{_MARK_AFTER_LETTER}".encode(), re.DOTALL)
 
 
 def utf8(text: ColumnOrName) -> Column:
@@ -32,10 +40,12 @@ def utf8(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text).cast("string"), F.lit("")).cast("binary")
 
 
-def pieces(text: bytes, size: int = PIECE_BYTES) -> Iterator[bytes]:
-    """The text in non-empty pieces, each cut at the first end of a word after ``size`` bytes."""
+def pieces(
+    text: bytes, size: int = PIECE_BYTES, boundary: re.Pattern[bytes] = RUN_END
+) -> Iterator[bytes]:
+    """The text in non-empty pieces, each cut at the first ``boundary`` after ``size`` bytes."""
     start = 0
-    while cut := _WORD_END.search(text, start + size):
+    while cut := boundary.search(text, start + size):
         yield text[start : cut.start()]
         start = cut.start()
     if text:
