@@ -40,7 +40,7 @@ class QualityModel:
 
     bad_dictionary: bytes = b""
     good_dictionary: bytes = b""
-    weights: Sequence[float] = (0.0, 0.0, 0.0)
+    weights: Sequence[float] = (0.0, 0.0, 0.0, 0.0)
     intercept: float = 0.0
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -60,8 +60,8 @@ class QualityModel:
     def savings(self, texts: Sequence[bytes]) -> np.ndarray:
         """For each text, what the good dictionary saves in percent of its raw and packed size.
 
-        A third figure is the share of damping in the first, by which the curve leans towards the
-        usual verdict where a text is too short to tell.
+        Two more figures, the share of damping in each of those sizes, tell the curve why the
+        dictionaries may agree: a text is too short to judge, or too repetitive to need either.
         """
         compressors = [_compressor(self.bad_dictionary), _compressor(self.good_dictionary)]
         sizes = np.zeros((len(texts), 3))
@@ -69,7 +69,8 @@ class QualityModel:
             blocks = _even_blocks(text)
             row[:] = len(text), *(sum(len(c.compress(b)) for b in blocks) for c in compressors)
         raw, bad, good = (sizes + _DAMPING_BYTES).T
-        return 100 * np.c_[(bad - good) / raw, (bad - good) / (bad + good), _DAMPING_BYTES / raw]
+        scales = 100 / np.c_[raw, bad + good]
+        return np.c_[(bad - good)[:, None] * scales, _DAMPING_BYTES * scales]
 
 
 def train_quality(

@@ -1,7 +1,8 @@
 """A toxicity classifier: logistic regression on character n-grams, scaled by naive Bayes ratios.
 
-A text's features say which hashed n-grams occur in its lower-cased words, so one insult weighs
-the same in a line as in a book, and inflected or run-together forms share most of their evidence.
+A text's features count, on a log scale, its distinct lower-cased words that hold each hashed
+n-gram. So one insult weighs the same in a line as in a book, inflected or run-together forms share
+most of their evidence, and several forms of a stem weigh more than one that may be an accident.
 Each feature is scaled by the log of the ratio of its shares of toxic and of clean text, which
 lets the regression spend its weight where naive Bayes sees a difference (Wang and Manning, 2012).
 """
@@ -30,6 +31,8 @@ from tillwise.runtime.scratch import materialize
 # Lengths of the n-grams. The edges of a word count as characters, and no n-gram crosses them.
 SHORTEST, LONGEST = 4, 8
 HASH_BITS = 22
+# Enough to tell apart the words of one text that share an n-gram.
+_WORD_BITS = 16
 
 # The 32-bit FNV prime, which rolls a character into a hash, and the golden ratio, which mixes it.
 _ROLL, _MIX = np.uint32(16777619), np.uint32(2654435761)
@@ -38,7 +41,7 @@ _EDGE = ord(" ")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log odds of toxicity: ``intercept`` plus the ``weights`` of the sorted ``ngrams`` present."""
+    """Log odds of toxicity: ``intercept`` plus ``weights`` times the features of ``ngrams``."""
 
     ngrams: np.ndarray
     weights: np.ndarray
@@ -63,8 +66,8 @@ class ToxicityModel:
         return bytes_udf(docs.sparkSession, self._probabilities, "double")(utf8(text_col))
 
     def _probabilities(self, texts: Sequence[bytes]) -> np.ndarray:
-        found = _ngrams_of(texts, self.ngrams)
-        sums = [self.weights[np.searchsorted(self.ngrams, ngrams)].sum() for ngrams in found]
+        features = _features(texts, self.ngrams)
+        sums = [(self.weights[places] * values).sum() for places, values in features]
         return sigmoid(np.array(sums) + self.intercept)
 
 
@@ -127,26 +130,33 @@ def _log_count_ratios(
 
 
 def _scaled_features(sample: Sample, ngrams: np.ndarray, ratios: np.ndarray) -> DataFrame:
-    """Each example's label, and a sparse vector with the ratios of the n-grams that it holds."""
+    """Each example's label, and a sparse vector of its features times their ratios."""
     schema = StructType().add("label", "integer").add("features", VectorUDT())
     record = pa.struct(to_arrow_schema(schema))
 
-    def vector(present: np.ndarray) -> dict:
-        places = np.searchsorted(ngrams, present).astype(np.int32)
-        return {"type": 0, "size": len(ngrams), "indices": places, "values": ratios[places]}
+    def vector(places: np.ndarray, values: np.ndarray) -> dict:
+        scaled = values * ratios[places]
+        return {"type": 0, "size": len(ngrams), "indices": places, "values": scaled}
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = (row for batch in batches for row in batch.to_pylist())
         for rows in in_batches(examples, lambda row: len(row["text"])):
-            found = _ngrams_of([row["text"] for row in rows], ngrams)
-            labelled = [(row["label"], vector(present)) for row, present in zip(rows, found)]
+            features = _features([row["text"] for row in rows], ngrams)
+            labelled = [(row["label"], vector(*own)) for row, own in zip(rows, features)]
             yield pa.RecordBatch.from_struct_array(pa.array(labelled, record))
 
     return sample.rows.mapInArrow(vectors, schema)
 
 
+def _features(texts: Sequence[bytes], ngrams: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each text, its n-grams' places among the sorted ``ngrams``, and log2(1 + their words)."""
+    for found in _ngrams_of(texts, ngrams):
+        places, words = np.unique(np.searchsorted(ngrams, found), return_counts=True)
+        yield places.astype(np.int32), np.log2(1 + words)
+
+
 def _ngrams_of(texts: Sequence[bytes], among: np.ndarray | None = None) -> list[np.ndarray]:
-    """The sorted distinct n-gram hashes of each text, or those of them that are ``among`` some."""
+    """Each text's n-gram hashes, or those ``among`` some: sorted, and once per distinct word."""
     wanted = np.zeros(2**HASH_BITS, bool)
     wanted[slice(None) if among is None else among] = True
     found = np.zeros(0, np.int64)
@@ -154,7 +164,8 @@ def _ngrams_of(texts: Sequence[bytes], among: np.ndarray | None = None) -> list[
         padded = [f" {piece.lower()} " for piece in batch]
         owners = np.repeat(numbers << HASH_BITS, [len(piece) for piece in padded])
         characters = _word_characters()[code_points("".join(padded))]
-        hashes, unbroken, pairs = characters, np.ones(len(characters) - 1, bool), [found]
+        starts, words = _word_hashes(characters)
+        hashes, unbroken, uses = characters, np.ones(len(characters) - 1, bool), [found]
         for length in range(2, LONGEST + 1):
             hashes = hashes[:-1] * _ROLL + characters[length - 1 :]
             if length > 2:
@@ -162,13 +173,23 @@ def _ngrams_of(texts: Sequence[bytes], among: np.ndarray | None = None) -> list[
             if length >= SHORTEST:
                 buckets = hashes * _MIX >> (32 - HASH_BITS)
                 places = np.flatnonzero(unbroken & wanted[buckets])
-                pairs.append(owners[places] | buckets[places])
-        found = np.sort(np.concatenate(pairs))
+                holders = words[np.searchsorted(starts, places, "right") - 1]
+                uses.append((owners[places] | buckets[places]) << _WORD_BITS | holders)
+        found = np.sort(np.concatenate(uses))
         found = found[np.diff(found, prepend=-1) > 0]
+    found >>= _WORD_BITS
     ends = np.searchsorted(found >> HASH_BITS, np.arange(1, len(texts)))
     return np.split((found % 2**HASH_BITS).astype(np.int32), ends)
 
 
+def _word_hashes(characters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The edge at which each word starts, and a hash of its pairs of neighbouring characters."""
+    starts = np.flatnonzero(characters[:-1] == _EDGE)
+    pairs = (characters[:-1] * _ROLL + characters[1:]) * _MIX
+    sums = np.add.reduceat(pairs ^ pairs >> 15, starts, dtype=np.uint32)
+    return starts, sums * _MIX >> (32 - _WORD_BITS)
+
+
 @functools.cache
 def _word_characters() -> np.ndarray:
     """Each code point itself, or the word edge for separators, punctuation and controls."""
