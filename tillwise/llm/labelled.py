@@ -58,14 +58,19 @@ def labelled_sample(
     return Sample(placed.sortWithinPartitions("text", "label"), counts.get(0, 0), counts.get(1, 0))
 
 
-def fit_logistic(examples: DataFrame, penalty: float) -> tuple[np.ndarray, float]:
+def fit_logistic(
+    examples: DataFrame, penalty: float, positive_weight: float = 1.0
+) -> tuple[np.ndarray, float]:
     """Weights and intercept for ``label`` by ``features``; both labels must occur.
 
-    They minimise the summed log loss plus ``penalty`` times half the sum of squared weights.
+    They minimise the summed log loss, in which a row with label 1 counts ``positive_weight`` times,
+    plus ``penalty`` times half the sum of squared weights.
     """
-    examples = checkpoint(examples)
+    weight = F.when(F.col("label") == 1, positive_weight).otherwise(1.0)
+    examples = checkpoint(examples.withColumn("weight", weight))
+    (total,) = examples.agg(F.sum("weight")).first()
     learner = LogisticRegression(
-        regParam=penalty / examples.count(), standardization=False, maxIter=60, tol=1e-4
+        weightCol="weight", regParam=penalty / total, standardization=False, maxIter=60, tol=1e-4
     )
     model = learner.fit(examples)
     return model.coefficients.toArray(), model.intercept

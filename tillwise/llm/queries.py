@@ -79,7 +79,7 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance of being toxic, by a model that never saw the held-out labels."""
+    """Each document's toxicity from 0 to 1, by a model that never saw the held-out labels."""
     docs = read_table(spark, folder, "documents")
     return _verdicts(train_toxicity(docs, training_labels(spark, folder)).score(docs), TOXIC_FROM)
 

@@ -1,10 +1,11 @@
 """A toxicity classifier: logistic regression on character n-grams, scaled by naive Bayes ratios.
 
 A text's features count, on a log scale, its distinct lower-cased words that hold each hashed
-n-gram. So one insult weighs the same in a line as in a book, inflected or run-together forms share
+n-gram. So an insult is not diluted by the text around it, inflected or run-together forms share
 most of their evidence, and several forms of a stem weigh more than one that may be an accident.
 Each feature is scaled by the log of the ratio of its shares of toxic and of clean text, which
 lets the regression spend its weight where naive Bayes sees a difference (Wang and Manning, 2012).
+A last feature counts all distinct words, to learn how much evidence comes about by accident.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ SHORTEST, LONGEST = 4, 8
 HASH_BITS = 22
 # Enough to tell apart the words of one text that share an n-gram.
 _WORD_BITS = 16
+# The last hash is kept for the empty n-gram, which every word holds. It counts in pages of
+# distinct words, and is scaled by a typical ratio since it has none of its own.
+_ANY_WORD, _PAGE_WORDS, _ANY_WORD_RATIO = 2**HASH_BITS - 1, 500, 3.0
 
 # The 32-bit FNV prime, which rolls a character into a hash, and the golden ratio, which mixes it.
 _ROLL, _MIX = np.uint32(16777619), np.uint32(2654435761)
@@ -41,14 +45,14 @@ _EDGE = ord(" ")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log odds of toxicity: ``intercept`` plus ``weights`` times the features of ``ngrams``."""
+    """Log odds of toxicity, with ``weights`` for each of the ``ngrams`` and last for any word."""
 
     ngrams: np.ndarray
     weights: np.ndarray
     intercept: float
 
     def score(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
-        """Add ``score``, the chance that the text is toxic, without a shuffle.
+        """Add ``score``, from 0 for surely clean to 1 for surely toxic, without a shuffle.
 
         It depends on the text alone, which is read whole at any length, so repeated rows tie. A
         null or empty text scores like any text without evidence. Other columns pass through, an
@@ -78,7 +82,8 @@ def train_toxicity(
     max_rows: int = 30_000,
     max_features: int = 20_000,
     min_evidence: float = 26.0,
-    penalty: float = 0.3,
+    penalty: float = 5.0,
+    toxic_weight: float = 5.0,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
@@ -86,14 +91,17 @@ def train_toxicity(
 
     The features are the n-grams whose chi-square against the label reaches ``min_evidence``, at
     most ``max_features`` of them. If there are none, as with one label only, every text scores
-    about the share of toxic examples; without a toxic example it scores 0.
+    about the share of toxic examples; without a toxic example it scores 0. Toxic examples are rare,
+    so in the fit each counts as much as ``toxic_weight`` clean ones.
     """
     sample = labelled_sample(docs, labels, label_col, max_rows, id_col, text_col)
     ngrams, ratios = _log_count_ratios(sample, max_features, min_evidence)
     if not len(ngrams):
         odds = sample.positives / (sample.negatives + 0.5)
-        return ToxicityModel(ngrams, ratios, math.log(odds) if odds else -math.inf)
-    weights, intercept = fit_logistic(_scaled_features(sample, ngrams, ratios), penalty)
+        return ToxicityModel(ngrams, np.zeros(1), math.log(odds) if odds else -math.inf)
+    ratios = np.append(ratios, _ANY_WORD_RATIO)
+    examples = _scaled_features(sample, ngrams, ratios)
+    weights, intercept = fit_logistic(examples, penalty, toxic_weight)
     return ToxicityModel(ngrams, weights * ratios, intercept)
 
 
@@ -136,7 +144,7 @@ def _scaled_features(sample: Sample, ngrams: np.ndarray, ratios: np.ndarray) ->
 
     def vector(places: np.ndarray, values: np.ndarray) -> dict:
         scaled = values * ratios[places]
-        return {"type": 0, "size": len(ngrams), "indices": places, "values": scaled}
+        return {"type": 0, "size": len(ratios), "indices": places, "values": scaled}
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = (row for batch in batches for row in batch.to_pylist())
@@ -152,13 +160,17 @@ def _features(texts: Sequence[bytes], ngrams: np.ndarray) -> Iterator[tuple[np.n
     """For each text, its n-grams' places among the sorted ``ngrams``, and log2(1 + their words)."""
     for found in _ngrams_of(texts, ngrams):
         places, words = np.unique(np.searchsorted(ngrams, found), return_counts=True)
-        yield places.astype(np.int32), np.log2(1 + words)
+        unit = np.where(places < len(ngrams), 1, _PAGE_WORDS)
+        yield places.astype(np.int32), np.log2(1 + words / unit)
 
 
 def _ngrams_of(texts: Sequence[bytes], among: np.ndarray | None = None) -> list[np.ndarray]:
-    """Each text's n-gram hashes, or those ``among`` some: sorted, and once per distinct word."""
+    """Each text's n-gram hashes, sorted and once per distinct word.
+
+    Given ``among``, only those hashes count, and after them that of the empty n-gram.
+    """
     wanted = np.zeros(2**HASH_BITS, bool)
-    wanted[slice(None) if among is None else among] = True
+    wanted[slice(_ANY_WORD) if among is None else among] = True
     found = np.zeros(0, np.int64)
     for numbers, batch in piece_batches(enumerate(texts)):
         padded = [f" {piece.lower()} " for piece in batch]
@@ -166,6 +178,9 @@ def _ngrams_of(texts: Sequence[bytes], among: np.ndarray | None = None) -> list[
         characters = _word_characters()[code_points("".join(padded))]
         starts, words = _word_hashes(characters)
         hashes, unbroken, uses = characters, np.ones(len(characters) - 1, bool), [found]
+        if among is not None:
+            filled = characters[starts + 1] != _EDGE
+            uses.append((owners[starts[filled]] | _ANY_WORD) << _WORD_BITS | words[filled])
         for length in range(2, LONGEST + 1):
             hashes = hashes[:-1] * _ROLL + characters[length - 1 :]
             if length > 2:
