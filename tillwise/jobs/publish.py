@@ -6,13 +6,19 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.runtime import storage
 from tillwise.runtime.threads import for_each
 
 
 def publish(
     spark: SparkSession, reports_folder: str, reports: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:
-    """Compute the reports side by side, overwrite each one's folder and return them as stored."""
+    """Compute the reports side by side, overwrite each one's folder and return them as stored.
+
+    If one of these folders holds anything but an earlier job's output, nothing is written.
+    """
+    for name in reports:
+        storage.require_replaceable(spark, f"{reports_folder}/{name}")
 
     def write(name: str) -> DataFrame:
         rows, path = reports[name](), f"{reports_folder}/{name}"

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# What Spark leaves in a folder that it writes, whether or not the write has finished.
+_SPARK_OUTPUT = re.compile(
+    r"part-\d{5,}-.+|_SUCCESS|_temporary|__magic.*|\.spark-staging-.+|\..+\.crc"
+)
+
 
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system and location of a path."""
@@ -42,6 +48,13 @@ def entries(spark: SparkSession, path: str) -> list[str]:
     return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` unless ``path`` is unused or holds nothing but Spark's output."""
+    foreign = [name for name in entries(spark, path) if not _SPARK_OUTPUT.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"Not replacing {path}: {foreign[0]} is not an earlier job's output")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it is there already."""
     file_system, location = resolve(spark, path)

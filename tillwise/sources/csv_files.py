@@ -81,7 +81,11 @@ def count_records(spark: SparkSession, path: str) -> int:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a folder of headed CSV files; null becomes an empty field."""
+    """Overwrite ``path`` with a folder of headed CSV files; null becomes an empty field.
+
+    A path that holds anything but an earlier job's output is refused and left as it is.
+    """
+    storage.require_replaceable(df.sparkSession, path)
     times = {name: time_to_text(name) for name, kind in df.dtypes if kind == "timestamp_ntz"}
     df.withColumns(times).write.options(**WRITE_OPTIONS).csv(path, mode="overwrite", header=True)
 
