@@ -6,6 +6,7 @@ import pytest
 from tests import marketplace
 from tillwise import cli
 from tillwise.schemas import SOURCES
+from tillwise.sources.csv_files import write_csv
 
 LINES = {
     "orders": "o,c,delivered,2018-03-01 10:00:00",
@@ -74,3 +75,11 @@ def test_review_records_are_streamed_in(run, tmp_path):
     warehouse, checkpoint = ("--warehouse", tmp_path / "tables"), ("--checkpoint", tmp_path / "job")
     run("stream-reviews", *warehouse, *checkpoint, "--reviews", tmp_path / "inbox")
     assert "|ingested_reviews|1|\n|quarantined_reviews|0|" in run("tables", *warehouse)
+
+
+def test_a_folder_with_other_files_is_an_input_error(spark, tmp_path, monkeypatch, caplog):
+    (tmp_path / "notes.txt").write_text("keep")
+    folder = str(tmp_path)
+    monkeypatch.setattr(cli.load, "load_warehouse", lambda *_: write_csv(spark.range(1), folder))
+    assert cli.main(["load", "--raw", folder, "--staging", folder, "--warehouse", folder]) == 1
+    assert "notes.txt" in caplog.text

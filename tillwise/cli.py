@@ -44,6 +44,7 @@ _INPUT_ERRORS = (
     churn_risk.MissingModelError,
     MissingTableError,
     UnreadableSourceError,
+    FileExistsError,
 )
 
 
