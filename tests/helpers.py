@@ -118,3 +118,23 @@ def logistic_minimum(features, labels):
     margins = design @ weights
     loss = np.sum(np.logaddexp(0, margins) - labels * margins)
     return weights, loss + weights @ penalty @ weights / 2
+
+
+def wide_rows(spark, folder, count=20_000):
+    """Stored rows with a unique ``id`` and a ``text`` of 256 bytes that hardly compress."""
+    text = "concat(sha2(string(id), 512), sha2(string(-id - 1), 512)) AS text"
+    spark.range(count, numPartitions=2).selectExpr("id", text).write.parquet(str(folder))
+    return spark.read.parquet(str(folder))
+
+
+def shuffled_bytes(spark, action):
+    """How many bytes the action's jobs write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = total()
+    action()
+    return total() - before
