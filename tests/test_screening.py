@@ -5,6 +5,7 @@ import pytest
 from tests.helpers import assert_rows, shuffled_bytes, wide_rows
 from tillwise.operators import screening
 from tillwise.operators.dedup import dedup_by_key, dedup_rows
+from tillwise.operators.profiling import profile_table
 from tillwise.runtime.figures import small_frame
 from tillwise.sources.warehouse import Warehouse
 
@@ -49,3 +50,12 @@ def test_changes_are_the_replaced_and_the_written_rows(spark, tmp_path):
 
     warehouse.compact("t")
     assert [side.count() for side in warehouse.changes("t", version)] == [3, 4]
+
+
+def test_counting_copies_shuffles_only_possible_copies(spark, tmp_path):
+    rows = wide_rows(spark, tmp_path / "rows")
+
+    def profile():
+        assert_rows(profile_table(rows.union(rows.where("id < 30"))), [(20_030, 2, 0, 30)])
+
+    assert shuffled_bytes(spark, profile) < 1_000_000
