@@ -172,6 +172,16 @@ def test_an_endless_quote_is_reported_before_its_lines_are_gathered(spark, tmp_p
             read_bytes(spark, tmp_path, b'id,text\n1,"open\n' + b"2,sound\n" * 1000)
 
 
+def test_a_file_that_ends_inside_quotes_is_refused_without_moving_its_lines(spark, tmp_path):
+    lines = b"".join(b"%d,sound\n" % number for number in range(20_000))
+
+    def read():
+        with pytest.raises(UnreadableSourceError, match='not closed.* 1,"open'):
+            read_bytes(spark, tmp_path, b'id,text\n0,"two\nlines"\n1,"open\n' + lines)
+
+    assert shuffled_bytes(spark, read) < 10_000
+
+
 def test_all_files_of_a_source_must_have_the_same_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,text\n1,a\n")
     (tmp_path / "b.csv").write_text("text,id\nb,2\n")
