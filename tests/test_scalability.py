@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, physical_plan
+from tests.helpers import assert_matches_sql, assert_rows, physical_plan, shuffled_bytes
 from tillwise.definitions import definition
 from tillwise.jobs.load import load_sources
+from tillwise.operators.profiling import profile_columns
 from tillwise.plans import queries, sales
 from tillwise.plans.orders import paid_orders
 from tillwise.sources.exports import read_exports
@@ -60,3 +61,13 @@ def test_a_table_with_a_hot_order_is_not_bucketed(spark, exports, tmp_path):
     hot = payments.withColumn("order_id", F.expr("if(payment_value > 150, 'hot', order_id)"))
     stored = load_sources(Warehouse(spark, str(tmp_path)), {"payments": hot}, buckets=16)
     assert "buckets" not in stored["payments"].inputFiles()[0]
+
+
+def test_a_column_profile_shuffles_neither_names_nor_times_as_text(spark):
+    rows = spark.range(100_000).selectExpr("timestamp_seconds(id * 7919) AS at")
+
+    def profile():
+        assert_rows(profile_columns({"t": rows}), [("t", "at", 100_000, 0, 100_000)])
+
+    assert shuffled_bytes(spark, profile) < 16 * 100_000
+    assert "as string" not in physical_plan(profile_columns({"t": rows}))
