@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, shuffled_bytes, wide_rows
 from tests.marketplace import ODD_TEXTS
 from tillwise.runtime.figures import small_frame
 from tillwise.runtime.session import settings
@@ -241,3 +241,14 @@ def test_a_source_without_a_schema_is_read_in_inferred_types(spark, tmp_path):
     df = read_csv(spark, write_file(tmp_path / "in.csv", ["abc", (1, 2.5, "x"), ("NA", 3, 4)]))
     assert df.dtypes == [("a", "bigint"), ("b", "double"), ("c", "string")]
     assert_rows(df, [(1, 2.5, "x"), (None, 3.0, "4")])
+
+
+@pytest.mark.parametrize("compression", [None, "gzip"])
+def test_counting_records_with_line_breaks_shuffles_no_text(spark, tmp_path, compression):
+    rows = wide_rows(spark, tmp_path / "rows").selectExpr("id", r"concat(text, '\n\n.') AS text")
+    write_csv(rows, path := str(tmp_path / "csv"), compression)
+
+    def count():
+        assert count_records(spark, path) == 20_000
+
+    assert shuffled_bytes(spark, count) < 2_000_000
