@@ -3,6 +3,7 @@
 import pytest
 
 from tests.helpers import assert_rows, shuffled_bytes, wide_rows
+from tillwise.jobs.load import load_sources
 from tillwise.operators import screening
 from tillwise.operators.dedup import dedup_by_key, dedup_rows
 from tillwise.operators.profiling import profile_table
@@ -59,3 +60,16 @@ def test_counting_copies_shuffles_only_possible_copies(spark, tmp_path):
         assert_rows(profile_table(rows.union(rows.where("id < 30"))), [(20_030, 2, 0, 30)])
 
     assert shuffled_bytes(spark, profile) < 1_000_000
+
+
+def test_a_load_shuffles_only_records_whose_id_may_repeat(spark, tmp_path):
+    reviews = wide_rows(spark, tmp_path / "rows").selectExpr(
+        "id AS source_row",
+        "string(id % 19950) AS review_id",
+        "'title' AS review_comment_title",
+        "text AS review_comment_message",
+    )
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert shuffled_bytes(spark, lambda: load_sources(warehouse, {"reviews": reviews})) < 1_000_000
+    stored = warehouse.read("fact_reviews").selectExpr("count(*)", "max(source_row)")
+    assert_rows(stored, [(19_950, 19_949)])
