@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, least_squares, logistic_minimum
+from tests.helpers import assert_rows, least_squares, logistic_minimum, shuffled_bytes, wide_rows
 from tillwise.ml.classifiers import Boosting, Forest, Logistic, logistic_weights, score
 from tillwise.ml.evaluation import cross_validate, fit_holdout
 from tillwise.ml.examples import Scaling, Task, class_sizes, stratified_sample, stratified_split
@@ -137,6 +137,22 @@ def test_a_bound_on_labelled_rows_keeps_class_shares_and_scores_every_row(rows,
     assert (holdout.report_metrics().toPandas()[["accuracy", "auc"]] > 0.95).all(axis=None)
 
 
+@pytest.mark.parametrize(
+    ("label", "taken"),
+    [("id % 4 = 0", (3_000, 1_000)), ("id = 7", (3_999, 1)), ("id >= 0", (0, 4_000))],
+)
+def test_a_sample_takes_the_lowest_hashes_without_sorting_all_rows(spark, tmp_path, label, taken):
+    rows = wide_rows(spark, tmp_path / "rows", 20_000).withColumn("y", F.expr(f"int({label})"))
+    ordered = rows.orderBy(F.expr("xxhash64('sample', 42, id)")).select("id", "y").toPandas()
+    expected = [key for y in (0, 1) for key in ordered.id[ordered.y == y].head(taken[y])]
+
+    def draw():
+        drawn, _ = stratified_sample(rows, TASK, 4_000)
+        assert sorted(drawn.toPandas().id) == sorted(expected)
+
+    assert shuffled_bytes(spark, draw) < 20 * 20_000
+
+
 @pytest.mark.parametrize("max_rows", [8_000, 10**9], ids=["a sample", "all rows"])
 def test_a_forest_learns_the_true_rates_of_a_rare_outcome(spark, max_rows):
     rows = spark.range(40_000).selectExpr(
