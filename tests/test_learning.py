@@ -13,7 +13,7 @@ from tillwise.ml.classifiers import Boosting, Forest, Logistic, logistic_weights
 from tillwise.ml.evaluation import cross_validate, fit_holdout
 from tillwise.ml.examples import Scaling, Task, class_sizes, stratified_sample, stratified_split
 from tillwise.ml.fitting import feature_importance
-from tillwise.ml.logistic import ConvergenceError
+from tillwise.ml.logistic import ConvergenceError, minimise_log_loss
 from tillwise.ml.regressors import RegressionForest, fit_least_squares
 from tillwise.runtime.figures import small_frame
 
@@ -192,6 +192,15 @@ def test_the_unscaled_logistic_fit_converges_or_says_so(rows):
         Logistic(scaled=False, max_iterations=2).fit(wide, TASK)
 
 
+def test_logistic_passes_with_other_weights_reuse_the_compiled_code(spark, examples):
+    compiled = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME()
+    loose = minimise_log_loss(examples.rows, "y", ["signal"], [0.1], 100, 1e-9)
+    before = compiled.getCount()
+    tight = minimise_log_loss(examples.rows, "y", ["signal"], [1.0], 100, 1e-9)
+    assert compiled.getCount() == before
+    assert 0 < tight.weights[1] < loose.weights[1]
+
+
 def regression_cases():
     rng = np.random.default_rng(7)
     a, b, c, noise = rng.normal(size=(4, 40))
