@@ -109,6 +109,18 @@ def test_monthly_revenue_equals_the_report(spark, tmp_path, odd_exports):
     assert_matches_sql(revenue, odd_exports, definition("monthly_revenue"))
 
 
+def test_a_batch_of_revenue_updates_the_state_of_an_order_once(spark, tmp_path):
+    job = job_in(spark, tmp_path, state_partitions=2)
+    placed = deliver(tmp_path, "raw_orders", [(1, "o", "c", "delivered", "2018-03-31 23:59:59")])
+    for number in (1, 2):
+        paid = deliver(tmp_path, "raw_payments", [("o", number, "voucher", 1, Decimal(60))])
+        drained = orders.start_monthly_revenue(job, placed, paid)
+        drained.awaitTermination()
+        states = [state for batch in drained.recentProgress for state in batch.stateOperators]
+        assert sum(s.numRowsUpdated for s in states if s.operatorName == "stateStoreSave") == 1
+        assert_rows(orders.current_monthly_revenue(job.warehouse), [("2018-03", 1, 60.0 * number)])
+
+
 def test_a_running_stream_counts_a_payment_once_its_order_arrives(spark, tmp_path):
     job = job_in(spark, tmp_path, interval="0 seconds")
     order_inbox = deliver(tmp_path, "raw_orders", [])
