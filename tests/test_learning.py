@@ -9,6 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_rows, least_squares, logistic_minimum, shuffled_bytes, wide_rows
+from tillwise.ml.churn_outlook import OUTLOOK_FOREST
 from tillwise.ml.classifiers import Boosting, Forest, Logistic, logistic_weights, score
 from tillwise.ml.evaluation import cross_validate, fit_holdout
 from tillwise.ml.examples import Scaling, Task, class_sizes, stratified_sample, stratified_split
@@ -126,6 +127,17 @@ def test_a_forest_does_not_depend_on_the_number_of_cores(spark, monkeypatch):
     assert sums[0] == sums[1]
 
 
+def test_the_outlook_forest_tracks_nodes_and_grows_the_same_trees(spark):
+    rows = spark.range(12_000).selectExpr(
+        "id", "hash(id) AS signal", "id % 97 AS noise", "1 AS constant", "hash(id, 1) & 1 AS y"
+    )
+    forest = replace(OUTLOOK_FOREST, trees=3)
+    tracked = forest.fit(rows, TASK)
+    assert tracked.stages[-1].getCacheNodeIds()
+    walked = replace(forest, track_nodes=False).fit(rows, TASK)
+    assert sorted(score(tracked, rows).collect()) == sorted(score(walked, rows).collect())
+
+
 def test_a_bound_on_labelled_rows_keeps_class_shares_and_scores_every_row(rows, examples):
     drawn, size = stratified_sample(rows, TASK, 200)
     ones = round(200 * examples.class_sizes[1] / 603)
