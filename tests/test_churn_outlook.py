@@ -1,6 +1,7 @@
 """Churn as a forecast: nothing leaks from after the cutoff, and a stored model scores the same."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from tillwise import cli
 from tillwise.definitions import definition
 from tillwise.jobs.churn_risk import RISK_TABLE, score_churn_risk, train_churn_model
 from tillwise.jobs.load import load_sources
-from tillwise.ml import queries
-from tillwise.ml.churn_outlook import EARLIER_CUTOFF, History
+from tillwise.ml import churn, queries
+from tillwise.ml.churn_outlook import EARLIER_CUTOFF, LATER_CUTOFF, History
 from tillwise.ml.classifiers import Forest, score
 from tillwise.plans.cleaning import cleaned
 from tillwise.plans.orders import paid_orders
@@ -46,6 +47,18 @@ def test_orders_from_the_cutoff_on_change_no_feature(history):
     assert_rows(history.features(EARLIER_CUTOFF), without_later.collect())
 
 
+def test_a_stored_history_matches_items_to_buyers_once_for_all_cutoffs(history, monkeypatch):
+    cutoffs = EARLIER_CUTOFF, LATER_CUTOFF
+    plain = History(history.paid, history.reviews, history.items)
+    expected = [plain.features(cutoff).collect() for cutoff in cutoffs]
+
+    monkeypatch.setattr(churn, "join_to_one", Mock(wraps=churn.join_to_one))
+    stored = plain.stored()
+    for cutoff, rows in zip(cutoffs, expected):
+        assert_rows(stored.features(cutoff), rows)
+    assert churn.join_to_one.call_count == 1
+
+
 def test_the_latest_stored_model_scores_like_the_fitted_one(spark, odd_exports, history, tmp_path):
     warehouse, models = Warehouse(spark, str(tmp_path / "warehouse")), str(tmp_path / "models")
     load_sources(warehouse, read_exports(spark, odd_exports, SOURCES))
